@@ -36,3 +36,13 @@ def work_dir(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, job: str) -> str:
     """A fresh folder path for one run of ``job``; nothing exists there yet."""
     return f"{work_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def cut(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used where a result is read several times or decides what a job writes, so
+    a lost executor recomputes from the checkpoint instead of the whole plan.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
