@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relata.functions import is_active, norm_text
-from relata.operators.changes import DELETE, update_where
+from relata.operators.changes import DELETE, update_from_join, update_where
 from relata.operators.keys import dense_number
 from relata.plans.common import changes, contacts, departments, projects, staff
 from relata.plans.staff_feed import (
@@ -185,21 +185,21 @@ def apply_column_defaults(spark: SparkSession, base_dir: str) -> DataFrame:
     current default.
     """
     inserts = changes(spark, base_dir).where(F.col("op") == "INSERT")
-    return fill_defaults(inserts, STAFF_DEFAULTS).select(
+    return fill_defaults(inserts, staff_defaults()).select(
         "change_id", "emp_id", "status", "hire_date", "created_at", "phone", "job_title", "country_id"
     )
 
 
-# Declared defaults of the staff table. The status default 'pending' replaced
-# the earlier 'active'.
-STAFF_DEFAULTS = {
-    "status": F.lit("pending"),
-    "hire_date": F.to_date(F.col("changed_at")),
-    "created_at": F.col("changed_at"),
-    "phone": F.lit(None).cast("string"),
-    "job_title": F.lit(None).cast("string"),
-    "country_id": F.lit(None).cast("int"),
-}
+def staff_defaults() -> dict:
+    """Declared defaults of the staff table; status 'pending' replaced the earlier 'active'."""
+    return {
+        "status": F.lit("pending"),
+        "hire_date": F.to_date(F.col("changed_at")),
+        "created_at": F.col("changed_at"),
+        "phone": F.lit(None).cast("string"),
+        "job_title": F.lit(None).cast("string"),
+        "country_id": F.lit(None).cast("int"),
+    }
 
 
 def fill_defaults(rows: DataFrame, defaults: dict) -> DataFrame:
@@ -410,3 +410,67 @@ UNION ALL SELECT 'employee_changes', max(change_id), 1, 1 FROM employee_changes
 def number_rows(rows: DataFrame, order: list[str], start: int, out_col: str) -> DataFrame:
     """Dense numbers from ``start`` in ``order``, independent of partitioning."""
     return dense_number(rows, order, out_col, start=start)
+
+
+# Columns of the employee-with-department view that reach the staff table.
+VIEW_WRITABLE = ["first_name", "last_name", "salary", "status"]
+
+
+def update_through_employee_view(
+    spark: SparkSession, staff_rows: DataFrame, edits: DataFrame, audit_folder: str | None = None
+) -> DataFrame:
+    """Route edits of the employee-with-department view to the staff table.
+
+    ``edits`` has emp_id and the view's columns (first_name, last_name, salary,
+    status, dept_name), one row per emp_id. Only the four staff columns are
+    written, by emp_id; dept_name edits are ignored. The new staff table goes to
+    a new folder and the UPDATE audit rows, logged when salary or status differ
+    (a NULL comparison is no difference; status ignores case and trailing
+    spaces), are appended to the audit table.
+    """
+    before = staff_rows.select("emp_id", F.col("salary").alias("_old_salary"), F.col("status").alias("_old_status"))
+    updated = update_from_join(staff_rows, edits.select("emp_id", *VIEW_WRITABLE), "emp_id", VIEW_WRITABLE)
+    updated = cut(updated)
+    updated.drop("_matched").write.parquet(new_work_path(spark, "staff_view_edits"))
+    changed = updated.where("_matched").join(before, "emp_id")
+    differs = (F.col("_old_salary") != F.col("salary")) | (norm_text("_old_status") != norm_text("status"))
+    out = changed.select(
+        "emp_id",
+        F.col("_old_salary").alias("old_salary"),
+        F.col("salary").alias("new_salary"),
+        F.col("_old_status").alias("old_status"),
+        F.col("status").alias("new_status"),
+        "dept_id",
+        F.coalesce(differs, F.lit(False)).alias("audit_logged"),
+    )
+    audit = out.where("audit_logged").select(
+        F.lit(None).cast("bigint").alias("change_id"), F.lit("UPDATE").alias("action"), "emp_id",
+        "old_salary", "new_salary", "old_status", "new_status",
+    )
+    audit.write.mode("append").parquet(audit_folder or new_work_path(spark, "employee_audit"))
+    return out
+
+
+def insert_through_public_view(
+    spark: SparkSession, view_rows: DataFrame, staff_folder: str | None = None
+) -> DataFrame:
+    """Route rows inserted into the public employee view to the staff table.
+
+    ``view_rows`` carries emp_id, first_name, last_name, status, dept_id and the
+    insert time ``changed_at``. Columns the view does not carry and that have no
+    default are NULL; hire_date and created_at take their defaults at insert
+    time. The new rows are appended to the staff table folder.
+    """
+    rows = view_rows.select(
+        *[c for c in view_rows.columns],
+        *[F.lit(None).cast(t).alias(c) for c, t in (
+            ("email", "string"), ("phone", "string"), ("job_title", "string"), ("salary", "decimal(10,2)"),
+            ("age", "int"), ("country_id", "int"), ("manager_id", "bigint"))],
+    ).withColumns({"hire_date": F.to_date("changed_at"), "created_at": F.col("changed_at")})
+    rows.select(*EMPLOYEE_COLUMNS).write.mode("append").parquet(staff_folder or new_work_path(spark, "staff"))
+    return rows
+
+
+def delete_through_public_view(staff_rows: DataFrame, deleted_view_rows: DataFrame) -> DataFrame:
+    """A delete through the public view removes the staff rows with those emp_ids."""
+    return staff_rows.join(deleted_view_rows.select("emp_id"), "emp_id", "left_anti")

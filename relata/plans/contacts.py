@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relata.functions import full_name
+from relata.operators.constraints import flag_orphans, too_long, with_broken_rules
 from relata.plans.common import contacts, staff
+from relata.sources.workdir import cut, new_work_path
 
 # Phone types a valid phone entry may have.
 PHONE_TYPES = ["mobile", "home", "work"]
@@ -105,3 +107,33 @@ SELECT zip_code, CASE WHEN v = 1 THEN city END AS city, CASE WHEN v = 1 THEN sta
        v > 1 AS conflicting
 FROM g
 """
+
+
+def load_contacts_normalized(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Split the contact sheet into details, phones and a zip lookup; reject broken sheets.
+
+    A contact row is rejected when its emp_id has more than one row (the link
+    to employees is one-to-one), names no employee, or a value is too long.
+    Accepted rows form the details table, and the phone table and zip lookup
+    are derived from them alone.
+    """
+    rows = contacts(spark, base_dir)
+    per_emp = rows.groupBy("emp_id").agg(F.count(F.lit(1)).alias("_rows_per_emp"))
+    flagged = rows.join(per_emp, "emp_id", "left")
+    flagged = flag_orphans(flagged, "emp_id", staff(spark, base_dir), "emp_id", "_fk_emp")
+    flagged = with_broken_rules(flagged.withColumn("zip_code", F.trim("zip_code")), {
+        "uq_emp_id": F.col("_rows_per_emp") > 1,
+        "fk_emp": F.col("_fk_emp"),
+        "len_city": too_long("city", 50),
+        "len_zip_code": too_long("zip_code", 10),
+    })
+    flagged = cut(flagged)
+    accepted = flagged.where("accepted")
+    detail_cols = ["contact_id", "emp_id", "city", "zip_code", "birth_date"]
+    accepted.select(*detail_cols).write.parquet(new_work_path(spark, "employee_details"))
+    split_phones(accepted).write.parquet(new_work_path(spark, "employee_phones"))
+    zip_lookup(accepted).write.parquet(new_work_path(spark, "zip_codes"))
+    flagged.where(~F.col("accepted")).select(*rows.columns, "broken_rules").write.parquet(
+        new_work_path(spark, "employee_contacts_quarantine")
+    )
+    return flagged.select(*detail_cols, "accepted", "broken_rules")

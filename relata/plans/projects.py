@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relata.functions import full_name, int_avg, is_active, norm_text
+from relata.functions import int_avg, norm_text
 from relata.operators.aggregates import best_per_group, desc_nulls_last_key
 from relata.operators.joins import overlapping_pair_count
 from relata.plans.common import (
@@ -198,17 +198,13 @@ LEFT JOIN r ON r.emp_id = e.emp_id AND r.rn = 1
 """
 
 
-def normalize_assignment_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Split the wide assignment sheet into employee, project and assignment rows.
+def split_assignment_sheet(sheet: DataFrame) -> DataFrame:
+    """Split a wide assignment sheet into employee, project and assignment rows.
 
-    Names depend on one part of the (emp_id, project_id) key, so they move to
-    their own entity; joining the three back reproduces the sheet.
+    The sheet has emp_id, project_id, emp_name, project_name, role and hours,
+    keyed by (emp_id, project_id). Names depend on one part of the key, so each
+    moves to its own entity; joining the three back reproduces the sheet.
     """
-    sheet = (
-        assignments(spark, base_dir)
-        .join(staff(spark, base_dir).select("emp_id", full_name().alias("emp_name")), "emp_id")
-        .join(projects(spark, base_dir).select("project_id", "project_name"), "project_id")
-    )
     null_long = F.lit(None).cast("bigint")
     null_str = F.lit(None).cast("string")
     null_int = F.lit(None).cast("int")
@@ -221,14 +217,3 @@ def normalize_assignment_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
     assignment = sheet.select(F.lit("assignment").alias("entity"), "emp_id", "project_id",
                               null_str.alias("name"), "role", "hours")
     return employee.union(project).union(assignment).distinct()
-
-
-NORMALIZE_ASSIGNMENT_SHEET_SQL = """
-WITH s AS (SELECT DISTINCT ep.*, e.first_name || ' ' || e.last_name AS emp_name, p.project_name
-           FROM emp_projects ep JOIN (SELECT DISTINCT * FROM employees) e ON ep.emp_id = e.emp_id
-           JOIN projects p ON ep.project_id = p.project_id)
-SELECT DISTINCT 'employee' AS entity, emp_id, NULL::BIGINT AS project_id, emp_name AS name,
-       NULL::VARCHAR AS role, NULL::INTEGER AS hours FROM s
-UNION ALL SELECT DISTINCT 'project', NULL, project_id, project_name, NULL, NULL FROM s
-UNION ALL SELECT DISTINCT 'assignment', emp_id, project_id, NULL, role, hours FROM s
-"""

@@ -40,7 +40,9 @@ from relata.sources.workdir import new_work_path
 # The report date used for years of service and experience.
 AS_OF = "2025-01-05"
 
-SALARY_ORDER = [F.col("salary").desc_nulls_last(), F.col("emp_id").asc()]
+def salary_order():
+    """Salary descending with NULLs last, then emp_id: a total order of the staff."""
+    return [F.col("salary").desc_nulls_last(), F.col("emp_id").asc()]
 
 
 def active_staff_with_department(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -350,7 +352,7 @@ def _ranked_active_staff(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_paid_employees(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """The ``n`` best-paid active employees with a known department."""
-    top = page(_ranked_active_staff(spark, base_dir), SALARY_ORDER, 0, n)
+    top = page(_ranked_active_staff(spark, base_dir), salary_order(), 0, n)
     return top.select("position", "emp_id", "name", "dept_name", "salary")
 
 
@@ -369,7 +371,7 @@ def employee_salary_page(
     spark: SparkSession, base_dir: str, skip: int = 5, take: int = 5
 ) -> DataFrame:
     """One page of the active staff list by pay: rows ``skip + 1`` to ``skip + take``."""
-    rows = page(_ranked_active_staff(spark, base_dir), SALARY_ORDER, skip, take)
+    rows = page(_ranked_active_staff(spark, base_dir), salary_order(), skip, take)
     return rows.select("position", "emp_id", "name", "salary", "dept_name")
 
 

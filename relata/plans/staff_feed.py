@@ -49,14 +49,15 @@ FEED_COLUMNS = ["first_name", "last_name", "email", "salary", "status", "dept_id
 EVENT_TIME_ORDER = ["changed_at", "change_id"]
 ARRIVAL_ORDER = ["batch_id", "changed_at", "change_id"]
 
-# What an inserted employee gets for the columns the feed does not carry.
-INSERT_DEFAULTS = {
-    "phone": F.lit(None).cast("string"),
-    "job_title": F.lit(None).cast("string"),
-    "country_id": F.lit(None).cast("int"),
-    "hire_date": F.to_date(F.col("changed_at")),
-    "created_at": F.col("changed_at"),
-}
+def insert_defaults() -> dict:
+    """What an inserted employee gets for the columns the feed does not carry."""
+    return {
+        "phone": F.lit(None).cast("string"),
+        "job_title": F.lit(None).cast("string"),
+        "country_id": F.lit(None).cast("int"),
+        "hire_date": F.to_date(F.col("changed_at")),
+        "created_at": F.col("changed_at"),
+    }
 
 AUDIT_COLUMNS = [
     "audit_id", "change_id", "action", "emp_id", "old_salary", "new_salary", "old_status",
@@ -66,7 +67,7 @@ AUDIT_COLUMNS = [
 
 def fold_staff_feed(snapshot: DataFrame, feed: DataFrame, order: Sequence[str]) -> DataFrame:
     """Annotate snapshot and feed rows with the effect of the feed (see ``fold_changes``)."""
-    return fold_changes(snapshot, feed, "emp_id", FEED_COLUMNS, INSERT_DEFAULTS, order)
+    return fold_changes(snapshot, feed, "emp_id", FEED_COLUMNS, insert_defaults(), order)
 
 
 def staff_after(folded: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -149,13 +150,16 @@ class StaffFeedJob:
     """Versioned, resumable application of the change feed (see module docstring)."""
 
     def __init__(self, spark: SparkSession, root: str, order: Sequence[str] = EVENT_TIME_ORDER,
-                 keep_audit: bool = False):
+                 keep_audit: bool = False, screen=None):
         self.spark = spark
         work_dir(spark)  # folded feeds are checkpointed to the shared folder
         self.root = root.rstrip("/")
         self.order = list(order)
         self.arrival = self.order[0] == "batch_id"
         self.keep_audit = keep_audit
+        # screen(rows) -> (violations, clean rows): failing rows go to a
+        # quarantine table and only clean rows are applied.
+        self.screen = screen
 
     # -- store layout -------------------------------------------------------
     def _path(self, kind: str, version: int) -> str:
@@ -189,6 +193,7 @@ class StaffFeedJob:
         state = {
             "version": 0, "last_batch": None, "epoch": None, "base": base, "staff": base,
             "summary": summary, "rejects": None, "logs": [], "audit": [], "audit_count": 0,
+            "quarantine": [],
         }
         storage.write_json(self.spark, self._marker(0), state)
         return state
@@ -228,6 +233,12 @@ class StaffFeedJob:
         log_path = self._path("log", version)
         new_rows.write.parquet(log_path)
         new_rows = spark.read.schema(feed_schema).parquet(log_path)
+        quarantine_paths = list(state.get("quarantine", []))
+        if self.screen is not None:
+            violations, new_rows = self.screen(new_rows)
+            quarantine_path = self._path("quarantine", version)
+            violations.write.parquet(quarantine_path)
+            quarantine_paths.append(quarantine_path)
         touched = new_rows.select("emp_id").distinct()
 
         current = self._read(state["staff"], staff_schema)
@@ -274,6 +285,7 @@ class StaffFeedJob:
         new_state.update(
             version=version, staff=staff_path, summary=summary_path, rejects=rejects_path,
             logs=state["logs"] + [log_path], audit=audit_paths, audit_count=audit_count,
+            quarantine=quarantine_paths,
             last_batch=last_batch if last_batch is not None else state["last_batch"],
             epoch=epoch if epoch is not None else state.get("epoch"),
         )
@@ -302,6 +314,10 @@ class StaffFeedJob:
         path = self.state()["rejects"]
         return self.spark.read.parquet(path) if path else None
 
+    def quarantine(self) -> DataFrame | None:
+        paths = self.state().get("quarantine", [])
+        return self.spark.read.parquet(*paths) if paths else None
+
     def audit(self) -> DataFrame:
         paths = self.state()["audit"]
         if not paths:
