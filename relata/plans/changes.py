@@ -43,7 +43,7 @@ def final_staff(spark: SparkSession, base_dir: str) -> DataFrame:
     return staff_after(_folded_feed(spark, base_dir), EVENT_TIME_ORDER)
 
 
-def run_feed_job(spark: SparkSession, base_dir: str, batches_per_commit: int = 50) -> StaffFeedJob:
+def run_feed_job(spark: SparkSession, base_dir: str, batches_per_commit: int = 100) -> StaffFeedJob:
     """Apply the change feed batch group by batch group to a fresh versioned store."""
     job = StaffFeedJob(spark, new_work_path(spark, "staff_feed"), EVENT_TIME_ORDER)
     job.initialise(staff(spark, base_dir))

@@ -191,14 +191,6 @@ STAT_TABLES = ["departments", "countries", "salary_grades", "employees", "employ
                "emp_projects", "employee_changes", "customer_orders"]
 
 
-def _as_text(c: str, dtype: T.DataType):
-    if isinstance(dtype, T.TimestampNTZType | T.TimestampType):
-        return F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    if isinstance(dtype, T.DateType):
-        return F.date_format(F.col(c), "yyyy-MM-dd")
-    return F.col(c).cast("string")
-
-
 def _stack(table: str, counts: DataFrame, cols: list[str], fields: list[str]) -> DataFrame:
     items = F.array(*[
         F.struct(F.lit(c).alias("column_name"), *[F.col(f"{c}__{f}").alias(f) for f in fields]) for c in cols
@@ -211,8 +203,11 @@ def _stack(table: str, counts: DataFrame, cols: list[str], fields: list[str]) ->
 def table_statistics(spark: SparkSession, base_dir: str, tables: list[str] | None = None) -> DataFrame:
     """Rows and, per column, NULLs, exact distinct values, minimum and maximum as text.
 
-    One aggregate pass per table; the minimum and maximum use each column's own
-    order (numbers, dates and times by value, strings by code point).
+    NULL counts, minimum and maximum come from one aggregate per table, each in
+    the column's own order (numbers, dates and times by value, strings by code
+    point). Distinct counts unpivot the rows into (column, value text) pairs,
+    drop repeats with a partial aggregate per task, and count the pairs left
+    per column, so every column's distinct values are counted in one shuffle.
     """
     parts = []
     for t in tables or STAT_TABLES:
@@ -222,25 +217,34 @@ def table_statistics(spark: SparkSession, base_dir: str, tables: list[str] | Non
             c = f.name
             aggs += [
                 F.count_if(F.col(c).isNull()).alias(f"{c}__null_count"),
-                F.count_distinct(c).alias(f"{c}__distinct_count"),
-                F.min(c).alias(f"{c}__min"),
-                F.max(c).alias(f"{c}__max"),
+                _as_text_expr(F.min(c), f.dataType).alias(f"{c}__min_value"),
+                _as_text_expr(F.max(c), f.dataType).alias(f"{c}__max_value"),
             ]
-        counts = df.agg(*aggs)
-        texts = counts.select(
-            "row_count",
-            *[F.col(f"{f.name}__null_count") for f in df.schema.fields],
-            *[F.col(f"{f.name}__distinct_count") for f in df.schema.fields],
-            *[_as_text(f"{f.name}__min", f.dataType).alias(f"{f.name}__min_value") for f in df.schema.fields],
-            *[_as_text(f"{f.name}__max", f.dataType).alias(f"{f.name}__max_value") for f in df.schema.fields],
+        wide = _stack(t, df.agg(*aggs), df.columns, ["null_count", "min_value", "max_value"])
+        pairs = df.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in df.columns
+        ])).alias("_p")).select("_p.*").where(F.col("v").isNotNull())
+        distinct = pairs.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
+        stats = wide.join(distinct, "column_name", "left").select(
+            "table_name", "column_name", "row_count", "null_count",
+            F.coalesce("distinct_count", F.lit(0)).cast("long").alias("distinct_count"),
+            "min_value", "max_value",
         )
-        parts.append(_stack(t, texts, df.columns, ["null_count", "distinct_count", "min_value", "max_value"]))
+        parts.append(stats)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def _as_text_expr(c, dtype: T.DataType):
+    if isinstance(dtype, T.TimestampNTZType | T.TimestampType):
+        return F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    if isinstance(dtype, T.DateType):
+        return F.date_format(c, "yyyy-MM-dd")
+    return c.cast("string")
+
+
 # Tables covered by the approximate statistics, and the HyperLogLog++ relative
 # standard deviation used (well inside a 5% error bound).
 APPROX_TABLES = ["employees", "emp_projects", "employee_changes", "customer_orders"]

@@ -198,7 +198,7 @@ class StaffFeedJob:
         storage.write_json(self.spark, self._marker(0), state)
         return state
 
-    def run(self, feed: DataFrame, batches_per_commit: int = 50) -> dict:
+    def run(self, feed: DataFrame, batches_per_commit: int = 100) -> dict:
         """Apply every feed batch after the last committed one, in groups."""
         state = self.state()
         assert state is not None, "initialise the job first"
