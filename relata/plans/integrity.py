@@ -485,3 +485,137 @@ r AS (
     WHERE dept_id IS NOT NULL AND dept_id NOT IN (SELECT dept_id FROM departments))
 SELECT * FROM r
 """
+
+
+CHECK_LENGTHS_SQL = """
+SELECT DISTINCT 'employees' AS table_name, 'first_name' AS column_name, CAST(emp_id AS VARCHAR) AS row_key, CAST(length(first_name) AS INTEGER) AS length FROM employees WHERE length(first_name) > 50
+UNION ALL SELECT DISTINCT 'employees' AS table_name, 'last_name' AS column_name, CAST(emp_id AS VARCHAR) AS row_key, CAST(length(last_name) AS INTEGER) AS length FROM employees WHERE length(last_name) > 50
+UNION ALL SELECT DISTINCT 'employees' AS table_name, 'email' AS column_name, CAST(emp_id AS VARCHAR) AS row_key, CAST(length(email) AS INTEGER) AS length FROM employees WHERE length(email) > 100
+UNION ALL SELECT DISTINCT 'employees' AS table_name, 'phone' AS column_name, CAST(emp_id AS VARCHAR) AS row_key, CAST(length(phone) AS INTEGER) AS length FROM employees WHERE length(phone) > 15
+UNION ALL SELECT DISTINCT 'employees' AS table_name, 'job_title' AS column_name, CAST(emp_id AS VARCHAR) AS row_key, CAST(length(job_title) AS INTEGER) AS length FROM employees WHERE length(job_title) > 80
+UNION ALL SELECT DISTINCT 'employees' AS table_name, 'status' AS column_name, CAST(emp_id AS VARCHAR) AS row_key, CAST(length(status) AS INTEGER) AS length FROM employees WHERE length(status) > 10
+UNION ALL SELECT DISTINCT 'departments' AS table_name, 'dept_name' AS column_name, CAST(dept_id AS VARCHAR) AS row_key, CAST(length(dept_name) AS INTEGER) AS length FROM departments WHERE length(dept_name) > 50
+UNION ALL SELECT DISTINCT 'departments' AS table_name, 'location' AS column_name, CAST(dept_id AS VARCHAR) AS row_key, CAST(length(location) AS INTEGER) AS length FROM departments WHERE length(location) > 100
+UNION ALL SELECT DISTINCT 'countries' AS table_name, 'country_code' AS column_name, CAST(country_id AS VARCHAR) AS row_key, CAST(length(country_code) AS INTEGER) AS length FROM countries WHERE length(country_code) > 2
+UNION ALL SELECT DISTINCT 'countries' AS table_name, 'country_name' AS column_name, CAST(country_id AS VARCHAR) AS row_key, CAST(length(country_name) AS INTEGER) AS length FROM countries WHERE length(country_name) > 100
+UNION ALL SELECT DISTINCT 'projects' AS table_name, 'project_name' AS column_name, CAST(project_id AS VARCHAR) AS row_key, CAST(length(project_name) AS INTEGER) AS length FROM projects WHERE length(project_name) > 100
+UNION ALL SELECT DISTINCT 'projects' AS table_name, 'status' AS column_name, CAST(project_id AS VARCHAR) AS row_key, CAST(length(status) AS INTEGER) AS length FROM projects WHERE length(status) > 20
+UNION ALL SELECT DISTINCT 'emp_projects' AS table_name, 'role' AS column_name, CAST(emp_id AS VARCHAR) || '|' || CAST(project_id AS VARCHAR) AS row_key, CAST(length(role) AS INTEGER) AS length FROM emp_projects WHERE length(role) > 50
+UNION ALL SELECT DISTINCT 'employee_contacts' AS table_name, 'city' AS column_name, CAST(contact_id AS VARCHAR) AS row_key, CAST(length(city) AS INTEGER) AS length FROM employee_contacts WHERE length(city) > 50
+UNION ALL SELECT DISTINCT 'employee_contacts' AS table_name, 'zip_code' AS column_name, CAST(contact_id AS VARCHAR) AS row_key, CAST(length(zip_code) AS INTEGER) AS length FROM employee_contacts WHERE length(zip_code) > 10
+UNION ALL SELECT DISTINCT 'employee_contacts' AS table_name, 'state' AS column_name, CAST(contact_id AS VARCHAR) AS row_key, CAST(length(state) AS INTEGER) AS length FROM employee_contacts WHERE length(state) > 50
+UNION ALL SELECT DISTINCT 'customer_orders' AS table_name, 'status' AS column_name, CAST(order_id AS VARCHAR) AS row_key, CAST(length(status) AS INTEGER) AS length FROM customer_orders WHERE length(status) > 20
+UNION ALL SELECT DISTINCT 'customer_orders' AS table_name, 'region' AS column_name, CAST(order_id AS VARCHAR) AS row_key, CAST(length(region) AS INTEGER) AS length FROM customer_orders WHERE length(region) > 20
+UNION ALL SELECT DISTINCT 'salary_grades' AS table_name, 'grade' AS column_name, grade AS row_key, CAST(length(grade) AS INTEGER) AS length FROM salary_grades WHERE length(grade) > 1
+UNION ALL SELECT DISTINCT 'salary_grades' AS table_name, 'label' AS column_name, grade AS row_key, CAST(length(label) AS INTEGER) AS length FROM salary_grades WHERE length(label) > 20
+"""
+
+CHECK_UNIQUE_VALUES_SQL = """
+SELECT 'employees' AS table_name, 'email' AS column_name, lower(rtrim(email, ' ')) AS value,
+       count(DISTINCT emp_id) AS key_count FROM employees GROUP BY 3 HAVING count(DISTINCT emp_id) >= 2
+UNION ALL SELECT 'projects', 'project_name', lower(rtrim(project_name, ' ')), count(DISTINCT project_id)
+  FROM projects GROUP BY 3 HAVING count(DISTINCT project_id) >= 2
+UNION ALL SELECT 'departments', 'dept_name', lower(rtrim(dept_name, ' ')), count(DISTINCT dept_id)
+  FROM departments GROUP BY 3 HAVING count(DISTINCT dept_id) >= 2
+UNION ALL SELECT 'countries', 'country_code', lower(rtrim(country_code, ' ')), count(DISTINCT country_id)
+  FROM countries GROUP BY 3 HAVING count(DISTINCT country_id) >= 2
+UNION ALL SELECT 'countries', 'country_name', lower(rtrim(country_name, ' ')), count(DISTINCT country_id)
+  FROM countries GROUP BY 3 HAVING count(DISTINCT country_id) >= 2
+UNION ALL SELECT 'employee_contacts', 'emp_id', CAST(emp_id AS VARCHAR), count(DISTINCT contact_id)
+  FROM employee_contacts GROUP BY 3 HAVING count(DISTINCT contact_id) >= 2
+"""
+
+CANDIDATE_KEY_PROFILE_SQL = """
+SELECT 'employees' AS table_name, 'emp_id' AS columns, count(*) AS row_count,
+       count(DISTINCT emp_id) AS distinct_count, count(*) FILTER (WHERE emp_id IS NULL) AS null_rows,
+       count(*) FILTER (WHERE emp_id IS NULL) = 0 AND count(DISTINCT emp_id) = count(*) AS is_key
+FROM employees
+UNION ALL SELECT 'employees', 'email', count(*), count(DISTINCT email), count(*) FILTER (WHERE email IS NULL),
+       count(*) FILTER (WHERE email IS NULL) = 0 AND count(DISTINCT email) = count(*) FROM employees
+UNION ALL SELECT 'emp_projects', 'emp_id,project_id', count(*),
+       count(DISTINCT (emp_id, project_id)) FILTER (WHERE emp_id IS NOT NULL AND project_id IS NOT NULL),
+       count(*) FILTER (WHERE emp_id IS NULL OR project_id IS NULL),
+       count(*) FILTER (WHERE emp_id IS NULL OR project_id IS NULL) = 0
+         AND count(DISTINCT (emp_id, project_id)) = count(*) FROM emp_projects
+UNION ALL SELECT 'customer_orders', 'order_id', count(*), count(DISTINCT order_id),
+       count(*) FILTER (WHERE order_id IS NULL),
+       count(*) FILTER (WHERE order_id IS NULL) = 0 AND count(DISTINCT order_id) = count(*) FROM customer_orders
+UNION ALL SELECT 'customer_orders', 'customer_id,order_date', count(*),
+       count(DISTINCT (customer_id, order_date)) FILTER (WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+       count(*) FILTER (WHERE customer_id IS NULL OR order_date IS NULL),
+       count(*) FILTER (WHERE customer_id IS NULL OR order_date IS NULL) = 0
+         AND count(DISTINCT (customer_id, order_date))
+             FILTER (WHERE customer_id IS NOT NULL AND order_date IS NOT NULL) = count(*)
+  FROM customer_orders
+UNION ALL SELECT 'employee_contacts', 'contact_id', count(*), count(DISTINCT contact_id),
+       count(*) FILTER (WHERE contact_id IS NULL),
+       count(*) FILTER (WHERE contact_id IS NULL) = 0 AND count(DISTINCT contact_id) = count(*) FROM employee_contacts
+UNION ALL SELECT 'employee_contacts', 'emp_id', count(*), count(DISTINCT emp_id),
+       count(*) FILTER (WHERE emp_id IS NULL),
+       count(*) FILTER (WHERE emp_id IS NULL) = 0 AND count(DISTINCT emp_id) = count(*) FROM employee_contacts
+"""
+
+LOAD_EMPLOYEES_VALIDATED_SQL = """
+WITH e AS (SELECT DISTINCT * FROM employees),
+ids AS (SELECT emp_id, count(*) AS n FROM e GROUP BY emp_id),
+em AS (SELECT lower(rtrim(email, ' ')) AS v FROM e WHERE email IS NOT NULL
+       GROUP BY 1 HAVING count(DISTINCT emp_id) > 1),
+f AS (
+  SELECT e.emp_id, list_filter([
+    CASE WHEN length(e.email) > 100 THEN 'len_email' END,
+    CASE WHEN length(e.first_name) > 50 THEN 'len_first_name' END,
+    CASE WHEN length(e.job_title) > 80 THEN 'len_job_title' END,
+    CASE WHEN length(e.last_name) > 50 THEN 'len_last_name' END,
+    CASE WHEN length(e.phone) > 15 THEN 'len_phone' END,
+    CASE WHEN length(e.status) > 10 THEN 'len_status' END,
+    CASE WHEN e.age < 18 OR e.age > 65 THEN 'ck_age' END,
+    CASE WHEN e.salary <= 0 THEN 'ck_salary' END,
+    CASE WHEN lower(rtrim(e.status, ' ')) NOT IN ('active', 'inactive', 'pending') THEN 'ck_status' END,
+    CASE WHEN e.country_id IS NOT NULL AND e.country_id NOT IN (SELECT country_id FROM countries)
+         THEN 'fk_country' END,
+    CASE WHEN e.dept_id IS NOT NULL AND e.dept_id NOT IN (SELECT dept_id FROM departments) THEN 'fk_dept' END,
+    CASE WHEN e.manager_id IS NOT NULL AND e.manager_id NOT IN (SELECT emp_id FROM e) THEN 'fk_manager' END,
+    CASE WHEN e.email IS NULL THEN 'nn_email' END,
+    CASE WHEN e.salary IS NULL THEN 'nn_salary' END,
+    CASE WHEN ids.n > 1 THEN 'pk_emp_id' END,
+    CASE WHEN lower(rtrim(e.email, ' ')) IN (SELECT v FROM em) THEN 'uq_email' END
+  ], lambda x: x IS NOT NULL) AS broken
+  FROM e JOIN ids ON ids.emp_id = e.emp_id)
+SELECT emp_id, len(broken) = 0 AS accepted, list_sort(broken) AS broken_rules FROM f
+"""
+
+LOAD_PROJECTS_VALIDATED_SQL = """
+WITH ids AS (SELECT project_id, count(*) AS n FROM projects GROUP BY project_id),
+nm AS (SELECT lower(rtrim(project_name, ' ')) AS v FROM projects WHERE project_name IS NOT NULL
+       GROUP BY 1 HAVING count(DISTINCT project_id) > 1),
+f AS (
+  SELECT p.project_id, list_filter([
+    CASE WHEN p.budget < 0 THEN 'ck_budget' END,
+    CASE WHEN p.end_date <= p.start_date THEN 'ck_dates' END,
+    CASE WHEN lower(rtrim(p.status, ' ')) NOT IN ('active', 'completed', 'on hold') THEN 'ck_status' END,
+    CASE WHEN p.dept_id IS NOT NULL AND p.dept_id NOT IN (SELECT dept_id FROM departments) THEN 'fk_dept' END,
+    CASE WHEN length(p.project_name) > 100 THEN 'len_project_name' END,
+    CASE WHEN length(p.status) > 20 THEN 'len_status' END,
+    CASE WHEN p.project_name IS NULL THEN 'nn_project_name' END,
+    CASE WHEN ids.n > 1 THEN 'pk_project_id' END,
+    CASE WHEN lower(rtrim(p.project_name, ' ')) IN (SELECT v FROM nm) THEN 'uq_project_name' END
+  ], lambda x: x IS NOT NULL) AS broken
+  FROM projects p JOIN ids ON ids.project_id = p.project_id)
+SELECT project_id, len(broken) = 0 AS accepted, list_sort(broken) AS broken_rules FROM f
+"""
+
+LOAD_ASSIGNMENTS_VALIDATED_SQL = """
+WITH ep AS (SELECT DISTINCT * FROM emp_projects),
+pairs AS (SELECT emp_id, project_id, count(*) AS n FROM ep GROUP BY emp_id, project_id),
+f AS (
+  SELECT ep.*, list_filter([
+    CASE WHEN lower(rtrim(ep.role, ' ')) NOT IN ('lead', 'senior', 'member', 'intern') THEN 'ck_role' END,
+    CASE WHEN ep.emp_id NOT IN (SELECT emp_id FROM employees) THEN 'fk_emp' END,
+    CASE WHEN ep.project_id NOT IN (SELECT project_id FROM projects) THEN 'fk_project' END,
+    CASE WHEN length(ep.role) > 50 THEN 'len_role' END,
+    CASE WHEN pairs.n > 1 THEN 'pk_pair' END
+  ], lambda x: x IS NOT NULL) AS broken
+  FROM ep JOIN pairs ON pairs.emp_id = ep.emp_id AND pairs.project_id = ep.project_id)
+SELECT emp_id, project_id, role, hours, joined_at, len(broken) = 0 AS accepted,
+       list_sort(broken) AS broken_rules FROM f
+"""

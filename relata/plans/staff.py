@@ -841,7 +841,7 @@ def employee_full_report(spark: SparkSession, base_dir: str) -> DataFrame:
         F.coalesce("project_count", F.lit(0)).cast("long").alias("project_count"),
         F.coalesce("_hours", F.lit(0)).cast("long").alias("total_hours"),
         band.alias("band"),
-        is_active("status").alias("is_active"),
+        F.coalesce(is_active("status"), F.lit(False)).alias("is_active"),
     )
 
 
@@ -862,3 +862,51 @@ SELECT a.dept_name, a.emp_id, a.first_name || ' ' || a.last_name AS full_name, a
     AS next_lower
 FROM a JOIN t ON a.dept_id = t.dept_id
 """
+
+
+ABOVE_DEPARTMENT_AVERAGE_SQL = """
+WITH a AS (SELECT DISTINCT * FROM employees WHERE lower(rtrim(status)) = 'active'),
+da AS (SELECT dept_id, sum(salary) AS s, count(salary) AS n FROM a GROUP BY dept_id)
+SELECT a.emp_id, a.first_name || ' ' || a.last_name AS full_name, d.dept_name, a.salary,
+       CAST(round(da.s / da.n, 2) AS DECIMAL(14,2)) AS dept_avg,
+       CAST(round(a.salary - da.s / da.n, 2) AS DECIMAL(14,2)) AS above_by
+FROM a JOIN departments d ON a.dept_id = d.dept_id JOIN da ON da.dept_id = a.dept_id
+WHERE a.salary * da.n > da.s
+"""
+
+DEPARTMENT_SALARY_STATS_SQL = """
+WITH a AS (SELECT DISTINCT * FROM employees WHERE lower(rtrim(status)) = 'active')
+SELECT d.dept_id, d.dept_name, count(*) AS headcount, min(a.salary) AS min_sal,
+       max(a.salary) AS max_sal, CAST(round(avg(a.salary), 2) AS DECIMAL(14,2)) AS avg_sal,
+       sum(a.salary) AS total_payroll
+FROM a JOIN departments d ON a.dept_id = d.dept_id GROUP BY d.dept_id, d.dept_name
+"""
+
+TOP_EARNER_PER_DEPARTMENT_OUTER_SQL = """
+WITH a AS (SELECT DISTINCT * FROM employees WHERE lower(rtrim(status)) = 'active'),
+r AS (SELECT a.*, row_number() OVER (PARTITION BY dept_id
+                                     ORDER BY salary DESC NULLS LAST, emp_id) AS rn FROM a)
+SELECT d.dept_id, d.dept_name, coalesce(r.first_name, 'No employees') AS top_earner, r.salary
+FROM departments d LEFT JOIN r ON r.dept_id = d.dept_id AND r.rn = 1
+"""
+
+PUBLIC_EMPLOYEE_VIEW_SQL = """
+SELECT DISTINCT emp_id, first_name || ' ' || last_name AS full_name, status, dept_id, hire_date
+FROM employees
+"""
+
+EMPLOYEE_FULL_REPORT_SQL = """
+WITH e AS (SELECT DISTINCT * FROM employees),
+ep AS (SELECT DISTINCT * FROM emp_projects),
+w AS (SELECT emp_id, count(DISTINCT project_id) AS pc, sum(hours) AS h FROM ep GROUP BY emp_id),
+c AS (SELECT DISTINCT emp_id, city FROM employee_contacts)
+SELECT e.emp_id, e.first_name || ' ' || e.last_name AS full_name, e.job_title, e.salary, e.hire_date,
+       CAST(2025 - year(e.hire_date) AS INTEGER) AS years_service, d.dept_name, d.location,
+       CASE WHEN m.emp_id IS NULL THEN 'Top' ELSE m.first_name || ' ' || m.last_name END AS manager,
+       c.city, coalesce(w.pc, 0) AS project_count, CAST(coalesce(w.h, 0) AS BIGINT) AS total_hours,
+       CASE WHEN e.salary >= 90000 THEN 'Senior' WHEN e.salary >= 70000 THEN 'Mid' ELSE 'Junior' END AS band,
+       coalesce(lower(rtrim(e.status)) = 'active', false) AS is_active
+FROM e JOIN departments d ON e.dept_id = d.dept_id
+LEFT JOIN e m ON e.manager_id = m.emp_id
+LEFT JOIN c ON c.emp_id = e.emp_id LEFT JOIN w ON w.emp_id = e.emp_id
+"""
