@@ -474,3 +474,72 @@ def insert_through_public_view(
 def delete_through_public_view(staff_rows: DataFrame, deleted_view_rows: DataFrame) -> DataFrame:
     """A delete through the public view removes the staff rows with those emp_ids."""
     return staff_rows.join(deleted_view_rows.select("emp_id"), "emp_id", "left_anti")
+
+
+APPLY_COLUMN_DEFAULTS_SQL = """
+SELECT DISTINCT change_id, emp_id, status, CAST(changed_at AS DATE) AS hire_date, changed_at AS created_at,
+       NULL::VARCHAR AS phone, NULL::VARCHAR AS job_title, NULL::INTEGER AS country_id
+FROM employee_changes WHERE op = 'INSERT'
+"""
+
+DEPARTMENT_DELETE_SET_NULL_SQL = """
+WITH gone AS (SELECT dept_id FROM departments WHERE lower(rtrim(dept_name, ' ')) = 'human resources')
+SELECT DISTINCT 'employees' AS table_name, emp_id AS row_id, dept_id AS old_dept_id, NULL::INTEGER AS new_dept_id
+FROM employees WHERE dept_id IN (SELECT dept_id FROM gone)
+UNION ALL
+SELECT 'projects', project_id, dept_id, NULL FROM projects WHERE dept_id IN (SELECT dept_id FROM gone)
+"""
+
+PROJECT_DELETE_BLOCKED_SQL = """
+SELECT p.project_id, count(ep.project_id) > 0 AS blocked, count(ep.project_id) AS referring_rows
+FROM projects p LEFT JOIN emp_projects ep ON ep.project_id = p.project_id
+WHERE lower(rtrim(p.status, ' ')) = 'completed' GROUP BY p.project_id
+"""
+
+DEPARTMENT_RENUMBER_CASCADE_SQL = """
+SELECT 'departments' AS table_name, CAST(dept_id AS BIGINT) AS row_id, dept_id AS old_dept_id,
+       dept_id + 1000 AS new_dept_id FROM departments
+UNION ALL SELECT DISTINCT 'employees', emp_id, dept_id, dept_id + 1000 FROM employees
+  WHERE dept_id IN (SELECT dept_id FROM departments)
+UNION ALL SELECT 'projects', project_id, dept_id, dept_id + 1000 FROM projects
+  WHERE dept_id IN (SELECT dept_id FROM departments)
+"""
+
+BUDGET_TRANSFER_SQL = """
+WITH c AS (SELECT count(*) FILTER (WHERE dept_id = 2) = 1 AND count(*) FILTER (WHERE dept_id = 1) = 1
+                  AND max(budget) FILTER (WHERE dept_id = 2) IS NOT NULL
+                  AND max(budget) FILTER (WHERE dept_id = 1) IS NOT NULL
+                  AND max(budget) FILTER (WHERE dept_id = 2) - 500000 >= 0 AS ok FROM departments)
+SELECT dept_id, dept_name,
+       CAST(CASE WHEN coalesce(c.ok, false) AND dept_id = 2 THEN budget - 500000
+                 WHEN coalesce(c.ok, false) AND dept_id = 1 THEN budget + 500000
+                 ELSE budget END AS DECIMAL(15,2)) AS budget,
+       coalesce(c.ok, false) AS applied
+FROM departments, c
+"""
+
+EMPLOYEE_TABLE_RESHAPE_SQL = """
+SELECT DISTINCT emp_id, first_name, last_name, email, job_title, salary, age, status, dept_id, country_id,
+       manager_id, hire_date, created_at, coalesce(lower(rtrim(status, ' ')) = 'active', false) AS is_active,
+       CAST(0 AS DECIMAL(5,2)) AS bonus_pct
+FROM employees
+"""
+
+RAISES_WITH_SAVEPOINT_SQL = """
+WITH e AS (SELECT DISTINCT * FROM employees),
+s1 AS (SELECT emp_id, dept_id,
+              CASE WHEN dept_id = 1 THEN CAST(round(salary * 1.10, 2) AS DECIMAL(10,2)) ELSE salary END AS salary
+       FROM e),
+s2 AS (SELECT emp_id, dept_id,
+              CASE WHEN dept_id = 3 THEN CAST(round(salary * 1.10, 2) AS DECIMAL(10,2)) ELSE salary END AS salary
+       FROM s1),
+ok1 AS (SELECT count(*) = 0 AS ok FROM (SELECT dept_id, sum(salary) AS p FROM s1 GROUP BY dept_id) x
+        JOIN departments d ON d.dept_id = x.dept_id WHERE d.budget IS NOT NULL AND x.p > d.budget),
+ok2 AS (SELECT count(*) = 0 AS ok FROM (SELECT dept_id, sum(salary) AS p FROM s2 GROUP BY dept_id) x
+        JOIN departments d ON d.dept_id = x.dept_id WHERE d.budget IS NOT NULL AND x.p > d.budget),
+k AS (SELECT CASE WHEN NOT ok1.ok THEN 0 WHEN NOT ok2.ok THEN 1 ELSE 2 END AS steps FROM ok1, ok2)
+SELECT e.emp_id, e.dept_id,
+       CASE k.steps WHEN 0 THEN e.salary WHEN 1 THEN s1.salary ELSE s2.salary END AS salary,
+       CAST(k.steps AS INTEGER) AS steps_kept
+FROM e JOIN s1 USING (emp_id) JOIN s2 USING (emp_id), k WHERE e.dept_id IN (1, 3)
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relata.functions import is_active
-from relata.sources.tables import assignments, changes, orders, read_table, staff
+from relata.sources.tables import assignments, changes, distinct_rows, orders, read_table, staff
 
 __all__ = [
     "staff",
@@ -45,8 +45,12 @@ def contacts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def active_staff(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Employees whose status is 'active' ignoring case and trailing spaces."""
-    return staff(spark, base_dir).where(is_active("status"))
+    """Employees whose status is 'active' ignoring case and trailing spaces.
+
+    Rows with one emp_id are copies, so filtering before collapsing them gives
+    the same rows and keeps inactive staff out of the shuffle.
+    """
+    return distinct_rows(read_table(spark, base_dir, "employees").where(is_active("status")), "employees")
 
 
 def with_known_department(emps: DataFrame, depts: DataFrame, *cols: str) -> DataFrame:

@@ -137,3 +137,26 @@ def load_contacts_normalized(spark: SparkSession, base_dir: str) -> DataFrame:
         new_work_path(spark, "employee_contacts_quarantine")
     )
     return flagged.select(*detail_cols, "accepted", "broken_rules")
+
+
+PHONE_LIST_PER_EMPLOYEE_SQL = """
+WITH p AS (SELECT contact_id, emp_id, trim(unnest(string_split(phones, ';'))) AS piece
+           FROM employee_contacts WHERE phones IS NOT NULL),
+ph AS (SELECT DISTINCT contact_id, emp_id, lower(trim(split_part(piece, ':', 1))) AS t,
+              trim(substr(piece, strpos(piece, ':') + 1)) AS n FROM p WHERE piece <> ''),
+e AS (SELECT DISTINCT emp_id, first_name, last_name FROM employees)
+SELECT e.emp_id, e.first_name || ' ' || e.last_name AS employee,
+       string_agg(ph.t || ': ' || ph.n, ' | ' ORDER BY ph.t, ph.n) AS all_phones
+FROM e JOIN ph ON ph.emp_id = e.emp_id GROUP BY e.emp_id, e.first_name, e.last_name
+"""
+
+LOAD_CONTACTS_NORMALIZED_SQL = """
+WITH c AS (SELECT c.*, count(*) OVER (PARTITION BY emp_id) AS n FROM employee_contacts c),
+f AS (SELECT contact_id, emp_id, city, trim(zip_code) AS zip_code, birth_date, list_filter([
+        CASE WHEN emp_id NOT IN (SELECT emp_id FROM employees) THEN 'fk_emp' END,
+        CASE WHEN length(city) > 50 THEN 'len_city' END,
+        CASE WHEN length(trim(zip_code)) > 10 THEN 'len_zip_code' END,
+        CASE WHEN n > 1 THEN 'uq_emp_id' END], lambda x: x IS NOT NULL) AS broken FROM c)
+SELECT contact_id, emp_id, city, zip_code, birth_date, len(broken) = 0 AS accepted,
+       list_sort(broken) AS broken_rules FROM f
+"""

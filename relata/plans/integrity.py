@@ -619,3 +619,32 @@ f AS (
 SELECT emp_id, project_id, role, hours, joined_at, len(broken) = 0 AS accepted,
        list_sort(broken) AS broken_rules FROM f
 """
+
+CONSTRAINT_VIOLATION_REPORT_SQL = """
+WITH e AS (SELECT DISTINCT * FROM employees), ep AS (SELECT DISTINCT * FROM emp_projects)
+SELECT DISTINCT * FROM (
+  SELECT 'employees' AS table_name, 'ck_salary' AS rule_name, CAST(emp_id AS VARCHAR) AS row_key
+    FROM e WHERE salary <= 0
+  UNION ALL SELECT 'employees', 'ck_age', CAST(emp_id AS VARCHAR) FROM e WHERE age < 18 OR age > 65
+  UNION ALL SELECT 'employees', 'ck_status', CAST(emp_id AS VARCHAR) FROM e
+    WHERE lower(rtrim(status, ' ')) NOT IN ('active', 'inactive', 'pending')
+  UNION ALL SELECT 'employees', 'fk_dept', CAST(emp_id AS VARCHAR) FROM e
+    WHERE dept_id IS NOT NULL AND dept_id NOT IN (SELECT dept_id FROM departments)
+  UNION ALL SELECT 'employees', 'fk_country', CAST(emp_id AS VARCHAR) FROM e
+    WHERE country_id IS NOT NULL AND country_id NOT IN (SELECT country_id FROM countries)
+  UNION ALL SELECT 'employees', 'fk_manager', CAST(emp_id AS VARCHAR) FROM e
+    WHERE manager_id IS NOT NULL AND manager_id NOT IN (SELECT emp_id FROM e)
+  UNION ALL SELECT 'projects', 'ck_budget', CAST(project_id AS VARCHAR) FROM projects WHERE budget < 0
+  UNION ALL SELECT 'projects', 'ck_dates', CAST(project_id AS VARCHAR) FROM projects WHERE end_date <= start_date
+  UNION ALL SELECT 'projects', 'ck_status', CAST(project_id AS VARCHAR) FROM projects
+    WHERE lower(rtrim(status, ' ')) NOT IN ('active', 'completed', 'on hold')
+  UNION ALL SELECT 'projects', 'fk_dept', CAST(project_id AS VARCHAR) FROM projects
+    WHERE dept_id IS NOT NULL AND dept_id NOT IN (SELECT dept_id FROM departments)
+  UNION ALL SELECT 'emp_projects', 'ck_role', CAST(emp_id AS VARCHAR) || '|' || CAST(project_id AS VARCHAR)
+    FROM ep WHERE lower(rtrim(role, ' ')) NOT IN ('lead', 'senior', 'member', 'intern')
+  UNION ALL SELECT 'emp_projects', 'fk_emp', CAST(emp_id AS VARCHAR) || '|' || CAST(project_id AS VARCHAR)
+    FROM ep WHERE emp_id NOT IN (SELECT emp_id FROM employees)
+  UNION ALL SELECT 'emp_projects', 'fk_project', CAST(emp_id AS VARCHAR) || '|' || CAST(project_id AS VARCHAR)
+    FROM ep WHERE project_id NOT IN (SELECT project_id FROM projects)
+  UNION ALL SELECT 'departments', 'ck_budget', CAST(dept_id AS VARCHAR) FROM departments WHERE budget < 0)
+"""
