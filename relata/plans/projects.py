@@ -50,10 +50,17 @@ HAVING count(*) >= 2 AND trunc(sum(ep.hours) / count(ep.hours)) > 40
 """
 
 
-def assignment_details(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Active staff with their department, projects, roles and hours."""
+def assignment_details(spark: SparkSession, base_dir: str, strategy: str | None = None) -> DataFrame:
+    """Active staff with their department, projects, roles and hours.
+
+    ``strategy`` is an optional join hint for the staff join ('broadcast',
+    'merge', 'shuffle_hash' or 'shuffle_replicate_nl'): it changes the physical
+    join, never the rows.
+    """
     emps = with_known_department(active_staff(spark, base_dir), departments(spark, base_dir),
                                  "dept_name").select("emp_id", "first_name", "dept_name")
+    if strategy:
+        emps = emps.hint(strategy)
     proj = projects(spark, base_dir).select("project_id", "project_name")
     return (
         assignments(spark, base_dir)

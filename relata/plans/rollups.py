@@ -158,3 +158,36 @@ SELECT g.grade, g.label, count(p.grade) AS employee_count,
        CAST(trunc(sum(p.hours) / count(p.hours)) AS INTEGER) AS avg_proj_hours
 FROM salary_grades g LEFT JOIN p ON p.grade = g.grade GROUP BY g.grade, g.label
 """
+
+
+# Statuses turned into columns by the pivot, in output order.
+PIVOT_STATUSES = ["active", "inactive", "pending"]
+
+
+def department_status_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per department with staff: one headcount column per listed status, 0 for an empty cell.
+
+    Statuses are matched ignoring case and trailing spaces; other statuses and
+    NULL are not counted in any column. The values are listed, so the pivot
+    needs no extra pass to find them.
+    """
+    emps = with_known_department(staff(spark, base_dir), departments(spark, base_dir), "dept_name")
+    counted = (
+        emps.withColumn("_status", F.lower(F.rtrim("status")))
+        .groupBy("dept_id", "dept_name")
+        .pivot("_status", PIVOT_STATUSES)
+        .count()
+    )
+    return counted.select(
+        "dept_id", "dept_name", *[F.coalesce(F.col(s), F.lit(0)).cast("long").alias(s) for s in PIVOT_STATUSES]
+    )
+
+
+DEPARTMENT_STATUS_PIVOT_SQL = """
+WITH e AS (SELECT DISTINCT e.*, d.dept_name FROM employees e JOIN departments d ON e.dept_id = d.dept_id)
+SELECT dept_id, dept_name,
+       count(*) FILTER (WHERE lower(rtrim(status, ' ')) = 'active') AS active,
+       count(*) FILTER (WHERE lower(rtrim(status, ' ')) = 'inactive') AS inactive,
+       count(*) FILTER (WHERE lower(rtrim(status, ' ')) = 'pending') AS pending
+FROM e GROUP BY dept_id, dept_name
+"""
