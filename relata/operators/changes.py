@@ -86,6 +86,7 @@ def fold_changes(
     feed_cols: Sequence[str],
     insert_defaults: dict[str, Column],
     order: Sequence[str],
+    chunk: Column | None = None,
 ) -> DataFrame:
     """Annotate every snapshot row and feed row with the effect of applying the feed.
 
@@ -99,6 +100,11 @@ def fold_changes(
     ``_feed_before`` / ``_rest_before`` (structs of the row just before the
     event, NULL when absent) and ``_feed_new`` / ``_rest_new`` (what an applied
     event writes).
+
+    With ``chunk`` (a feed expression that never decreases along ``order``,
+    such as the day of the change) the feed of one key is split into chunks
+    so that a key holding a large share of all changes is spread over many
+    tasks; see ``_fold_in_chunks``. The result is the same.
     """
     rest_cols = list(insert_defaults)
     feed_struct = F.struct(*[F.col(c) for c in feed_cols])
@@ -122,6 +128,10 @@ def fold_changes(
     )
     for c, t in feed.select(*other_feed_cols).dtypes:
         snap = snap.withColumn(c, F.lit(None).cast(t))
+    if chunk is not None:
+        snap = snap.withColumn("_chunk", F.lit(None).cast("long"))
+        events = events.withColumn("_chunk", chunk.cast("long"))
+        return _fold_in_chunks(snap.unionByName(events), key, order)
     union = snap.unionByName(events)
 
     w = Window.partitionBy(key).orderBy("_phase", *order)
@@ -148,6 +158,69 @@ def fold_changes(
     )
 
 
+def _fold_in_chunks(union: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """``fold_changes`` with windows per (key, chunk) instead of per key.
+
+    Each quantity is a running "last non-NULL value" and such prefixes compose
+    across chunks: the value before an event is the last one earlier in its
+    chunk, or else the last one any earlier chunk ends with. So each chunk is
+    scanned on its own, every chunk is summarised by the value it ends with
+    (one row per key and chunk), the summaries of a key are scanned in chunk
+    order (few rows even for a hot key), and the carried-in value is joined
+    back. Presence is resolved first, because an event's effect depends on it,
+    then the row images. The snapshot row is the first chunk (chunk NULL).
+    """
+    op = F.col("op")
+    at = F.struct("_phase", *order)
+    in_chunk = Window.partitionBy(key, "_chunk").orderBy("_phase", *order).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    chunks_before = Window.partitionBy(key).orderBy(F.col("_chunk").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    presence = F.when(op != UPDATE, op != DELETE)
+
+    def carried(rows: DataFrame, value: Column, name: str) -> DataFrame:
+        ends = rows.groupBy(key, "_chunk").agg(F.max_by(value, F.when(value.isNotNull(), at)).alias("_end"))
+        return ends.select(key, "_chunk", F.last("_end", ignorenulls=True).over(chunks_before).alias(name))
+
+    def join_on_chunk(rows: DataFrame, carry: DataFrame) -> DataFrame:
+        # NULL chunks (the snapshot row) must meet their own summary row.
+        cond = (rows[key] == carry[key]) & rows["_chunk"].eqNullSafe(carry["_chunk"])
+        return rows.join(carry, cond, "left").drop(carry[key]).drop(carry["_chunk"])
+
+    step = union.withColumn("_pres_local", F.last(presence, ignorenulls=True).over(in_chunk))
+    step = join_on_chunk(step, carried(union, presence, "_pres_carried"))
+    step = step.withColumn(
+        "_present_before", F.coalesce("_pres_local", "_pres_carried", F.lit(False))
+    ).withColumn(
+        "_applied",
+        F.when(op == SNAPSHOT, True)
+        .when(op == INSERT, ~F.col("_present_before"))
+        .otherwise(F.col("_present_before")),
+    ).drop("_pres_local", "_pres_carried")
+    applied = F.col("_applied")
+    feed_set = F.when(applied & (op != DELETE), F.col("_feed_new"))
+    rest_set = F.when(applied & op.isin(SNAPSHOT, INSERT), F.col("_rest_new"))
+    step = step.withColumns({
+        "_feed_local": F.last(feed_set, ignorenulls=True).over(in_chunk),
+        "_rest_local": F.last(rest_set, ignorenulls=True).over(in_chunk),
+    })
+    step = join_on_chunk(step, carried(step, feed_set, "_feed_carried"))
+    step = join_on_chunk(step, carried(step, rest_set, "_rest_carried"))
+    present = F.col("_present_before")
+    return step.withColumns({
+        "_feed_before": F.when(present, F.coalesce("_feed_local", "_feed_carried")),
+        "_rest_before": F.when(present, F.coalesce("_rest_local", "_rest_carried")),
+    }).drop("_feed_local", "_rest_local", "_feed_carried", "_rest_carried")
+
+
+def hottest_key_rows(feed: DataFrame, key: str) -> int:
+    """Rows of the key with the most rows (0 for an empty feed): one number to the driver."""
+    top = feed.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n").alias("_top")).first()
+    return int(top["_top"] or 0)
+
+
 def final_state(folded: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The keyed table after the last event: one row per key present at the end.
 

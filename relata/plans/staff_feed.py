@@ -37,6 +37,7 @@ from relata.operators.changes import (
     UPDATE,
     final_state,
     fold_changes,
+    hottest_key_rows,
     rejected_events,
 )
 from relata.operators.keys import dense_number
@@ -65,9 +66,26 @@ AUDIT_COLUMNS = [
 ]
 
 
-def fold_staff_feed(snapshot: DataFrame, feed: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Annotate snapshot and feed rows with the effect of the feed (see ``fold_changes``)."""
-    return fold_changes(snapshot, feed, "emp_id", FEED_COLUMNS, insert_defaults(), order)
+# Above this many changes for one employee, the fold splits each employee's
+# feed into chunks (days, or arrival batches) so no task holds a whole hot key.
+HOT_KEY_ROWS = 2_000_000
+
+
+def fold_staff_feed(
+    snapshot: DataFrame, feed: DataFrame, order: Sequence[str], hot_key_rows: int | None = None
+) -> DataFrame:
+    """Annotate snapshot and feed rows with the effect of the feed (see ``fold_changes``).
+
+    One aggregate measures the busiest employee first; only a feed where one
+    employee has more than ``hot_key_rows`` changes pays for the chunked fold.
+    """
+    limit = HOT_KEY_ROWS if hot_key_rows is None else hot_key_rows
+    chunk = None
+    if hottest_key_rows(feed, "emp_id") > limit:
+        chunk = F.col("batch_id") if order[0] == "batch_id" else F.datediff(
+            F.to_date(F.col("changed_at")), F.lit("1970-01-01")
+        )
+    return fold_changes(snapshot, feed, "emp_id", FEED_COLUMNS, insert_defaults(), order, chunk)
 
 
 def staff_after(folded: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -157,3 +157,15 @@ def test_changed_employees_null_safe(spark, tables):
 
 def test_columns_of_the_final_table(spark, tables):
     assert changes.final_staff(spark, tables).columns == EMPLOYEE_COLUMNS
+
+
+@pytest.mark.parametrize("order", [EVENT_TIME_ORDER, ARRIVAL_ORDER])
+def test_chunked_fold_equals_single_window_fold(spark, tables, order):
+    feed = spark.read.parquet(os.path.join(tables, "employee_changes.parquet")).dropDuplicates(["change_id"])
+    snap = spark.read.parquet(os.path.join(tables, "employees.parquet"))
+    cols = ["emp_id", "op", "change_id", "_applied", "_present_before", "_feed_before", "_rest_before"]
+    plain = fold_staff_feed(snap, feed, order).select(*cols)
+    chunked = fold_staff_feed(snap, feed, order, hot_key_rows=0).select(*cols)
+    assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, chunked.collect()), key=repr)
+    assert staff_after(fold_staff_feed(snap, feed, order, hot_key_rows=0), order).count() == len(
+        replay(SNAPSHOT, FEED, order=tuple(order))[0])
