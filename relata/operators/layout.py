@@ -19,17 +19,23 @@ from pyspark.sql import functions as F
 from relata.functions import round_div
 
 
-def write_clustered(df: DataFrame, path: str, keys: Sequence[str], files: int) -> None:
-    """Write ``df`` as ``files`` files, range-partitioned and sorted on ``keys``.
+def _by_range(df: DataFrame, keys: Sequence[str], files: int | None) -> DataFrame:
+    # Without a file count the shuffle is sized by adaptive execution, which
+    # merges neighbouring ranges into partitions of the advisory size.
+    return df.repartitionByRange(files, *keys) if files else df.repartitionByRange(*keys)
+
+
+def write_clustered(df: DataFrame, path: str, keys: Sequence[str], files: int | None = None) -> None:
+    """Write ``df`` range-partitioned and sorted on ``keys`` (``files`` files, or sized adaptively).
 
     Equal key values always land in one file, so file ranges never overlap and
     NULLs (sorted first) get their own leading range.
     """
-    df.repartitionByRange(files, *keys).sortWithinPartitions(*keys).write.parquet(path)
+    _by_range(df, keys, files).sortWithinPartitions(*keys).write.parquet(path)
 
 
 def write_partitioned(
-    df: DataFrame, path: str, folders: Sequence[str], sort_by: Sequence[str], files: int
+    df: DataFrame, path: str, folders: Sequence[str], sort_by: Sequence[str], files: int | None = None
 ) -> None:
     """One folder per value of ``folders`` (NULL has its own), rows sorted by ``sort_by``.
 
@@ -37,7 +43,7 @@ def write_partitioned(
     large folder is written by several tasks instead of one.
     """
     (
-        df.repartitionByRange(files, *folders, *sort_by)
+        _by_range(df, [*folders, *sort_by], files)
         .sortWithinPartitions(*folders, *sort_by)
         .write.partitionBy(*folders)
         .parquet(path)

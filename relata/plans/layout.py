@@ -22,17 +22,13 @@ from relata.sources.workdir import new_work_path
 TARGET_ROWS = 100_000
 
 
-def _files(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def orders_layout_clustered(
     spark: SparkSession, base_dir: str, month: str = "2024-03-01", next_month: str = "2024-04-01"
 ) -> DataFrame:
     """Store orders sorted by date, then read one month back; other files are skipped."""
     stored = read_table(spark, base_dir, "customer_orders")
     path = new_work_path(spark, "orders_by_date")
-    layout.write_clustered(stored, path, ["order_date"], _files(spark))
+    layout.write_clustered(stored, path, ["order_date"])
     copy = spark.read.schema(stored.schema).parquet(path)
     return copy.where(
         (F.col("order_date") >= F.lit(month).cast("date")) & (F.col("order_date") < F.lit(next_month).cast("date"))
@@ -51,7 +47,7 @@ def orders_layout_partitioned(
     """Store orders in region/status folders sorted by date; read one folder back."""
     stored = read_table(spark, base_dir, "customer_orders")
     path = new_work_path(spark, "orders_by_region_status")
-    layout.write_partitioned(stored, path, ["region", "status"], ["order_date"], _files(spark))
+    layout.write_partitioned(stored, path, ["region", "status"], ["order_date"])
     copy = spark.read.schema(stored.schema).parquet(path)
     return copy.where((F.col("region") == region) & (F.col("status") == status)).select(*stored.columns)
 
@@ -90,7 +86,7 @@ def employee_covering_copy(spark: SparkSession, base_dir: str, dept_id: int = 1)
     """A narrow staff copy sorted by (dept_id, status) that answers the lookup alone."""
     cols = ["dept_id", "status", "emp_id", "first_name", "last_name", "salary"]
     path = new_work_path(spark, "staff_dept_status")
-    layout.write_clustered(staff(spark, base_dir).select(*cols), path, ["dept_id", "status"], _files(spark))
+    layout.write_clustered(staff(spark, base_dir).select(*cols), path, ["dept_id", "status"])
     copy = spark.read.parquet(path)
     return copy.where((F.col("dept_id") == dept_id) & is_active("status")).select(
         "emp_id", "first_name", "last_name", "salary"
@@ -106,8 +102,7 @@ WHERE dept_id = 1 AND lower(rtrim(status)) = 'active'
 def refresh_filtered_copy(orders: DataFrame, status: str, path: str) -> None:
     """(Re)build the sorted copy of the orders with ``status`` at a new ``path``."""
     pending = orders.where(F.col("status") == status)
-    layout.write_clustered(pending, path, ["customer_id", "order_date"],
-                           int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    layout.write_clustered(pending, path, ["customer_id", "order_date"])
 
 
 def pending_orders_filtered_copy(
