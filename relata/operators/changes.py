@@ -79,6 +79,24 @@ def update_from_join(
     return joined.select(*out, F.coalesce("_matched", F.lit(False)).alias("_matched"))
 
 
+def change_set(old: DataFrame, new: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The (inserted, deleted) images between two snapshots of a keyed table.
+
+    A row whose values changed appears in both, as an update does in a
+    trigger's transition tables; rows equal in both snapshots appear in
+    neither. NULLs compare equal to NULLs.
+    """
+    cols = [c for c in old.columns if c != key]
+    same = F.lit(True)
+    for c in cols:
+        same = same & old[c].eqNullSafe(new[c])
+    pairs = old.alias("o").join(new.alias("n"), old[key] == new[key], "full")
+    changed = pairs.where(old[key].isNull() | new[key].isNull() | ~same)
+    inserted = changed.where(new[key].isNotNull()).select("n.*")
+    deleted = changed.where(old[key].isNotNull()).select("o.*")
+    return inserted, deleted
+
+
 def fold_changes(
     snapshot: DataFrame,
     feed: DataFrame,

@@ -87,3 +87,16 @@ def orders(spark: SparkSession, base_dir: str) -> DataFrame:
 def assignments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct staff-to-project assignment rows."""
     return read_table(spark, base_dir, "emp_projects").distinct()
+
+
+def write_typed(df: DataFrame, name: str, path: str, mode: str = "errorifexists") -> None:
+    """Store ``df`` under table ``name``'s declared schema at ``path``.
+
+    Columns are cast to the declared types in declared order (a value that does
+    not fit fails the write). ``mode`` 'errorifexists' refuses an existing
+    table, 'ignore' leaves it as it is, 'append' adds the rows.
+    """
+    spark = df.sparkSession
+    schema = spark.createDataFrame([], SCHEMAS[name]).schema
+    typed = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    typed.write.mode(mode).parquet(path)
