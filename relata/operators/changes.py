@@ -233,6 +233,11 @@ def _fold_in_chunks(union: DataFrame, key: str, order: Sequence[str]) -> DataFra
     }).drop("_feed_local", "_rest_local", "_feed_carried", "_rest_carried")
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (from file sizes; no job runs)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def hottest_key_rows(feed: DataFrame, key: str) -> int:
     """Rows of the key with the most rows (0 for an empty feed): one number to the driver."""
     top = feed.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n").alias("_top")).first()

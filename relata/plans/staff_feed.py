@@ -35,6 +35,7 @@ from relata.operators.changes import (
     DELETE,
     INSERT,
     UPDATE,
+    estimated_bytes,
     final_state,
     fold_changes,
     hottest_key_rows,
@@ -69,6 +70,8 @@ AUDIT_COLUMNS = [
 # Above this many changes for one employee, the fold splits each employee's
 # feed into chunks (days, or arrival batches) so no task holds a whole hot key.
 HOT_KEY_ROWS = 2_000_000
+# A lower bound on the stored bytes of one feed row (key, op, times, ids).
+MIN_ROW_BYTES = 8
 
 
 def fold_staff_feed(
@@ -81,7 +84,10 @@ def fold_staff_feed(
     """
     limit = HOT_KEY_ROWS if hot_key_rows is None else hot_key_rows
     chunk = None
-    if hottest_key_rows(feed, "emp_id") > limit:
+    # A feed whose estimated size is below the limit times a minimal row size
+    # cannot hold that many rows for one employee; it is not measured.
+    small = estimated_bytes(feed) < limit * MIN_ROW_BYTES
+    if not small and hottest_key_rows(feed, "emp_id") > limit:
         chunk = F.col("batch_id") if order[0] == "batch_id" else F.datediff(
             F.to_date(F.col("changed_at")), F.lit("1970-01-01")
         )
