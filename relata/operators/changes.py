@@ -239,7 +239,7 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def hottest_key_rows(feed: DataFrame, key: str) -> int:
-    """Rows of the key with the most rows (0 for an empty feed): one number to the driver."""
+    """Rows of the key with the most rows (0 for an empty feed): one number to the Spark driver."""
     top = feed.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n").alias("_top")).first()
     return int(top["_top"] or 0)
 

@@ -242,7 +242,7 @@ def _raise(emps: DataFrame, dept_id: int, factor: Decimal) -> DataFrame:
 
 
 def _over_budget(emps: DataFrame, depts: DataFrame) -> int:
-    """Number of departments whose payroll exceeds a known budget (one number to the driver)."""
+    """Number of departments whose payroll exceeds a known budget (one number to the Spark driver)."""
     payroll = emps.groupBy("dept_id").agg(F.sum("salary").alias("_payroll"))
     over = depts.where(F.col("budget").isNotNull()).join(payroll, "dept_id").where(
         F.col("_payroll") > F.col("budget")

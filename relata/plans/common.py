@@ -1,5 +1,5 @@
 """Readers shared by the plans: the tables with repeats collapsed as the
-queries require, and the small fixed reference tables."""
+queries require, and the small fixed lookup tables."""
 
 from __future__ import annotations
 

@@ -247,7 +247,7 @@ def department_grade_grid(spark: SparkSession, base_dir: str) -> DataFrame:
         .groupBy("dept_id", "grade")
         .agg(F.count(F.lit(1)).alias("_cnt"))
     )
-    # Both sides of the grid are fixed reference tables (40 x 5 rows).
+    # Both sides of the grid are fixed lookup tables (40 x 5 rows).
     grid = depts.select("dept_id", "dept_name").crossJoin(F.broadcast(g.select("grade")))
     return grid.join(counts, ["dept_id", "grade"], "left").select(
         "dept_id", "dept_name", "grade",

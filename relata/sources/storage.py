@@ -2,7 +2,7 @@
 
 They go through Hadoop's FileSystem API of the session, so they work on any
 file system Spark reads (local, HDFS, object stores). Only a few bytes of
-bookkeeping pass through the driver; table data never does.
+bookkeeping pass through the Spark driver; table data never does.
 """
 
 from __future__ import annotations

@@ -49,7 +49,7 @@ COPY_KEYS: dict[str, list[str]] = {
     "customer_orders": ["order_id"],
 }
 
-# Fixed reference tables: their row counts are bounded by design, so they may be
+# Fixed lookup tables: their row counts are bounded by design, so they may be
 # broadcast without a size probe.
 FIXED_ROWS: dict[str, int] = {"departments": 40, "countries": 30, "salary_grades": 5}
 

@@ -1,4 +1,4 @@
-"""A plain-Python replay of the change feed, used as the brute-force reference."""
+"""A plain-Python replay of the change feed, used as the brute-force check."""
 
 FEED = ["first_name", "last_name", "email", "salary", "status", "dept_id", "manager_id", "age"]
 

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from feed_reference import replay
+from feed_replay import replay
 from helpers import write_table
 from relata.plans import changes
 from relata.plans.staff_feed import (

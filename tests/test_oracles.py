@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB runs it."""
+"""Every query with DuckDB SQL beside it returns the same rows as DuckDB runs that SQL."""
 
 import inspect
 
@@ -22,19 +22,19 @@ def _pairs():
 PAIRS = list(_pairs())
 
 
-def test_reference_sql_exists_for_most_queries():
+def test_duckdb_sql_exists_for_most_queries():
     assert len(PAIRS) >= 50
 
 
 @pytest.mark.parametrize("fn,sql", PAIRS)
-def test_matches_reference_sql_small(spark, small_dir, fn, sql):
+def test_matches_duckdb_sql_small(spark, small_dir, fn, sql):
     got = fn(spark, small_dir).collect()
     want = duck(small_dir).execute(sql).fetchall()
     assert as_bag(got) == as_bag(want)
 
 
 @pytest.mark.parametrize("fn,sql", PAIRS)
-def test_matches_reference_sql_odd_rows(spark, odd_dir, fn, sql):
+def test_matches_duckdb_sql_odd_rows(spark, odd_dir, fn, sql):
     got = fn(spark, odd_dir).collect()
     want = duck(odd_dir).execute(sql).fetchall()
     assert as_bag(got) == as_bag(want)

@@ -2,7 +2,7 @@
 
 import os
 
-from feed_reference import replay
+from feed_replay import replay
 from helpers import write_table
 from relata.plans.staff_feed import EMPLOYEE_COLUMNS
 from relata.sources.tables import SCHEMAS
