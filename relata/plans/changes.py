@@ -43,17 +43,24 @@ def final_staff(spark: SparkSession, base_dir: str) -> DataFrame:
     return staff_after(_folded_feed(spark, base_dir), EVENT_TIME_ORDER)
 
 
-def run_feed_job(spark: SparkSession, base_dir: str, batches_per_commit: int = 100) -> StaffFeedJob:
+def run_feed_job(
+    spark: SparkSession, base_dir: str, batches_per_commit: int = 100, keep_rejects: bool = True,
+    keep_summary: bool = True,
+) -> StaffFeedJob:
     """Apply the change feed batch group by batch group to a fresh versioned store."""
-    job = StaffFeedJob(spark, new_work_path(spark, "staff_feed"), EVENT_TIME_ORDER)
+    job = StaffFeedJob(spark, new_work_path(spark, "staff_feed"), EVENT_TIME_ORDER,
+                       keep_rejects=keep_rejects, keep_summary=keep_summary)
     job.initialise(staff(spark, base_dir))
     job.run(read_table(spark, base_dir, "employee_changes"), batches_per_commit)
     return job
 
 
 def apply_employee_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The staff table after the last change, applied commit by commit."""
-    return run_feed_job(spark, base_dir).staff()
+    """The staff table after the last change, applied commit by commit.
+
+    Each commit also writes the rejected feed rows with their reason.
+    """
+    return run_feed_job(spark, base_dir, keep_summary=False).staff()
 
 
 def employee_audit_trail(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,7 +109,7 @@ GROUP BY e.dept_id, d.dept_name
 
 def dept_summary_maintained(spark: SparkSession, base_dir: str) -> DataFrame:
     """The department summary kept current by each commit's signed deltas."""
-    return run_feed_job(spark, base_dir).summary()
+    return run_feed_job(spark, base_dir, keep_rejects=False).summary()
 
 
 def changed_employees_null_safe(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -174,13 +174,18 @@ class StaffFeedJob:
     """Versioned, resumable application of the change feed (see module docstring)."""
 
     def __init__(self, spark: SparkSession, root: str, order: Sequence[str] = EVENT_TIME_ORDER,
-                 keep_audit: bool = False, screen=None):
+                 keep_audit: bool = False, screen=None, keep_rejects: bool = True,
+                 keep_summary: bool = True):
         self.spark = spark
         work_dir(spark)  # folded feeds are checkpointed to the shared folder
         self.root = root.rstrip("/")
         self.order = list(order)
         self.arrival = self.order[0] == "batch_id"
         self.keep_audit = keep_audit
+        # The rejected rows and the department summary are kept per version
+        # unless a job has no use for them; the choice holds for the store's life.
+        self.keep_rejects = keep_rejects
+        self.keep_summary = keep_summary
         # screen(rows) -> (violations, clean rows): failing rows go to a
         # quarantine table and only clean rows are applied.
         self.screen = screen
@@ -212,8 +217,10 @@ class StaffFeedJob:
             return current
         base = self._path("staff", 0)
         snapshot.select(*EMPLOYEE_COLUMNS).write.parquet(base)
-        summary = self._path("summary", 0)
-        summary_of(self.spark.read.parquet(base)).write.parquet(summary)
+        summary = None
+        if self.keep_summary:
+            summary = self._path("summary", 0)
+            summary_of(self.spark.read.parquet(base)).write.parquet(summary)
         state = {
             "version": 0, "last_batch": None, "epoch": None, "base": base, "staff": base,
             "summary": summary, "rejects": None, "logs": [], "audit": [], "audit_count": 0,
@@ -278,23 +285,27 @@ class StaffFeedJob:
         staff_path = self._path("staff", version)
         current.join(touched, "emp_id", "left_anti").unionByName(after).write.parquet(staff_path)
 
-        rejects = rejected_events(folded).select("*", "_feed_new.*").select(
-            *feed_schema.fieldNames(), "reason", F.lit(version).alias("version")
-        )
-        previous_rejects = self._read_rejects(state["rejects"], rejects.schema)
-        if not self.arrival:
-            previous_rejects = previous_rejects.join(touched, "emp_id", "left_anti")
-        rejects_path = self._path("rejects", version)
-        previous_rejects.unionByName(rejects).write.parquet(rejects_path)
-
-        old_images = current.join(touched, "emp_id", "left_semi")
-        summary = merge_summary(
-            self._read(state["summary"], spark.read.parquet(state["summary"]).schema),
-            summary_of(old_images, -1),
-            summary_of(after, 1),
-        )
-        summary_path = self._path("summary", version)
-        summary.write.parquet(summary_path)
+        rejects_path = state["rejects"]
+        if self.keep_rejects:
+            rejects = rejected_events(folded).select("*", "_feed_new.*").select(
+                *feed_schema.fieldNames(), "reason", F.lit(version).alias("version")
+            )
+            previous_rejects = self._read_rejects(state["rejects"], rejects.schema)
+            if not self.arrival:
+                previous_rejects = previous_rejects.join(touched, "emp_id", "left_anti")
+            rejects_path = self._path("rejects", version)
+            previous_rejects.unionByName(rejects).write.parquet(rejects_path)
+
+        summary_path = state["summary"]
+        if self.keep_summary:
+            old_images = current.join(touched, "emp_id", "left_semi")
+            summary = merge_summary(
+                spark.read.parquet(state["summary"]),
+                summary_of(old_images, -1),
+                summary_of(after, 1),
+            )
+            summary_path = self._path("summary", version)
+            summary.write.parquet(summary_path)
 
         audit_paths = list(state["audit"])
         audit_count = state["audit_count"]

@@ -44,12 +44,14 @@ def run_staff_stream(
     root: str,
     keep_audit: bool = False,
     screen=None,
+    keep_summary: bool = False,
 ) -> StaffFeedJob:
     """Apply every available feed file to the staff store at ``root``, then stop.
 
     Calling it again with the same ``root`` resumes from the stream checkpoint.
     """
-    job = StaffFeedJob(spark, f"{root}/store", ARRIVAL_ORDER, keep_audit=keep_audit, screen=screen)
+    job = StaffFeedJob(spark, f"{root}/store", ARRIVAL_ORDER, keep_audit=keep_audit, screen=screen,
+                       keep_rejects=False, keep_summary=keep_summary)
     job.initialise(snapshot)
 
     def apply_batch(batch: DataFrame, epoch: int) -> None:
@@ -93,7 +95,7 @@ def stream_audit_log(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_dept_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The per-department summary kept current as change batches arrive."""
-    return _stream(spark, sf_dir).summary()
+    return _stream(spark, sf_dir, keep_summary=True).summary()
 
 
 def stream_change_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
