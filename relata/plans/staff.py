@@ -910,3 +910,68 @@ FROM e JOIN departments d ON e.dept_id = d.dept_id
 LEFT JOIN e m ON e.manager_id = m.emp_id
 LEFT JOIN c ON c.emp_id = e.emp_id LEFT JOIN w ON w.emp_id = e.emp_id
 """
+
+
+def salaries_in_band_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Employees whose salary lies in no grade band, with the nearest grades below and above.
+
+    The bands are closed and leave gaps (a salary between one band's maximum
+    and the next band's minimum has no grade). The grade table is fixed and
+    tiny, so every staff row is compared with every band in a broadcast
+    nested-loop join; the staff side is never shuffled for it.
+    """
+    g = grades(spark, base_dir).select("grade", "min_salary", "max_salary")
+    emps = staff(spark, base_dir).where(F.col("salary").isNotNull()).select("emp_id", "first_name", "salary")
+    ungraded = emps.join(F.broadcast(g), (F.col("salary") >= F.col("min_salary"))
+                         & (F.col("salary") <= F.col("max_salary")), "left_anti")
+    near = ungraded.crossJoin(F.broadcast(g)).groupBy("emp_id", "first_name", "salary").agg(
+        F.max_by(F.when(F.col("max_salary") < F.col("salary"), F.col("grade")),
+                 F.when(F.col("max_salary") < F.col("salary"), F.col("max_salary"))).alias("grade_below"),
+        F.min_by(F.when(F.col("min_salary") > F.col("salary"), F.col("grade")),
+                 F.when(F.col("min_salary") > F.col("salary"), F.col("min_salary"))).alias("grade_above"),
+    )
+    return near.select("emp_id", "first_name", "salary", "grade_below", "grade_above")
+
+
+SALARIES_IN_BAND_GAPS_SQL = """
+WITH e AS (SELECT DISTINCT emp_id, first_name, salary FROM employees WHERE salary IS NOT NULL),
+u AS (SELECT * FROM e WHERE NOT EXISTS (SELECT 1 FROM salary_grades g
+                                        WHERE e.salary BETWEEN g.min_salary AND g.max_salary))
+SELECT u.emp_id, u.first_name, u.salary,
+       (SELECT g.grade FROM salary_grades g WHERE g.max_salary < u.salary
+        ORDER BY g.max_salary DESC LIMIT 1) AS grade_below,
+       (SELECT g.grade FROM salary_grades g WHERE g.min_salary > u.salary
+        ORDER BY g.min_salary LIMIT 1) AS grade_above
+FROM u
+"""
+
+
+def department_budget_use(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every department's payroll (all staff, non-NULL salaries) against its budget.
+
+    pct_of_budget is payroll times 100 over the budget, rounded half away from
+    zero to one place (NULL without a positive budget); over_budget is NULL
+    when the budget is unknown.
+    """
+    pay = dept_pay(staff(spark, base_dir)).select("dept_id", "_sum")
+    out = departments(spark, base_dir).join(pay, "dept_id", "left")
+    payroll = F.coalesce("_sum", F.lit(0).cast("decimal(20,2)"))
+    return out.select(
+        "dept_id",
+        "dept_name",
+        "budget",
+        payroll.alias("payroll"),
+        F.when(F.col("budget") > 0, round_div(payroll * F.lit(100), F.col("budget"), 1, "decimal(10,1)"))
+        .alias("pct_of_budget"),
+        (payroll > F.col("budget")).alias("over_budget"),
+    )
+
+
+DEPARTMENT_BUDGET_USE_SQL = """
+WITH p AS (SELECT dept_id, sum(salary) AS s FROM (SELECT DISTINCT * FROM employees) GROUP BY dept_id)
+SELECT d.dept_id, d.dept_name, d.budget, coalesce(p.s, 0) AS payroll,
+       CAST(CASE WHEN d.budget > 0 THEN round(coalesce(p.s, 0) * 100 / d.budget, 1) END AS DECIMAL(10,1))
+         AS pct_of_budget,
+       coalesce(p.s, 0) > d.budget AS over_budget
+FROM departments d LEFT JOIN p ON p.dept_id = d.dept_id
+"""
