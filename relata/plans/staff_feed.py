@@ -4,9 +4,15 @@
 schema. ``StaffFeedJob`` applies the feed incrementally, commit by commit, to a
 versioned store:
 
-* every commit writes new folders (accepted feed rows, staff table, rejected
-  rows, department summary) and then one commit marker; a version is visible
-  only through its marker, so a stop between the writes leaves no trace;
+* every commit writes new folders (accepted feed rows, the new images of the
+  employees it touched, rejected rows, department summary) and then one commit
+  marker; a version is visible only through its marker, so a stop between the
+  writes leaves no trace;
+* the staff table is stored merge-on-read: a base plus one delta per commit
+  holding only the touched employees' new images and deletion markers. The
+  current table is the latest image per employee; every few commits the
+  deltas are folded into a new base. A commit therefore writes in proportion
+  to its batch, never the whole table;
 * a batch already committed is skipped, and a feed row whose change_id is in
   the accepted log is dropped, so applying a batch again changes nothing;
 * ``run`` resumes after the last committed batch.
@@ -28,6 +34,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import BooleanType, StructField, StructType
 from pyspark.sql import functions as F
 
 from relata.functions import is_active
@@ -175,7 +182,7 @@ class StaffFeedJob:
 
     def __init__(self, spark: SparkSession, root: str, order: Sequence[str] = EVENT_TIME_ORDER,
                  keep_audit: bool = False, screen=None, keep_rejects: bool = True,
-                 keep_summary: bool = True):
+                 keep_summary: bool = True, compact_every: int = 8):
         self.spark = spark
         work_dir(spark)  # folded feeds are checkpointed to the shared folder
         self.root = root.rstrip("/")
@@ -186,6 +193,8 @@ class StaffFeedJob:
         # unless a job has no use for them; the choice holds for the store's life.
         self.keep_rejects = keep_rejects
         self.keep_summary = keep_summary
+        # Deltas are folded into a new base after this many commits.
+        self.compact_every = compact_every
         # screen(rows) -> (violations, clean rows): failing rows go to a
         # quarantine table and only clean rows are applied.
         self.screen = screen
@@ -222,7 +231,7 @@ class StaffFeedJob:
             summary = self._path("summary", 0)
             summary_of(self.spark.read.parquet(base)).write.parquet(summary)
         state = {
-            "version": 0, "last_batch": None, "epoch": None, "base": base, "staff": base,
+            "version": 0, "last_batch": None, "epoch": None, "base": base, "staff": base, "deltas": [],
             "summary": summary, "rejects": None, "logs": [], "audit": [], "audit_count": 0,
             "quarantine": [],
         }
@@ -272,9 +281,9 @@ class StaffFeedJob:
             quarantine_paths.append(quarantine_path)
         touched = new_rows.select("emp_id").distinct()
 
-        current = self._read(state["staff"], staff_schema)
+        current = self._latest(state, staff_schema, touched)
         if self.arrival:
-            folded = fold_staff_feed(current.join(touched, "emp_id", "left_semi"), new_rows, self.order)
+            folded = fold_staff_feed(current, new_rows, self.order)
         else:
             base = self._read(state["base"], staff_schema).join(touched, "emp_id", "left_semi")
             history = log.unionByName(new_rows).join(touched, "emp_id", "left_semi")
@@ -282,8 +291,21 @@ class StaffFeedJob:
         folded = cut(folded)
         after = staff_after(folded, self.order)
 
-        staff_path = self._path("staff", version)
-        current.join(touched, "emp_id", "left_anti").unionByName(after).write.parquet(staff_path)
+        # The delta: new images of the touched employees, and a marker for each
+        # touched employee that no longer exists.
+        gone = touched.join(after.select("emp_id"), "emp_id", "left_anti").select(
+            "emp_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in staff_schema.fields
+                        if f.name != "emp_id"],
+            F.lit(False).alias("_present"),
+        )
+        delta_path = self._path("delta", version)
+        after.withColumn("_present", F.lit(True)).unionByName(gone).write.parquet(delta_path)
+        deltas = state.get("deltas", []) + [[delta_path, version]]
+        staff_path = state["staff"]
+        if len(deltas) >= self.compact_every:
+            staff_path = self._path("staff", version)
+            self._latest({**state, "deltas": deltas}, staff_schema).write.parquet(staff_path)
+            deltas = []
 
         rejects_path = state["rejects"]
         if self.keep_rejects:
@@ -298,7 +320,7 @@ class StaffFeedJob:
 
         summary_path = state["summary"]
         if self.keep_summary:
-            old_images = current.join(touched, "emp_id", "left_semi")
+            old_images = current
             summary = merge_summary(
                 spark.read.parquet(state["summary"]),
                 summary_of(old_images, -1),
@@ -318,7 +340,7 @@ class StaffFeedJob:
 
         new_state = dict(state)
         new_state.update(
-            version=version, staff=staff_path, summary=summary_path, rejects=rejects_path,
+            version=version, staff=staff_path, deltas=deltas, summary=summary_path, rejects=rejects_path,
             logs=state["logs"] + [log_path], audit=audit_paths, audit_count=audit_count,
             quarantine=quarantine_paths,
             last_batch=last_batch if last_batch is not None else state["last_batch"],
@@ -327,6 +349,30 @@ class StaffFeedJob:
         storage.write_json(spark, self._marker(version), new_state)
         return new_state
 
+    def _latest(self, state: dict, schema, keys: DataFrame | None = None) -> DataFrame:
+        """The staff rows of a version: the latest image per employee over base and deltas.
+
+        With ``keys`` only those employees are read back (a semi join applied
+        to every part before the latest image is picked).
+        """
+        base = self.spark.read.schema(schema).parquet(state["staff"])
+        parts = base.withColumns({"_present": F.lit(True), "_version": F.lit(-1)})
+        delta_schema = StructType(schema.fields + [StructField("_present", BooleanType())])
+        for path, version in state.get("deltas", []):
+            delta = self.spark.read.schema(delta_schema).parquet(path)
+            parts = parts.unionByName(delta.withColumn("_version", F.lit(version)))
+        if keys is not None:
+            parts = parts.join(keys, "emp_id", "left_semi")
+        if not state.get("deltas"):
+            return parts.select(*schema.fieldNames())
+        rest = [c for c in schema.fieldNames() if c != "emp_id"]
+        latest = parts.groupBy("emp_id").agg(
+            F.max_by(F.struct(*rest, "_present"), F.col("_version")).alias("_img")
+        )
+        return latest.where("_img._present").select("emp_id", *[F.col(f"_img.{c}") for c in rest]).select(
+            *schema.fieldNames()
+        )
+
     def _read_many(self, paths: list[str], schema) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], schema)
@@ -340,7 +386,8 @@ class StaffFeedJob:
     # -- results ------------------------------------------------------------
     def staff(self) -> DataFrame:
         state = self.state()
-        return self.spark.read.parquet(state["staff"]).select(*EMPLOYEE_COLUMNS)
+        schema = self.spark.read.parquet(state["base"]).schema
+        return self._latest(state, schema).select(*EMPLOYEE_COLUMNS)
 
     def summary(self) -> DataFrame:
         return summary_view(self.spark.read.parquet(self.state()["summary"]))

@@ -169,3 +169,12 @@ def test_chunked_fold_equals_single_window_fold(spark, tables, order):
     assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, chunked.collect()), key=repr)
     assert staff_after(fold_staff_feed(snap, feed, order, hot_key_rows=0), order).count() == len(
         replay(SNAPSHOT, FEED, order=tuple(order))[0])
+
+
+def test_deltas_fold_into_a_new_base(spark, tables, tmp_base):
+    job = StaffFeedJob(spark, os.path.join(tmp_base, "compacting"), EVENT_TIME_ORDER, compact_every=2)
+    job.initialise(spark.read.parquet(os.path.join(tables, "employees.parquet")))
+    job.run(spark.read.parquet(os.path.join(tables, "employee_changes.parquet")), 1)
+    state = job.state()
+    assert state["staff"] != state["base"] and len(state["deltas"]) < 2
+    assert _rows(job.staff()) == replay(SNAPSHOT, FEED)[0]
