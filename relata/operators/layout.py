@@ -51,10 +51,11 @@ def write_partitioned(
 
 
 def write_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int) -> None:
-    """Save ``df`` as a catalog table at ``path``, bucketed and sorted on ``key``."""
-    spark = df.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    df.write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(table)
+    """Save ``df`` as a new catalog table at ``path``, bucketed and sorted on ``key``.
+
+    An existing table of that name is never replaced.
+    """
+    df.write.bucketBy(buckets, key).sortBy(key).option("path", path).mode("errorifexists").saveAsTable(table)
 
 
 def rows_per_file(spark: SparkSession, path: str) -> DataFrame:

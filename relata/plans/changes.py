@@ -8,6 +8,7 @@ written over a table that is being read.
 
 from __future__ import annotations
 
+import uuid
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,12 +88,16 @@ def archive_deleted_employees(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dept_summary_materialized(
-    spark: SparkSession, base_dir: str, table: str = "dept_summary"
+    spark: SparkSession, base_dir: str, table: str | None = None
 ) -> DataFrame:
-    """Store the per-department summary as a named table and read it joined to names."""
+    """Store the per-department summary as a named table and read it back by name.
+
+    Without a name the table gets a fresh one per run; an existing table is
+    never replaced.
+    """
+    table = table or f"dept_summary_{uuid.uuid4().hex[:8]}"
     summary = summary_view(summary_of(staff(spark, base_dir)))
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    summary.write.option("path", new_work_path(spark, table)).saveAsTable(table)
+    summary.write.option("path", new_work_path(spark, table)).mode("errorifexists").saveAsTable(table)
     stored = spark.table(table)
     return stored.join(departments(spark, base_dir).select("dept_id", "dept_name"), "dept_id").select(
         "dept_id", "dept_name", "headcount", "total_sal", "active_cnt"

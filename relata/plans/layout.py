@@ -7,6 +7,8 @@ buys (pushed filters, pruned folders, bucketed joins without a shuffle).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,7 +65,8 @@ def assignments_bucketed_by_employee(spark: SparkSession, base_dir: str, buckets
     Both tables are stored with the same bucket count and sort, so the join and
     the per-employee count read them without an exchange.
     """
-    emps, work = "staff_bucketed", "assignments_bucketed"
+    run = uuid.uuid4().hex[:8]
+    emps, work = f"staff_bucketed_{run}", f"assignments_bucketed_{run}"
     layout.write_bucketed(staff(spark, base_dir), emps, new_work_path(spark, emps), "emp_id", buckets)
     layout.write_bucketed(assignments(spark, base_dir), work, new_work_path(spark, work), "emp_id", buckets)
     counts = spark.table(work).groupBy("emp_id").agg(F.count("project_id").alias("_cnt"))
