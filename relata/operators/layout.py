@@ -40,7 +40,9 @@ def write_partitioned(
     """One folder per value of ``folders`` (NULL has its own), rows sorted by ``sort_by``.
 
     The rows are range-partitioned on the folder columns and the sort key, so a
-    large folder is written by several tasks instead of one.
+    large folder is written by several tasks instead of one. Folder values keep
+    case and spaces; an empty string, like NULL, is stored in the default
+    (NULL) folder, as Parquet folder partitioning has no other name for it.
     """
     (
         _by_range(df, [*folders, *sort_by], files)

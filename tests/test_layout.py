@@ -63,3 +63,11 @@ def test_health_report_advice(spark, small_dir):
     rows = {r.table_name: r for r in plans.layout_health_report(spark, small_dir).collect()}
     assert rows["customer_orders"].row_count == read_table(spark, small_dir, "customer_orders").count()
     assert rows["employees"].recommendation in {"OK", "REORGANIZE", "REBUILD"}
+
+
+def test_partitioned_copy_round_trips_odd_values(spark, odd_dir, tmp_base):
+    stored = read_table(spark, odd_dir, "customer_orders")
+    path = os.path.join(tmp_base, "by_region_status")
+    layout.write_partitioned(stored, path, ["region", "status"], ["order_date"])
+    back = spark.read.schema(stored.schema).parquet(path).select(*stored.columns)
+    assert back.exceptAll(stored).count() == 0 and stored.exceptAll(back).count() == 0
