@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from relata.functions import is_active, norm_text
 from relata.operators.changes import DELETE, update_from_join, update_where
-from relata.operators.keys import dense_number
 from relata.plans.common import changes, contacts, departments, projects, staff
 from relata.plans.staff_feed import (
     AUDIT_COLUMNS,
@@ -419,10 +418,6 @@ UNION ALL SELECT 'employee_changes', max(change_id), 1, 1 FROM employee_changes
 """
 
 
-def number_rows(rows: DataFrame, order: list[str], start: int, out_col: str) -> DataFrame:
-    """Dense numbers from ``start`` in ``order``, independent of partitioning."""
-    return dense_number(rows, order, out_col, start=start)
-
 
 # Columns of the employee-with-department view that reach the staff table.
 VIEW_WRITABLE = ["first_name", "last_name", "salary", "status"]

@@ -13,7 +13,6 @@ batch touches.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from relata.plans.common import departments, staff
 from relata.plans.integrity import change_rule_violations
