@@ -20,9 +20,11 @@ versioned store:
 Two orders are supported. In arrival order (streams) new rows always come
 after the rows already applied, so a commit folds the new rows onto the
 current rows of the employees they touch. In event-time order (changed_at,
-then change_id) a late row may belong before rows already applied, so a commit
-re-folds the touched employees' whole history from the base snapshot. Either
-way only the touched employees are recomputed.
+then change_id) a late row may belong before rows already applied: every
+stored image keeps the position of the employee's last change, employees whose
+new rows all come later continue from their current image, and only those with
+a late row are re-folded from the base snapshot over their whole history.
+Either way only the touched employees are recomputed.
 
 The department summary is maintained from each commit's old and new row
 images (signed deltas) without rescanning the staff table.
@@ -68,6 +70,9 @@ def insert_defaults() -> dict:
         "created_at": F.col("changed_at"),
     }
 
+# Position of an employee's last change in event-time order, kept with its image.
+POSITION_TYPE = "struct<changed_at:timestamp_ntz,change_id:bigint>"
+
 AUDIT_COLUMNS = [
     "audit_id", "change_id", "action", "emp_id", "old_salary", "new_salary", "old_status",
     "new_status", "changed_at", "changed_by",
@@ -225,7 +230,7 @@ class StaffFeedJob:
         if current is not None:
             return current
         base = self._path("staff", 0)
-        snapshot.select(*EMPLOYEE_COLUMNS).write.parquet(base)
+        snapshot.select(*EMPLOYEE_COLUMNS, F.lit(None).cast(POSITION_TYPE).alias("_last")).write.parquet(base)
         summary = None
         if self.keep_summary:
             summary = self._path("summary", 0)
@@ -282,24 +287,47 @@ class StaffFeedJob:
         touched = new_rows.select("emp_id").distinct()
 
         current = self._latest(state, staff_schema, touched)
+        refolded = touched
         if self.arrival:
             folded = fold_staff_feed(current, new_rows, self.order)
         else:
-            base = self._read(state["base"], staff_schema).join(touched, "emp_id", "left_semi")
-            history = log.unionByName(new_rows).join(touched, "emp_id", "left_semi")
-            folded = fold_staff_feed(base, history, self.order)
+            # Employees whose new rows all come after their last applied change
+            # continue from their current image; only those with a late row are
+            # re-folded from the base over their whole history.
+            first_new = new_rows.groupBy("emp_id").agg(
+                F.min(F.struct("changed_at", "change_id")).alias("_first")
+            )
+            in_order = current.select("emp_id", "_last").join(first_new, "emp_id").where(
+                F.col("_last").isNull() | (F.col("_first") > F.col("_last"))
+            ).select("emp_id")
+            in_order = cut(in_order)
+            refolded = touched.join(in_order, "emp_id", "left_anti")
+            onward = fold_staff_feed(
+                current.join(in_order, "emp_id", "left_semi"),
+                new_rows.join(in_order, "emp_id", "left_semi"),
+                self.order,
+            )
+            base = self._read(state["base"], staff_schema).join(refolded, "emp_id", "left_semi")
+            history = log.unionByName(new_rows).join(refolded, "emp_id", "left_semi")
+            folded = onward.unionByName(fold_staff_feed(base, history, self.order))
         folded = cut(folded)
+        positions = folded.where(F.col("op") != "SNAPSHOT").groupBy("emp_id").agg(
+            F.max(F.struct("changed_at", "change_id")).cast(POSITION_TYPE).alias("_last")
+        )
         after = staff_after(folded, self.order)
 
         # The delta: new images of the touched employees, and a marker for each
         # touched employee that no longer exists.
-        gone = touched.join(after.select("emp_id"), "emp_id", "left_anti").select(
+        gone = touched.join(after.select("emp_id"), "emp_id", "left_anti").join(positions, "emp_id", "left").select(
             "emp_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in staff_schema.fields
-                        if f.name != "emp_id"],
+                        if f.name not in ("emp_id", "_last")],
+            "_last",
             F.lit(False).alias("_present"),
         )
         delta_path = self._path("delta", version)
-        after.withColumn("_present", F.lit(True)).unionByName(gone).write.parquet(delta_path)
+        after.join(positions, "emp_id", "left").withColumn("_present", F.lit(True)).unionByName(gone).write.parquet(
+            delta_path
+        )
         deltas = state.get("deltas", []) + [[delta_path, version]]
         staff_path = state["staff"]
         if len(deltas) >= self.compact_every:
@@ -314,7 +342,7 @@ class StaffFeedJob:
             )
             previous_rejects = self._read_rejects(state["rejects"], rejects.schema)
             if not self.arrival:
-                previous_rejects = previous_rejects.join(touched, "emp_id", "left_anti")
+                previous_rejects = previous_rejects.join(refolded, "emp_id", "left_anti")
             rejects_path = self._path("rejects", version)
             previous_rejects.unionByName(rejects).write.parquet(rejects_path)
 
