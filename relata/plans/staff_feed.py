@@ -273,7 +273,9 @@ class StaffFeedJob:
         staff_schema = spark.read.parquet(state["base"]).schema
         feed_schema = rows.schema
 
-        log = self._read_many(state["logs"], feed_schema)
+        # An empty log is an empty relation of the batch itself, so Catalyst
+        # knows its size (a DataFrame built from an empty list has no statistics).
+        log = self._read_many(state["logs"], feed_schema) if state["logs"] else rows.where(F.lit(False))
         new_rows = rows.dropDuplicates(["change_id"]).join(log.select("change_id"), "change_id", "left_anti")
         log_path = self._path("log", version)
         new_rows.write.parquet(log_path)
@@ -286,7 +288,9 @@ class StaffFeedJob:
             quarantine_paths.append(quarantine_path)
         touched = new_rows.select("emp_id").distinct()
 
-        current = self._latest(state, staff_schema, touched)
+        # The touched employees' current images are read several times below;
+        # materialise them once.
+        current = cut(self._latest(state, staff_schema, touched))
         refolded = touched
         if self.arrival:
             folded = fold_staff_feed(current, new_rows, self.order)
@@ -300,7 +304,6 @@ class StaffFeedJob:
             in_order = current.select("emp_id", "_last").join(first_new, "emp_id").where(
                 F.col("_last").isNull() | (F.col("_first") > F.col("_last"))
             ).select("emp_id")
-            in_order = cut(in_order)
             refolded = touched.join(in_order, "emp_id", "left_anti")
             onward = fold_staff_feed(
                 current.join(in_order, "emp_id", "left_semi"),
