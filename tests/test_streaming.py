@@ -45,3 +45,22 @@ def test_stream_over_a_table_file_equals_batch_arrival_fold(spark, tmp_base):
     job = run_staff_stream(spark, snap, feed, os.path.join(tmp_base, "s2"))
     state = replay(SNAPSHOT, FEED, order=("batch_id", "changed_at", "change_id"))[0]
     assert {r["emp_id"]: r.asDict() for r in job.staff().collect()} == state
+
+
+def test_quarantine_stream_equals_batch_rule_check(spark, tmp_base):
+    from decimal import Decimal
+
+    from relata.plans.integrity import change_rule_violations
+    from relata.streaming.change_stream import quarantine_screen
+
+    landing = os.path.join(tmp_base, "landing_q")
+    depts = spark.createDataFrame([(1, "Ops", None, Decimal("1.00"))], SCHEMAS["departments"])
+    snap = spark.createDataFrame(SNAPSHOT, SCHEMAS["employees"])
+    _land(spark, landing, [r for r in FEED if r["batch_id"] <= 2], "part1")
+    _land(spark, landing, [r for r in FEED if r["batch_id"] >= 2], "part2")  # batch 2 delivered twice
+    job = run_staff_stream(spark, snap, feed_stream(spark, landing + "/*", 1), os.path.join(tmp_base, "q"),
+                           screen=quarantine_screen(depts))
+    got = sorted(tuple(r) for r in job.quarantine().select("change_id", "emp_id", "rule_name").collect())
+    feed = spark.createDataFrame(FEED, SCHEMAS["employee_changes"]).dropDuplicates(["change_id"])
+    want = sorted(tuple(r) for r in change_rule_violations(feed, depts).collect())
+    assert got == want and got
