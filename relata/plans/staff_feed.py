@@ -201,7 +201,11 @@ class StaffFeedJob:
         # Deltas are folded into a new base after this many commits.
         self.compact_every = compact_every
         # screen(rows) -> (violations, clean rows): failing rows go to a
-        # quarantine table and only clean rows are applied.
+        # quarantine table and only clean rows are applied. The accepted log
+        # keeps screened rows for de-duplication, so a screen needs arrival
+        # order, where the log is never re-read as history.
+        if screen is not None and not self.arrival:
+            raise ValueError("a screen needs arrival order")
         self.screen = screen
 
     # -- store layout -------------------------------------------------------
