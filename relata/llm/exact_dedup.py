@@ -10,6 +10,8 @@ a shuffle, and a group of any size is one row of partial counts per task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,15 +52,19 @@ def _repeated(keys: DataFrame) -> DataFrame:
     return keys.groupBy("key").count().where("count > 1").select("key")
 
 
-def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def mark_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] | None = None
+) -> DataFrame:
     """Every row as struct ``row`` with struct ``found``: text_sha256, keep_id, group_size, kept.
 
     A text of its own keeps its row. Rows that repeat both id and text count
-    each and are kept alike, as nothing tells them apart.
+    each and are kept alike, as nothing tells them apart. ``keep`` names the
+    columns to carry, by default all; it holds the id.
     """
     groups = duplicate_groups(docs, id_col, text_col)
+    carried = docs.columns if keep is None else keep
     rows = docs.select(
-        F.struct("*").alias("row"), F.sha2(normalised(F.col(f"`{text_col}`")), 256).alias("text_sha256")
+        F.struct(*[F.col(f"`{c}`") for c in carried]).alias("row"), F.sha2(normalised(F.col(f"`{text_col}`")), 256).alias("text_sha256")
     )
     own = F.col("row").getField(id_col)
     keep = F.when(F.col("group_size").isNull(), own).otherwise(F.col("keep_id"))

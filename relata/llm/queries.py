@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relata.llm import decontaminate, exact_dedup, mixing
+from relata.llm import decontaminate, exact_dedup, license_scan, line_dedup, mixing, near_dedup, url_filter
 from relata.sources.tables import table_path
 
 #: Weights that sources take in turn, the share of all words the mix holds, and the most a document repeats.
@@ -19,7 +19,7 @@ def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document the copy that stays of its text, and how many share it."""
     docs = _table(spark, base_dir, "documents").select("doc_id", "text")
-    marked = exact_dedup.mark_duplicates(docs)
+    marked = exact_dedup.mark_duplicates(docs, keep=["doc_id"])
     return marked.select(
         "row.doc_id", "found.keep_id", "found.group_size", "found.kept", "found.text_sha256"
     )
@@ -52,3 +52,61 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
         (F.col("found.size") * F.col("found.copies")).alias("taken"),
         "found.copies",
     )
+
+
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every document the component of near copies it belongs to, and whether it stands for it."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    found = near_dedup.near_duplicate_components(docs, threshold=0.85)
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "kept")
+
+
+def license_statements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every document the licences its text states, by phrase and by likeness to known statements."""
+    templates = license_scan.PHRASES + license_scan.STATEMENTS
+    found = license_scan.scan_licenses(_table(spark, base_dir, "documents"), templates)
+    names = F.array(*[F.lit(t.label) for t in templates])
+    matches = F.coalesce("matches", F.array().cast(found.schema["matches"].dataType))
+    phrases = F.filter(matches, lambda m: m.template < len(license_scan.PHRASES))
+
+    def labels(of):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(of, lambda m: F.get(names, m.template)))), ",")
+
+    starts = F.transform(phrases, lambda m: m.start)
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(matches).alias("labels"),
+        F.coalesce(F.array_max(F.transform(matches, lambda m: m.share)), F.lit(0.0)).alias("score"),
+    )
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's text without the passages that an earlier document, or its own beginning, holds."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_passages(docs).select("row.doc_id", "found.removed_lines", "found.text")
+
+
+#: Host, path and decision of each address rule.
+URL_RULES = (
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+)
+
+
+def url_verdicts(spark: SparkSession, base_dir: str, redirects: DataFrame) -> DataFrame:
+    """For every page the decision on its address by rule, or else by the addresses it leads to or from.
+
+    ``redirects`` has two columns of addresses; the links that pages declare are added.
+    """
+    pages = _table(spark, base_dir, "pages")
+    links = redirects.union(url_filter.declared_links(pages))
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    judged = url_filter.judge_urls(pages.select("page_id", "url"), links, rules)
+    return judged.select("row.page_id", "found.host", "found.path", "found.rule", "found.verdict")

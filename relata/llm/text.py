@@ -174,7 +174,10 @@ def measure_texts(
             data, bounds = utf8(batch.column(1))
             for a, b in slices(bounds):
                 part = measure(data[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a])
-                fields = [pa.array(part[name], kind) for name, kind in kinds.items()]
+                fields = [
+                    value if isinstance(value := part[name], pa.Array) else pa.array(value, kind)
+                    for name, kind in kinds.items()
+                ]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a), pa.StructArray.from_arrays(fields, list(kinds))],
                     ["row", "found"],
