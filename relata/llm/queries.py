@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relata.llm import decontaminate, exact_dedup, license_scan, line_dedup, mixing, near_dedup, url_filter
+from relata.llm import (
+    decontaminate,
+    exact_dedup,
+    language,
+    license_scan,
+    line_dedup,
+    mixing,
+    near_dedup,
+    quality,
+    toxicity,
+    url_filter,
+)
+from relata.llm.labelled import fold
 from relata.sources.tables import table_path
 
 #: Weights that sources take in turn, the share of all words the mix holds, and the most a document repeats.
@@ -110,3 +122,43 @@ def url_verdicts(spark: SparkSession, base_dir: str, redirects: DataFrame) -> Da
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     judged = url_filter.judge_urls(pages.select("page_id", "url"), links, rules)
     return judged.select("row.page_id", "found.host", "found.path", "found.rule", "found.verdict")
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every document how likely it is of good quality; a third is held out from fitting."""
+    docs, labels = _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")
+    known = labels.where(fold("doc_id", 3) != 1).select("doc_id", "quality")
+    model = quality.fit_quality(docs.select("doc_id", "text").join(known, "doc_id"))
+    scored = quality.score_quality(docs, model, keep=["doc_id"]).select("row.doc_id", "found.score")
+    return scored.select(
+        "doc_id",
+        (fold("doc_id", 3) == 1).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every document how likely it is toxic and its toxic words; a third is held out from fitting."""
+    docs, labels = _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")
+    known = labels.where(fold("doc_id", 3) != 1).select("doc_id", "toxic")
+    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(known, "doc_id"))
+    scored = toxicity.score_toxicity(docs, model, keep=["doc_id"]).select("row.doc_id", "found.*")
+    return scored.select(
+        "doc_id",
+        (fold("doc_id", 3) == 1).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+        "places",
+    )
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every document its most likely language; a fifth is held out from learning."""
+    docs = _table(spark, base_dir, "documents")
+    known = docs.where(fold("doc_id", 5) != 0).select("doc_id", "text", "lang")
+    model = language.fit_languages(known)
+    found = language.identify_language(docs, model, keep=["doc_id"]).select("row.doc_id", "found.*")
+    return found.select(
+        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), F.col("lang").alias("lang_pred"), "score"
+    )

@@ -50,7 +50,8 @@ def _byte_values() -> np.ndarray:
     return values
 
 
-_VALUES = _byte_values()
+#: A random value for each byte, the same for a letter's two cases; hashes are built from these.
+BYTE_VALUES = _byte_values()
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
@@ -95,7 +96,7 @@ def split_words(data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray) ->
     head, tail = bounds[:-1][bounds[:-1] < len(data)], bounds[1:][bounds[1:] > 0] - 1
     begins[head], stops[tail] = inside[head], inside[tail]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    return Words(hash_runs(_VALUES[data], starts, ends), starts, ends, np.searchsorted(starts, bounds))
+    return Words(hash_runs(BYTE_VALUES[data], starts, ends), starts, ends, np.searchsorted(starts, bounds))
 
 
 def count_words(data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray) -> np.ndarray:
