@@ -19,7 +19,7 @@ from relata.sources.workdir import new_work_path
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model, fitted on the labelled ones, scores at least even."""
     labels = spark.read.parquet(table_path(sf_dir, "labels")).select("doc_id", "quality")
-    model = quality.fit_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = quality.fit_quality(docs, labels)
     return quality.score_quality(docs, model).where("found.score >= 0.5").select("row.*")
 
 

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relata.llm.labelled import sample_of_each
+from relata.llm.labelled import sample_texts
 from relata.llm.text import measure_texts
 
 #: Labelled documents of each language that are sampled from, and bytes of sample for each, at most.
@@ -112,16 +112,14 @@ def fit_languages(
     labelled: DataFrame, label_col: str = "lang", id_col: str = "doc_id", text_col: str = "text", size: int = SAMPLE_BYTES
 ) -> LanguageModel:
     """Build an automaton from at most ``size`` bytes of each language, taken evenly from its sampled documents."""
-    chosen = sample_of_each(labelled, label_col, id_col, SAMPLE)
+    chosen = sample_texts(labelled, labelled, label_col, id_col, text_col, SAMPLE)
     share = size // SAMPLE
-    text = F.col(f"`{text_col}`")
     # The middle of a long document stands for it in the sample.
-    piece = F.substring(text, F.greatest((F.length(text) - share) / 2, F.lit(1)).cast("int"), F.lit(share))
-    rows = chosen.where(text.isNotNull()).select(
-        F.col(f"`{id_col}`").alias("id"), F.col(f"`{label_col}`").alias("label"), piece.alias("piece")
-    ).collect()
+    start = F.greatest((F.length("text") - share) / 2, F.lit(1)).cast("int")
+    piece = F.substring("text", start, F.lit(share))
+    rows = chosen.where("text is not null").select("id", "label", piece.alias("piece")).collect()
     by_name: dict[str, list[str]] = {}
-    for row in sorted(rows, key=lambda r: (r.id is None, r.id)):
+    for row in sorted(rows, key=lambda r: (r.id, r.piece)):
         by_name.setdefault(row.label, []).append(row.piece)
     names = sorted(by_name)
     samples = [_LOWER[np.frombuffer(" ".join(by_name[n]).encode(), np.uint8)] for n in names]

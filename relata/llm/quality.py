@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relata.llm.labelled import sample_of_each
+from relata.llm.labelled import sample_texts
 from relata.llm.text import measure_texts
 
 #: Bytes in a passage, about.
@@ -131,17 +131,24 @@ def _make_describer() -> Callable[[np.ndarray, np.ndarray], dict[str, object]]:
 
 
 def fit_quality(
-    labelled: DataFrame, label_col: str = "quality", id_col: str = "doc_id", text_col: str = "text", sample: int = SAMPLE
+    docs: DataFrame,
+    labels: DataFrame,
+    label_col: str = "quality",
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    sample: int = SAMPLE,
 ) -> AttentionModel:
     """Fit a model on about ``sample`` documents of each label; rows without a label are ignored.
 
     Without rows of both labels the model scores every document by the label there is, or 0.5.
     """
-    chosen = sample_of_each(labelled, label_col, id_col, sample)
-    rows = measure_texts(chosen, text_col, _make_describer, "passages binary", [id_col, label_col]).select(
-        F.col("row").getField(id_col).alias("id"), F.col("row").getField(label_col).alias("label"), "found.passages"
-    ).collect()
-    rows.sort(key=lambda r: (r.id is None, r.id, r.label))
+    chosen = sample_texts(docs, labels, label_col, id_col, text_col, sample)
+    rows = (
+        measure_texts(chosen, "text", _make_describer, "passages binary", ["id", "label"])
+        .select("row.*", "found.passages")
+        .collect()
+    )
+    rows.sort(key=lambda r: (r.id, r.label))
     bags = [np.frombuffer(r.passages, np.float32).reshape(-1, KINDS**2) for r in rows]
     labels = np.array([r.label for r in rows], np.float32)
     model = AttentionModel(KINDS**2)

@@ -128,7 +128,7 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document how likely it is of good quality; a third is held out from fitting."""
     docs, labels = _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")
     known = labels.where(fold("doc_id", 3) != 1).select("doc_id", "quality")
-    model = quality.fit_quality(docs.select("doc_id", "text").join(known, "doc_id"))
+    model = quality.fit_quality(docs, known)
     scored = quality.score_quality(docs, model, keep=["doc_id"]).select("row.doc_id", "found.score")
     return scored.select(
         "doc_id",
@@ -142,7 +142,7 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document how likely it is toxic and its toxic words; a third is held out from fitting."""
     docs, labels = _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")
     known = labels.where(fold("doc_id", 3) != 1).select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(known, "doc_id"))
+    model = toxicity.fit_toxicity(docs, known)
     scored = toxicity.score_toxicity(docs, model, keep=["doc_id"]).select("row.doc_id", "found.*")
     return scored.select(
         "doc_id",

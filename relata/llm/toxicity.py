@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relata.llm.labelled import sample_of_each
+from relata.llm.labelled import sample_texts
 from relata.llm.text import ALPHANUMERIC, BYTE_VALUES, hash_runs, measure_texts, split_words
 
 #: Labelled documents of each class that the model is fitted on, at most.
@@ -167,17 +167,18 @@ def _make_vocabulary(known: np.ndarray | None = None) -> Callable[[np.ndarray, n
     return measure
 
 
-def _count_documents(labelled: DataFrame, label_col: str, text_col: str, make: Callable) -> DataFrame:
-    """For each hash the number of toxic and of clean documents that hold it, and its log odds."""
-    held = measure_texts(labelled, text_col, make, "hashes array<long>", [label_col])
-    label = F.col("row").getField(label_col)
-    toxic, clean = labelled.agg(F.sum(f"`{label_col}`"), F.sum(1 - F.col(f"`{label_col}`"))).first()
+def _weigh_evidence(held: DataFrame, labels: DataFrame) -> DataFrame:
+    """The hashes that tell toxic documents, with the number of those and the log odds.
+
+    ``held`` has label and hashes of documents, ``labels`` the labels of all that were looked at.
+    """
+    toxic, clean = labels.agg(F.sum("label"), F.sum(1 - F.col("label"))).first()
     toxic, clean = toxic or 0, clean or 0
     number, usual = F.col("toxic") + F.col("clean"), (toxic + 1) / (toxic + clean + 2)
     share = F.col("toxic") / number
     rest = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - usual))).otherwise(0.0)
     return (
-        held.select(label.alias("label"), F.explode("found.hashes").alias("hash"))
+        held.select("label", F.explode("hashes").alias("hash"))
         .groupBy("hash")
         .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
         .where("toxic > 0")
@@ -191,24 +192,32 @@ def _count_documents(labelled: DataFrame, label_col: str, text_col: str, make: C
 
 
 def fit_toxicity(
-    labelled: DataFrame, label_col: str = "toxic", id_col: str = "doc_id", text_col: str = "text", sample: int = SAMPLE
+    docs: DataFrame,
+    labels: DataFrame,
+    label_col: str = "toxic",
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    sample: int = SAMPLE,
 ) -> ToxicityModel:
-    """Fit on labelled rows; without toxic ones, or with too few to tell, every text scores low.
+    """Fit on labelled documents; without toxic ones, or with too few to tell, every text scores low.
 
     Evidence is proposed by about ``sample`` documents of each label, counted over
     all of them, and weighed on the sample.
     """
-    labelled = labelled.where(F.col(f"`{label_col}`").isNotNull())
-    chosen = sample_of_each(labelled, label_col, id_col, sample)
-    label = F.col("row").getField(label_col)
-    proposed = _count_documents(chosen, label_col, text_col, _make_vocabulary)
+    chosen = sample_texts(docs, labels, label_col, id_col, text_col, sample)
+    held = measure_texts(chosen, "text", _make_vocabulary, "hashes array<long>", ["label"])
+    proposed = _weigh_evidence(held.select("row.label", "found.hashes"), chosen)
     rows = proposed.orderBy(F.desc("toxic"), "hash").limit(EVIDENCE).select("hash").collect()
     known = np.sort(np.array([r.hash for r in rows], np.int64).view(np.uint64))
-    rows = (
-        _count_documents(labelled, label_col, text_col, lambda: _make_vocabulary(known))
-        .select("hash", "odds")
-        .collect()
+
+    # Counted where the texts are, so that only the known hashes meet the labels.
+    named = labels.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{label_col}`").alias("label"))
+    named = named.where("label is not null")
+    held = measure_texts(docs, text_col, lambda: _make_vocabulary(known), "hashes array<long>", [id_col])
+    held = held.where(F.size("found.hashes") > 0).select(
+        F.col("row").getField(id_col).alias("id"), "found.hashes"
     )
+    rows = _weigh_evidence(held.join(named, "id"), named).select("hash", "odds").collect()
     hashes = np.array([r.hash for r in rows], np.int64).view(np.uint64)
     order = np.argsort(hashes)
     hashes, odds = hashes[order], np.array([r.odds for r in rows], np.float32)[order]
@@ -221,10 +230,12 @@ def fit_toxicity(
 
         return measure
 
-    sequences = measure_texts(chosen, text_col, make_sequences, "evidence binary", [id_col, label_col]).select(
-        F.col("row").getField(id_col).alias("id"), label.alias("label"), "found.evidence"
-    ).collect()
-    sequences.sort(key=lambda r: (r.id is None, r.id, r.label))
+    sequences = (
+        measure_texts(chosen, "text", make_sequences, "evidence binary", ["id", "label"])
+        .select("row.*", "found.evidence")
+        .collect()
+    )
+    sequences.sort(key=lambda r: (r.id, r.label))
     parts = [np.frombuffer(r.evidence, np.float32).reshape(-1, 2) for r in sequences]
     first = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int64)
     model = ToxicityModel(hashes, odds, np.array([-10.0, 1.0, 1.0]), np.zeros((2, 2)), np.array([0.0, 1.0]))
