@@ -20,7 +20,7 @@ from relata.llm.labelled import sample_texts
 from relata.llm.text import ALPHANUMERIC, BYTE_VALUES, hash_runs, measure_texts, split_words
 
 #: Labelled documents of each class that the model is fitted on, at most.
-SAMPLE = 4000
+SAMPLE = 2000
 #: Words and beginnings the model keeps as evidence, at most; those with the most toxic documents first.
 EVIDENCE = 20_000
 #: How unlikely evidence must be by chance, in nats: well under one word in all the sample's vocabulary.
