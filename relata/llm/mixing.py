@@ -18,6 +18,10 @@ from relata.operators.keys import dense_number
 from relata.sources.workdir import cut
 
 
+#: Rows of one source each that may be broadcast.
+BROADCAST_SOURCES = 100_000
+
+
 def _measure_sizes():
     return lambda data, bounds: {"size": count_words(data, bounds, SPACED)}
 
@@ -81,8 +85,9 @@ def plan_mix(
     sized = measure_texts(docs, text_col, _measure_sizes, "size long", keep).select(
         "row", F.col("row").getField(source_col).alias("source"), "found.size"
     )
-    # One row per source. Spark broadcasts it by its measured size or else shuffles.
     targets = source_targets(sizes, weights, share, most_repeats).withColumnRenamed("source", "_source")
+    if targets.count() <= BROADCAST_SOURCES:
+        targets = F.broadcast(targets)  # else a shuffle, whose hot sources Spark splits
     row = F.col("row")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), row.getField(id_col)), 11) / F.lit(float(1 << 53))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
