@@ -37,17 +37,20 @@ def write_clustered(df: DataFrame, path: str, keys: Sequence[str], files: int |
 def write_partitioned(
     df: DataFrame, path: str, folders: Sequence[str], sort_by: Sequence[str], files: int | None = None
 ) -> None:
-    """One folder per value of ``folders`` (NULL has its own), rows sorted by ``sort_by``.
+    """One folder per value of ``folders``, rows sorted by ``sort_by``.
 
     The rows are range-partitioned on the folder columns and the sort key, so a
-    large folder is written by several tasks instead of one. Folder values keep
-    case and spaces; an empty string, like NULL, is stored in the default
-    (NULL) folder, as Parquet folder partitioning has no other name for it.
+    large folder is written by several tasks instead of one. The folders are named
+    by copies of the columns, called ``<name>_folder``; the files keep the columns
+    themselves, as a folder name can't tell an empty string from NULL. Readers
+    filter on the copies to skip folders.
     """
+    names = {f"{c}_folder": F.col(c) for c in folders}
     (
         _by_range(df, [*folders, *sort_by], files)
-        .sortWithinPartitions(*folders, *sort_by)
-        .write.partitionBy(*folders)
+        .withColumns(names)
+        .sortWithinPartitions(*names, *sort_by)
+        .write.partitionBy(*names)
         .parquet(path)
     )
 

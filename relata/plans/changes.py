@@ -195,7 +195,7 @@ def apply_column_defaults(spark: SparkSession, base_dir: str) -> DataFrame:
     NULL included, is kept; only a feed without the column would take the
     current default.
     """
-    inserts = changes(spark, base_dir).where(F.col("op") == "INSERT")
+    inserts = changes(spark, base_dir, F.col("op") == "INSERT")
     return fill_defaults(inserts, staff_defaults()).select(
         "change_id", "emp_id", "status", "hire_date", "created_at", "phone", "job_title", "country_id"
     )

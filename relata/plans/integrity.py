@@ -183,13 +183,13 @@ def _load(spark: SparkSession, flagged: DataFrame, columns: list[str], table: st
     """Write accepted rows as the table and rejected rows, with rules, to a quarantine.
 
     In strict mode one failing row rejects the whole batch: nothing is written
-    to the table and every row goes to the quarantine.
+    to the table, every row goes to the quarantine, and none counts as accepted.
     """
     flagged = cut(flagged)
     rejected = flagged.where(~F.col("accepted"))
     if strict and rejected.limit(1).count() > 0:
         flagged.select(*columns, "broken_rules").write.parquet(new_work_path(spark, f"{table}_quarantine"))
-        return flagged
+        return flagged.withColumn("accepted", F.lit(False))
     flagged.where("accepted").select(*columns).write.parquet(new_work_path(spark, table))
     rejected.select(*columns, "broken_rules").write.parquet(new_work_path(spark, f"{table}_quarantine"))
     return flagged

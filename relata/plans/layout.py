@@ -50,8 +50,9 @@ def orders_layout_partitioned(
     stored = read_table(spark, base_dir, "customer_orders")
     path = new_work_path(spark, "orders_by_region_status")
     layout.write_partitioned(stored, path, ["region", "status"], ["order_date"])
-    copy = spark.read.schema(stored.schema).parquet(path)
-    return copy.where((F.col("region") == region) & (F.col("status") == status)).select(*stored.columns)
+    copy = spark.read.option("basePath", path).parquet(path)
+    folder = (F.col("region_folder") == region) & (F.col("status_folder") == status)
+    return copy.where(folder).select(*stored.columns)
 
 
 ORDERS_LAYOUT_PARTITIONED_SQL = """

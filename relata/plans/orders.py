@@ -22,8 +22,7 @@ from relata.sources.workdir import new_work_path
 def monthly_order_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order count and amount per calendar month and region."""
     return (
-        orders(spark, base_dir)
-        .where(F.col("order_date").isNotNull())
+        orders(spark, base_dir, F.col("order_date").isNotNull())
         .groupBy(F.trunc("order_date", "month").alias("month"), "region")
         .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount"))
     )
@@ -50,8 +49,7 @@ def daily_order_counts(
     """Order count and amount for every calendar day, 0 on days without orders."""
     lo, hi = F.lit(first).cast("date"), F.lit(last).cast("date")
     per_day = (
-        orders(spark, base_dir)
-        .where((F.col("order_date") >= lo) & (F.col("order_date") <= hi))
+        orders(spark, base_dir, (F.col("order_date") >= lo) & (F.col("order_date") <= hi))
         .groupBy(F.col("order_date").alias("day"))
         .agg(F.count(F.lit(1)).alias("_orders"), F.sum("amount").alias("_amount"))
     )

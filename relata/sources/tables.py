@@ -6,7 +6,7 @@ and a file with drifted types fails loudly instead of changing the plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 # Declared column types of each extract, in stored column order.
 SCHEMAS: dict[str, str] = {
@@ -74,14 +74,16 @@ def staff(spark: SparkSession, base_dir: str) -> DataFrame:
     return distinct_rows(read_table(spark, base_dir, "employees"), "employees")
 
 
-def changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The employee change feed, one row per change_id."""
-    return distinct_rows(read_table(spark, base_dir, "employee_changes"), "employee_changes")
+def changes(spark: SparkSession, base_dir: str, only: Column | None = None) -> DataFrame:
+    """The employee change feed, one row per change_id; ``only`` filters in the scan, before copies are dropped."""
+    rows = read_table(spark, base_dir, "employee_changes")
+    return distinct_rows(rows if only is None else rows.where(only), "employee_changes")
 
 
-def orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Customer orders, one row per order_id."""
-    return distinct_rows(read_table(spark, base_dir, "customer_orders"), "customer_orders")
+def orders(spark: SparkSession, base_dir: str, only: Column | None = None) -> DataFrame:
+    """Customer orders, one row per order_id; ``only`` filters in the scan, before copies are dropped."""
+    rows = read_table(spark, base_dir, "customer_orders")
+    return distinct_rows(rows if only is None else rows.where(only), "customer_orders")
 
 
 def assignments(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -44,6 +44,11 @@ def test_strict_mode_rejects_the_batch(spark, base):
     assert out.where("accepted").count() == 0
 
 
+def test_strict_mode_accepts_no_sound_row_either(spark, small_dir):
+    assert integrity.load_employees_validated(spark, small_dir).where("accepted").count() > 0
+    assert integrity.load_employees_validated(spark, small_dir, strict=True).where("accepted").count() == 0
+
+
 def test_changes_checked_on_new_rows_only(spark, tmp_base, base):
     feed = [{"change_id": 1, "batch_id": 1, "op": "UPDATE", "emp_id": 1, "first_name": None, "last_name": "L",
              "email": "e", "salary": Decimal("250000.00"), "status": "ACTIVE", "dept_id": 1, "manager_id": None,

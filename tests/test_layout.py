@@ -71,3 +71,10 @@ def test_partitioned_copy_round_trips_odd_values(spark, odd_dir, tmp_base):
     layout.write_partitioned(stored, path, ["region", "status"], ["order_date"])
     back = spark.read.schema(stored.schema).parquet(path).select(*stored.columns)
     assert back.exceptAll(stored).count() == 0 and stored.exceptAll(back).count() == 0
+
+
+def test_partitioned_copy_tells_empty_from_null(spark, tmp_base):
+    rows = [(1, ""), (2, None), (3, " a"), (4, "A")]
+    path = os.path.join(tmp_base, "by_name")
+    layout.write_partitioned(spark.createDataFrame(rows, "id int, name string"), path, ["name"], ["id"])
+    assert sorted(tuple(r) for r in spark.read.parquet(path).select("id", "name").collect()) == rows
