@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from relata.llm.membership import may_occur
 from relata.llm.text import SPACED, hash_runs, measure_texts, split_words, utf8, windows
+from relata.sources.workdir import cut
 
 #: Consecutive lines compared at a time.
 LINES = 3
@@ -92,7 +93,8 @@ def remove_repeated_passages(
         .select(F.col("row").getField(id_col).alias("id"), F.posexplode("found.windows").alias("place", "hash"))
         .where("id is not null")
     )
-    repeated = (
+    # Written once, as both the filter and the join read it.
+    repeated = cut(
         places.groupBy("hash")
         .agg(F.count(F.lit(1)).alias("_times"), F.min(F.struct("id", "place")).alias("first"))
         .where("_times > 1")
