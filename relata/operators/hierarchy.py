@@ -29,7 +29,8 @@ def descend(
 
     ``roots`` holds ``id_col`` and the carried columns. ``extend(p)`` returns the
     carried columns of a child as expressions over the child's columns in
-    ``nodes`` and the parent's carried columns, named with the prefix ``p``.
+    ``nodes`` and the parent's carried columns, named with the prefix ``p``. All
+    columns of ``nodes`` are checkpointed, so pass only those that are needed.
     """
     carried = [c for c in roots.columns if c != id_col]
     edges = cut(nodes.where(F.col(parent_col).isNotNull()).repartition(parent_col))

@@ -28,10 +28,13 @@ def _by_range(df: DataFrame, keys: Sequence[str], files: int | None) -> DataFram
 def write_clustered(df: DataFrame, path: str, keys: Sequence[str], files: int | None = None) -> None:
     """Write ``df`` range-partitioned and sorted on ``keys`` (``files`` files, or sized adaptively).
 
-    Equal key values always land in one file, so file ranges never overlap and
-    NULLs (sorted first) get their own leading range.
+    Equal key values always land in one file, so file ranges never overlap. Rows
+    whose first key is NULL go to files of their own, which a filter on that key skips.
     """
-    _by_range(df, keys, files).sortWithinPartitions(*keys).write.parquet(path)
+    first = F.col(keys[0])
+    _by_range(df.where(first.isNotNull()), keys, files).sortWithinPartitions(*keys).write.parquet(path)
+    unkeyed = df.where(first.isNull()).hint("rebalance")
+    unkeyed.sortWithinPartitions(*keys).write.mode("append").parquet(path)
 
 
 def write_partitioned(

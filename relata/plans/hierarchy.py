@@ -27,7 +27,7 @@ def org_hierarchy(spark: SparkSession, base_dir: str) -> DataFrame:
         "emp_id", F.lit(0).alias("lvl"), F.substring("name", 1, PATH_LIMIT).alias("path")
     )
     tree = descend(
-        emps, roots, "emp_id", "manager_id",
+        emps.select("emp_id", "manager_id", "name"), roots, "emp_id", "manager_id",
         lambda p: {"lvl": F.col(p + "lvl") + 1, "path": _path(p + "path", F.col("name"))},
     )
     info = emps.select("emp_id", "name", "job_title")
@@ -47,7 +47,7 @@ def org_hierarchy_active(spark: SparkSession, base_dir: str) -> DataFrame:
         "emp_id", F.lit(1).alias("depth"), F.substring("first_name", 1, PATH_LIMIT).alias("path")
     )
     tree = descend(
-        active, roots, "emp_id", "manager_id",
+        active.select("emp_id", "manager_id", "first_name"), roots, "emp_id", "manager_id",
         lambda p: {"depth": F.col(p + "depth") + 1, "path": _path(p + "path", F.col("first_name"))},
     )
     info = active.select("emp_id", "first_name", "salary")

@@ -24,13 +24,14 @@ from relata.operators.constraints import (
     with_broken_rules,
 )
 from relata.functions import norm_text
-from relata.plans.common import changes, countries, departments, projects
+from relata.plans.common import changes, countries, departments, orders, projects
 from relata.sources.tables import read_table
 from relata.sources.workdir import cut, new_work_path
 
 # Allowed values, compared ignoring case and trailing spaces.
 STAFF_STATUSES = ["active", "inactive", "pending"]
 PROJECT_STATUSES = ["Active", "Completed", "On Hold"]
+ORDER_STATUSES = ["pending", "shipped", "delivered", "cancelled"]
 ROLES = ["lead", "senior", "member", "intern"]
 
 # Declared text widths per table and column.
@@ -216,6 +217,33 @@ def load_assignments_validated(spark: SparkSession, base_dir: str, strict: bool
     return out.select(*cols, "accepted", "broken_rules")
 
 
+def load_orders_validated(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:
+    """Load the order extract, keep orders passing every rule, quarantine the rest."""
+    stored = orders(spark, base_dir)
+    widths = WIDTHS["customer_orders"]
+    flagged = with_broken_rules(stored, {
+        **{f"nn_{c}": is_null(c) for c in ("status", "amount", "order_date")},
+        **{f"len_{c}": too_long(c, width) for c, width in widths.items()},
+        "ck_status": not_in("status", ORDER_STATUSES),
+    })
+    out = _load(spark, flagged, stored.columns, "customer_orders", strict)
+    return out.select("order_id", "accepted", "broken_rules")
+
+
+LOAD_ORDERS_VALIDATED_SQL = """
+SELECT order_id, len(broken) = 0 AS accepted, broken AS broken_rules
+FROM (SELECT DISTINCT order_id, list_filter([
+        CASE WHEN lower(rtrim(status, ' ')) NOT IN ('pending', 'shipped', 'delivered', 'cancelled')
+             THEN 'ck_status' END,
+        CASE WHEN length(region) > 20 THEN 'len_region' END,
+        CASE WHEN length(status) > 20 THEN 'len_status' END,
+        CASE WHEN amount IS NULL THEN 'nn_amount' END,
+        CASE WHEN order_date IS NULL THEN 'nn_order_date' END,
+        CASE WHEN status IS NULL THEN 'nn_status' END], lambda x: x IS NOT NULL) AS broken
+      FROM customer_orders)
+"""
+
+
 # Rules reported by the consistency check, per table.
 REPORTED_RULES = {
     "employees": ["ck_salary", "ck_age", "ck_status", "fk_dept", "fk_country", "fk_manager"],

@@ -7,6 +7,7 @@ buys (pushed filters, pruned folders, bucketed joins without a shuffle).
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from relata.sources.workdir import new_work_path
 
 # Rows per file the compaction jobs aim at.
 TARGET_ROWS = 100_000
+# Assignments that one bucket of the bucketed tables holds, about.
+ROWS_PER_BUCKET = 1_000_000
 
 
 def orders_layout_clustered(
@@ -60,12 +63,17 @@ SELECT * FROM customer_orders WHERE region = 'North' AND status = 'pending'
 """
 
 
-def assignments_bucketed_by_employee(spark: SparkSession, base_dir: str, buckets: int = 8) -> DataFrame:
+def assignments_bucketed_by_employee(
+    spark: SparkSession, base_dir: str, rows_per_bucket: int = ROWS_PER_BUCKET
+) -> DataFrame:
     """Bucket staff and assignments by emp_id alike; report active staff with project counts.
 
     Both tables are stored with the same bucket count and sort, so the join and
-    the per-employee count read them without an exchange.
+    the per-employee count read them without an exchange. The count follows the
+    number of assignments, so a bucket stays one task's work at any size.
     """
+    rows = read_table(spark, base_dir, "emp_projects").count()  # from the file footers
+    buckets = max(8, math.ceil(rows / rows_per_bucket))
     run = uuid.uuid4().hex[:8]
     emps, work = f"staff_bucketed_{run}", f"assignments_bucketed_{run}"
     layout.write_bucketed(staff(spark, base_dir), emps, new_work_path(spark, emps), "emp_id", buckets)
@@ -87,10 +95,13 @@ GROUP BY e.emp_id, e.first_name, d.dept_name
 
 
 def employee_covering_copy(spark: SparkSession, base_dir: str, dept_id: int = 1) -> DataFrame:
-    """A narrow staff copy sorted by (dept_id, status) that answers the lookup alone."""
+    """A narrow staff copy sorted by (dept_id, status) that answers the lookup alone.
+
+    The id ends the sort key, so a large department spreads over several files.
+    """
     cols = ["dept_id", "status", "emp_id", "first_name", "last_name", "salary"]
     path = new_work_path(spark, "staff_dept_status")
-    layout.write_clustered(staff(spark, base_dir).select(*cols), path, ["dept_id", "status"])
+    layout.write_clustered(staff(spark, base_dir).select(*cols), path, ["dept_id", "status", "emp_id"])
     copy = spark.read.parquet(path)
     return copy.where((F.col("dept_id") == dept_id) & is_active("status")).select(
         "emp_id", "first_name", "last_name", "salary"

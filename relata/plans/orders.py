@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relata.operators.changes import delete_where
@@ -112,14 +112,18 @@ WHERE customer_id = 7 AND order_date BETWEEN DATE '2024-06-01' AND DATE '2024-06
 """
 
 
-def delete_every_third_order(spark: SparkSession, base_dir: str) -> DataFrame:
+def delete_every_third_order(
+    spark: SparkSession, base_dir: str, removed_folder: str | None = None
+) -> DataFrame:
     """Orders left after deleting those whose id is a multiple of three.
 
     The remaining rows are written to a new table location (the source is never
-    overwritten); the removed rows are the side result of ``delete_where``.
+    overwritten). The removed rows are appended to ``removed_folder``, by default a
+    new work folder.
     """
     stored = read_table(spark, base_dir, "customer_orders")
-    kept, _removed = delete_where(stored, F.abs(F.col("order_id")) % 3 == 0)
+    kept, removed = delete_where(stored, F.abs(F.col("order_id")) % 3 == 0)
+    removed.write.mode("append").parquet(removed_folder or new_work_path(spark, "orders_removed"))
     path = new_work_path(spark, "orders_after_delete")
     kept.write.parquet(path)
     return spark.read.schema(stored.schema).parquet(path)
@@ -150,3 +154,47 @@ def amount_retype_misfits(
 AMOUNT_RETYPE_MISFITS_SQL = """
 SELECT order_id, amount FROM customer_orders WHERE abs(amount) > 999999.99
 """
+
+
+def customer_order_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per customer: orders, revenue and its share, first and last order, longest pause between orders.
+
+    Orders are summed per customer and day first, so the window that finds the
+    pauses sorts days, not orders, however busy a customer is.
+    """
+    stored = orders(spark, base_dir)
+    days = stored.groupBy("customer_id", "order_date").agg(
+        F.count(F.lit(1)).alias("_orders"), F.sum("amount").alias("_amount")
+    )
+    before = F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
+    customers = (
+        days.withColumn("_gap", F.date_diff("order_date", before))
+        .groupBy("customer_id")
+        .agg(
+            F.sum("_orders").alias("order_count"),
+            F.sum("_amount").cast("decimal(20,2)").alias("total_amount"),
+            F.min("order_date").alias("first_order"),
+            F.max("order_date").alias("last_order"),
+            F.max("_gap").alias("longest_gap_days"),
+        )
+    )
+    revenue = stored.agg(F.sum("amount").cast("double").alias("_revenue"))  # one row
+    share = F.when(F.col("_revenue") != 0, F.col("total_amount").cast("double") / F.col("_revenue"))
+    return customers.crossJoin(revenue).select(
+        "customer_id", "order_count", "total_amount", share.alias("revenue_share"),
+        "first_order", "last_order", "longest_gap_days",
+    )
+
+
+CUSTOMER_ORDER_PROFILE_SQL = """
+WITH o AS (SELECT DISTINCT * FROM customer_orders),
+g AS (SELECT customer_id, max(order_date - earlier) AS gap
+      FROM (SELECT customer_id, order_date,
+                   lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS earlier
+            FROM (SELECT DISTINCT customer_id, order_date FROM o WHERE order_date IS NOT NULL))
+      GROUP BY customer_id)
+SELECT o.customer_id, count(*), sum(o.amount),
+       CAST(sum(o.amount) AS DOUBLE) / nullif((SELECT CAST(sum(amount) AS DOUBLE) FROM o), 0),
+       min(o.order_date), max(o.order_date), any_value(g.gap)
+FROM o LEFT JOIN g ON g.customer_id IS NOT DISTINCT FROM o.customer_id GROUP BY o.customer_id
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from relata.functions import int_avg, norm_text
 from relata.operators.aggregates import best_per_group, desc_nulls_last_key
+from relata.operators.changes import delete_where
 from relata.operators.joins import overlapping_pair_count
 from relata.plans.common import (
     active_staff,
@@ -21,6 +22,8 @@ from relata.plans.common import (
     staff,
     with_known_department,
 )
+from relata.sources.tables import read_table
+from relata.sources.workdir import cut, new_work_path
 
 
 def busy_projects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -224,3 +227,77 @@ def split_assignment_sheet(sheet: DataFrame) -> DataFrame:
     assignment = sheet.select(F.lit("assignment").alias("entity"), "emp_id", "project_id",
                               null_str.alias("name"), "role", "hours")
     return employee.union(project).union(assignment).distinct()
+
+
+def purge_orphan_assignments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delete assignments without an employee or a project; returns the removed rows as stored.
+
+    The remaining rows are written as the new assignment table, in a new folder.
+    """
+    stored = read_table(spark, base_dir, "emp_projects")
+    flagged = stored
+    for table, key in (("employees", "emp_id"), ("projects", "project_id")):
+        known = read_table(spark, base_dir, table).select(key).distinct().withColumn(f"_in_{table}", F.lit(True))
+        flagged = flagged.join(known, key, "left")
+    orphan = F.col("_in_employees").isNull() | F.col("_in_projects").isNull()
+    kept, removed = delete_where(cut(flagged), orphan)
+    kept.select(*stored.columns).write.parquet(new_work_path(spark, "emp_projects_purged"))
+    return removed.select(*stored.columns)
+
+
+PURGE_ORPHAN_ASSIGNMENTS_SQL = """
+SELECT * FROM emp_projects ep
+WHERE NOT EXISTS (SELECT 1 FROM employees e WHERE e.emp_id = ep.emp_id)
+   OR NOT EXISTS (SELECT 1 FROM projects p WHERE p.project_id = ep.project_id)
+"""
+
+
+def staff_project_calendar(spark: SparkSession, base_dir: str, as_of: str = "2025-01-05") -> DataFrame:
+    """Per employee and month: projects engaged on, project days, and the most projects on one day.
+
+    An assignment runs from the later of the project's start and the joining date to
+    the earlier of the project's end and ``as_of``. The days of a month are kept as
+    the bits of one number, so rows multiply by months, not by days, and repeated
+    assignments merge with a bitwise OR.
+    """
+    proj = projects(spark, base_dir).select("project_id", "start_date", "end_date")
+    month_start, month_end = F.greatest("month", "_from"), F.least(F.last_day("month"), "_to")
+    one = F.lit(1).cast("long")
+    days = F.call_function("shiftleft", one, F.day(month_end)) - F.call_function(
+        "shiftleft", one, F.day(month_start) - 1
+    )
+    engaged = (
+        read_table(spark, base_dir, "emp_projects")
+        .join(proj, "project_id")
+        .select(
+            "emp_id",
+            "project_id",
+            F.greatest("start_date", "joined_at").alias("_from"),
+            F.least("end_date", F.lit(as_of).cast("date")).alias("_to"),
+        )
+        .where("_from <= _to")
+        .withColumn(
+            "month",
+            F.explode(F.sequence(F.trunc("_from", "month"), F.trunc("_to", "month"), F.expr("interval 1 month"))),
+        )
+        .groupBy("emp_id", "month", "project_id")
+        .agg(F.bit_or(days).alias("_days"))
+    )
+    return engaged.groupBy("emp_id", "month").agg(
+        F.count(F.lit(1)).alias("projects"),
+        F.sum(F.bit_count("_days")).alias("project_days"),
+        F.greatest(*[F.sum(F.getbit("_days", F.lit(day))) for day in range(31)]).alias("peak_projects"),
+    )
+
+
+STAFF_PROJECT_CALENDAR_SQL = """
+WITH p AS (SELECT ep.emp_id, ep.project_id, greatest(p.start_date, ep.joined_at) AS a,
+                  least(p.end_date, DATE '2025-01-05') AS b
+           FROM emp_projects ep JOIN projects p ON p.project_id = ep.project_id),
+d AS (SELECT DISTINCT emp_id, project_id, CAST(unnest(generate_series(a, b, INTERVAL 1 DAY)) AS DATE) AS day
+      FROM p WHERE a <= b),
+n AS (SELECT *, count(*) OVER (PARTITION BY emp_id, day) AS at_once FROM d)
+SELECT emp_id, CAST(date_trunc('month', day) AS DATE) AS month, count(DISTINCT project_id) AS projects,
+       count(*) AS project_days, max(at_once) AS peak_projects
+FROM n GROUP BY ALL
+"""

@@ -975,3 +975,22 @@ SELECT d.dept_id, d.dept_name, d.budget, coalesce(p.s, 0) AS payroll,
        coalesce(p.s, 0) > d.budget AS over_budget
 FROM departments d LEFT JOIN p ON p.dept_id = d.dept_id
 """
+
+
+def employees_json_arrays(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each department with a JSON array of its employees' ids in ascending order, ``[]`` without any."""
+    ids = staff(spark, base_dir).groupBy("dept_id").agg(
+        F.to_json(F.sort_array(F.collect_list("emp_id"))).alias("_ids")
+    )
+    return departments(spark, base_dir).join(ids, "dept_id", "left").select(
+        "dept_id", "dept_name", F.coalesce("_ids", F.lit("[]")).alias("emp_ids")
+    )
+
+
+EMPLOYEES_JSON_ARRAYS_SQL = """
+SELECT d.dept_id, d.dept_name,
+       '[' || coalesce((SELECT string_agg(CAST(emp_id AS VARCHAR), ',' ORDER BY emp_id)
+                        FROM (SELECT DISTINCT emp_id, dept_id FROM employees) e WHERE e.dept_id = d.dept_id), '')
+           || ']' AS emp_ids
+FROM departments d
+"""

@@ -78,3 +78,14 @@ def test_partitioned_copy_tells_empty_from_null(spark, tmp_base):
     path = os.path.join(tmp_base, "by_name")
     layout.write_partitioned(spark.createDataFrame(rows, "id int, name string"), path, ["name"], ["id"])
     assert sorted(tuple(r) for r in spark.read.parquet(path).select("id", "name").collect()) == rows
+
+
+def test_clustered_copy_keeps_null_dates_in_files_of_their_own(spark, tmp_base):
+    path = os.path.join(tmp_base, "by_day")
+    rows = [(i, None if i % 4 == 0 else f"2024-01-{i:02d}") for i in range(1, 29)]
+    layout.write_clustered(spark.createDataFrame(rows, "id int, day string"), path, ["day"])
+    files = spark.read.parquet(path).groupBy("_metadata.file_path").agg(
+        F.count("day").alias("dated"), F.count_if(F.col("day").isNull()).alias("undated")
+    ).collect()
+    assert all(r.dated == 0 or r.undated == 0 for r in files)
+    assert sum(r.dated for r in files) == 21 and sum(r.undated for r in files) == 7
