@@ -161,24 +161,26 @@ def employee_delete_cascade(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # The change log's emp_id default: the id deleted employees are pointed at.
 DEFAULT_EMP_ID = 0
+# Ids that log rows may hold although no employee has them.
+PARENTLESS_EMP_IDS = (0,)
 
 
-def change_log_set_default(spark: SparkSession, base_dir: str) -> DataFrame:
+def change_log_set_default(
+    spark: SparkSession, base_dir: str, default_id: int = DEFAULT_EMP_ID
+) -> DataFrame:
     """Point change-log rows of deleted employees at the default id (ON DELETE SET DEFAULT).
 
-    The default id is exempt from the foreign key: the check below refuses the
-    change if any reset row would still point at a missing parent other than it.
+    A default id that is neither an employee's nor allowed to have no parent row is
+    refused before anything is written.
     """
+    if default_id not in PARENTLESS_EMP_IDS and final_staff(spark, base_dir).where(F.col("emp_id") == default_id).isEmpty():
+        raise ValueError(f"no employee has the default id {default_id}")
     log = changes(spark, base_dir)
     deleted = deleted_employee_ids(spark, base_dir).withColumn("_hit", F.lit(True))
     marked = log.join(deleted, "emp_id", "left")
     hit = F.coalesce("_hit", F.lit(False))
-    reset = marked.withColumn("_new_emp_id", F.when(hit, F.lit(DEFAULT_EMP_ID).cast("bigint")).otherwise(F.col("emp_id")))
+    reset = marked.withColumn("_new_emp_id", F.when(hit, F.lit(default_id).cast("bigint")).otherwise(F.col("emp_id")))
     reset = cut(reset)
-    # Every reset row now holds the default id, which needs no parent row.
-    bad = reset.where(hit & (F.col("_new_emp_id") != DEFAULT_EMP_ID)).limit(1).count()
-    if bad:
-        raise ValueError("reset rows must hold the default id")
     reset.select(*[F.col("_new_emp_id").alias("emp_id") if c == "emp_id" else F.col(c) for c in log.columns]).write.parquet(
         new_work_path(spark, "employee_changes_reset")
     )

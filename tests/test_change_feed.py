@@ -178,3 +178,9 @@ def test_deltas_fold_into_a_new_base(spark, tables, tmp_base):
     state = job.state()
     assert state["staff"] != state["base"] and len(state["deltas"]) < 2
     assert _rows(job.staff()) == replay(SNAPSHOT, FEED)[0]
+
+
+def test_log_rows_are_not_pointed_at_a_missing_employee(spark, small_dir):
+    with pytest.raises(ValueError, match="default id -5"):
+        changes.change_log_set_default(spark, small_dir, default_id=-5)
+    assert {r.new_emp_id for r in changes.change_log_set_default(spark, small_dir).collect()} == {0}
