@@ -1,15 +1,20 @@
-"""Remove passages that repeat across a corpus, by overlapping windows of three lines.
+"""Remove passages that repeat across a corpus: three whole lines, or any run of over fifty words.
 
-A line ends at a line break or at the end of a sentence, so passages are found
-however their text was wrapped. Every three consecutive lines are hashed; for each
-hash that occurs again the first place stays and all later ones are removed. What
-is removed from a text is the union of its covered lines, so a long passage goes
-whole although only three lines are ever compared.
+A line ends at a line break or at the end of a sentence, so short passages are found
+however their text was wrapped. Longer ones are found wherever they begin and end, as
+every run of ``WORDS`` words is compared. Of each run that occurs again the first place
+stays and all later ones are removed; what is removed from a text is the union of its
+covered words, so a long passage goes whole.
+
+Few runs need comparing: each has a key, the least hash of the short runs in it. Equal
+runs have equal keys and neighbours mostly share theirs, so neighbours are handled as one
+piece, and only where pieces of one key differ are their runs looked at one by one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,60 +23,153 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from relata.llm.membership import may_occur
-from relata.llm.text import SPACED, hash_runs, measure_texts, split_words, utf8, windows
+from relata.llm.text import BYTE_VALUES, SPACED, Words, hash_runs, measure_texts, split_words, utf8, windows
 from relata.sources.workdir import cut
 
 #: Consecutive lines compared at a time.
 LINES = 3
+#: Consecutive words compared at a time, wherever lines end, and words in the short runs that give their key.
+WORDS, PART = 51, 12
+#: Last characters of a sentence: Latin, Devanagari, Arabic, Urdu and Chinese.
+STOPS = tuple(c.encode() for c in ".!?।؟۔。！？")
 
 
-def split_lines(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and first byte of every line that has words, and each text's first line (one more at the end).
-
-    Lines are compared by their words, without regard to A-Z case or white space.
-    """
+def split_text(data: np.ndarray, bounds: np.ndarray) -> Words:
+    """Words by white space; each Chinese or Japanese character is one, as no spaces part them."""
     words = split_words(data, bounds, SPACED)
-    if not len(words.starts):
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(len(bounds), np.int64)
-    breaks = np.concatenate([[0], np.cumsum(data == ord("\n"))])
+    wide = (data >= 0xE3) & (data <= 0xE9)  # first of three bytes, U+3000 to U+9FFF
+    if not wide.any():
+        return words
+    begins, at = np.zeros(len(data) + 1, bool), np.flatnonzero(wide)
+    begins[words.starts] = begins[at] = True
+    after = at + 3
+    begins[after[after < len(data)]] |= SPACED[data[after[after < len(data)]]]
+    starts = np.flatnonzero(begins)
+    ends = words.ends[np.searchsorted(words.ends, starts, "right")]
+    ends[:-1] = np.minimum(ends[:-1], starts[1:])
+    return Words(hash_runs(BYTE_VALUES[data], starts, ends), starts, ends, np.searchsorted(starts, bounds))
+
+
+def first_words(data: np.ndarray, words: Words) -> np.ndarray:
+    """The first word of every line; a text begins a new one."""
     begins = np.ones(len(words.starts), bool)
-    begins[1:] = np.isin(data[words.ends[:-1] - 1], np.frombuffer(b".!?", np.uint8))
-    begins[1:] |= breaks[words.starts[1:]] > breaks[words.ends[:-1]]
+    breaks = np.concatenate([[0], np.cumsum(data == ord("\n"))])
+    begins[1:] = breaks[words.starts[1:]] > breaks[words.ends[:-1]]
+    for stop in STOPS:
+        ended = words.ends[:-1] - words.starts[:-1] >= len(stop)
+        for k, byte in enumerate(reversed(stop), 1):
+            ended &= data[np.maximum(words.ends[:-1] - k, 0)] == byte
+        begins[1:] |= ended
     heads = words.first[:-1]
     begins[heads[heads < len(begins)]] = True
-    firsts = np.flatnonzero(begins)
-    hashes = hash_runs(words.hashes, firsts, np.append(firsts[1:], len(begins)))
-    return hashes, words.starts[firsts], np.searchsorted(firsts, words.first)
+    return np.flatnonzero(begins)
+
+
+def least_of(values: np.ndarray, size: int) -> np.ndarray:
+    """The least of each ``size`` consecutive values."""
+    width = 1
+    while width < size:
+        step = min(width, size - width)
+        values = np.minimum(values[:-step], values[step:])
+        width += step
+    return values
+
+
+class Pieces(NamedTuple):
+    """Neighbouring runs of words with one key, and the hash of all words they cover.
 
+    ``start`` is the first word's place in its text and ``size`` the words in each
+    run; the piece's own runs are hashes[cuts[i]:cuts[i + 1]].
+    """
+
+    text: np.ndarray
+    key: np.ndarray
+    whole: np.ndarray
+    start: np.ndarray
+    size: np.ndarray
+    hashes: np.ndarray
+    cuts: np.ndarray
+
+
+def find_pieces(data: np.ndarray, bounds: np.ndarray, lines: int) -> Pieces:
+    """The runs of ``lines`` lines, each a piece of its own, and all runs of ``WORDS`` words."""
+    words = split_text(data, bounds)
+    if not len(words.starts):
+        none = np.zeros(0, np.int64)
+        return Pieces(none, none.view(np.uint64), none.view(np.uint64), none, none, none.view(np.uint64), np.zeros(1, np.int64))
+    firsts = first_words(data, words)
+    edges = np.append(firsts, len(words.starts))
+    begin, end, counts = windows(np.searchsorted(firsts, words.first), lines, short=False)
+    # Lines are hashed one by one, so the same words broken otherwise are another run.
+    of_lines = hash_runs(hash_runs(words.hashes, firsts, edges[1:]), begin, end)
+    text, start, size = np.repeat(np.arange(len(counts)), counts), edges[begin], edges[end] - edges[begin]
+
+    begin, end, counts = windows(words.first, WORDS, short=False)
+    if len(begin):
+        parts = np.arange(len(words.starts) - PART + 1)
+        keys = least_of(hash_runs(words.hashes, parts, parts + PART), WORDS - PART + 1)[begin]
+        owner, place = np.repeat(np.arange(len(counts)), counts), np.arange(len(begin))
+        fresh = np.ones(len(begin), bool)
+        fresh[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
+        # A text that repeats itself at short intervals keeps one key; its pieces end before they hold a run twice.
+        fresh |= (place - np.maximum.accumulate(np.where(fresh, place, 0))) % WORDS == 0
+        head = np.flatnonzero(fresh)
+        last = np.append(head[1:], len(begin)) - 1
+        whole, hashes = hash_runs(words.hashes, begin[head], end[last]), hash_runs(words.hashes, begin, end)
+        text, start = np.concatenate([text, owner[head]]), np.concatenate([start, begin[head]])
+        size = np.concatenate([size, np.full(len(head), WORDS)])
+        keys, whole = np.concatenate([of_lines, keys[head]]), np.concatenate([of_lines, whole])
+        cuts = np.concatenate([np.arange(len(of_lines)), len(of_lines) + head, [len(of_lines) + len(hashes)]])
+        hashes = np.concatenate([of_lines, hashes])
+    else:
+        keys, whole, hashes, cuts = of_lines, of_lines, of_lines, np.arange(len(of_lines) + 1)
+    return Pieces(text, keys, whole, start - words.first[text], size, hashes, cuts)
+
+
+def _list_pieces(lines: int, runs: bool):
+    """A measure of texts: their pieces, with the hashes of single runs only if asked for."""
 
-def _make_windows(lines: int):
     def measure(data: np.ndarray, bounds: np.ndarray) -> dict[str, object]:
-        hashes, _, first = split_lines(data, bounds)
-        starts, ends, counts = windows(first, lines, short=False)
-        found = hash_runs(hashes, starts, ends).view(np.int64)
-        cuts = np.concatenate([[0], np.cumsum(counts)])
-        return {"windows": pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(found))}
+        found = find_pieces(data, bounds, lines)
+        columns = {
+            "key": pa.array(found.key.view(np.int64)),
+            "whole": pa.array(found.whole.view(np.int64)),
+            "start": pa.array(found.start, pa.int32()),
+            "size": pa.array(found.size, pa.int32()),
+            "runs": pa.array(np.diff(found.cuts), pa.int32()),
+        }
+        if runs:
+            hashes = pa.array(found.hashes.view(np.int64))
+            columns["hashes"] = pa.ListArray.from_arrays(pa.array(found.cuts, pa.int32()), hashes)
+        order = np.argsort(found.text, kind="stable")
+        cuts = np.searchsorted(found.text[order], np.arange(len(bounds)))
+        pieces = pa.StructArray.from_arrays(list(columns.values()), list(columns)).take(pa.array(order))
+        return {"pieces": pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pieces)}
 
     return measure
 
 
-def _remove(batches: Iterator[pa.RecordBatch], lines: int) -> Iterator[pa.RecordBatch]:
-    """Cut the covered lines out of each text; columns: row, text, places of repeated windows."""
+def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the covered words out of each text; columns: row, text, first words and sizes of repeated runs."""
     for batch in batches:
         texts, removed = batch.column(1).to_pylist(), []
-        for k, (text, places) in enumerate(zip(texts, batch.column(2).to_pylist(), strict=True)):
-            if not places:
+        for k, text in enumerate(texts):
+            if not batch.column(2)[k].is_valid:
                 removed.append(0)
                 continue
+            runs = batch.column(2)[k].values.to_numpy()
             data, bounds = utf8(pa.array([text]))
-            _, starts, _ = split_lines(data, bounds)
-            covered = np.zeros(len(starts), bool)
-            covered[(np.array(places)[:, None] + np.arange(lines)).ravel()] = True
-            edges = np.append(starts, len(data))
+            words = split_text(data, bounds)
+            change = np.zeros(len(words.starts) + 1, np.int64)
+            np.add.at(change, runs >> 32, 1)
+            np.add.at(change, (runs >> 32) + (runs & 0xFFFFFFFF), -1)
+            covered = np.cumsum(change)[:-1] > 0
+            turns = np.flatnonzero(np.diff(covered, prepend=True, append=True))
+            edges = np.append(words.starts, len(data))
             kept = [data[: edges[0]].tobytes()]
-            kept += [data[edges[i] : edges[i + 1]].tobytes() for i in np.flatnonzero(~covered)]
+            kept += [data[edges[a] : edges[b]].tobytes() for a, b in turns.reshape(-1, 2)]
             texts[k] = b"".join(kept).decode()
-            removed.append(int(covered.sum()))
+            removed.append(int(np.logical_or.reduceat(covered, first_words(data, words)).sum()))
         found = pa.StructArray.from_arrays(
             [pa.array(removed, pa.int64()), pa.array(texts, pa.string())], ["removed_lines", "text"]
         )
@@ -83,36 +181,66 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Every row as struct ``row`` (without its text) with struct ``found``: removed_lines and the text that is left.
 
-    The first place of a passage is the one with the smallest id, then the earliest
-    line. Windows that overlap their first place in the same text stay. Texts of
-    fewer than ``lines`` lines, null texts and rows with a null id stay as they are.
-    Ids identify the rows.
+    ``removed_lines`` counts the lines that lost words. The first place of a passage is
+    the one with the smallest id, then the earliest word. Runs that overlap their first
+    place in the same text stay. Texts of fewer than ``lines`` lines and ``WORDS`` words,
+    null texts and rows with a null id stay as they are. Ids identify the rows.
     """
-    places = (
-        measure_texts(docs, text_col, lambda: _make_windows(lines), "windows array<long>", [id_col])
-        .select(F.col("row").getField(id_col).alias("id"), F.posexplode("found.windows").alias("place", "hash"))
-        .where("id is not null")
+    known = docs.where(F.col(f"`{id_col}`").isNotNull())
+
+    def pieces(runs: bool) -> DataFrame:
+        shape = "key: long, whole: long, start: int, size: int, runs: int" + ", hashes: array<long>" * runs
+        found = measure_texts(known, text_col, lambda: _list_pieces(lines, runs), f"pieces array<struct<{shape}>>", [id_col])
+        found = found.select(F.col("row").getField(id_col).alias("id"), F.explode("found.pieces").alias("piece"))
+        return found.select("id", "piece.*")
+
+    # Written once, as both the filters and the join read it.
+    keys = cut(
+        pieces(False)
+        .groupBy("key")
+        .agg(
+            F.count(F.lit(1)).alias("_times"),
+            F.min(F.struct("id", "start")).alias("first"),
+            (F.min("whole") != F.max("whole")).alias("mixed"),
+        )
+        .where("_times > 1")
+        .select("key", "first", "mixed")
+    )
+    # Where all pieces of a key are equal, their runs are too.
+    equal = keys.where("not mixed").select("key", "first")
+    alike = (
+        may_occur(pieces(False), F.col("key"), equal.select("key"))
+        .join(equal, "key")
+        .where((F.col("id") != F.col("first.id")) | (F.col("start") >= F.col("first.start") + F.col("size")))
+        .select("id", "start", (F.col("size") + F.col("runs") - 1).alias("size"))
     )
-    # Written once, as both the filter and the join read it.
-    repeated = cut(
-        places.groupBy("hash")
-        .agg(F.count(F.lit(1)).alias("_times"), F.min(F.struct("id", "place")).alias("first"))
+    # The others are compared run by run.
+    mixed = may_occur(pieces(True), F.col("key"), keys.where("mixed").select("key"))
+    runs = cut(mixed.select("id", "start", "size", "hashes")).select(
+        "id", "start", "size", F.posexplode("hashes").alias("_at", "hash")
+    )
+    runs = runs.select("id", "hash", "size", (F.col("start") + F.col("_at")).alias("start"))
+    repeated = (
+        runs.groupBy("hash")
+        .agg(F.count(F.lit(1)).alias("_times"), F.min(F.struct("id", "start")).alias("first"))
         .where("_times > 1")
         .select("hash", "first")
     )
+    single = (
+        runs.join(repeated, "hash")
+        .where((F.col("id") != F.col("first.id")) | (F.col("start") >= F.col("first.start") + F.col("size")))
+        .select("id", "start", "size")
+    )
     later = (
-        may_occur(places, F.col("hash"), repeated.select("hash"))
-        .join(repeated, "hash")
-        .where((F.col("id") != F.col("first.id")) | (F.col("place") >= F.col("first.place") + lines))
-        .groupBy("id")
-        .agg(F.collect_set("place").alias("places"))  # at most one for each line of the text
-        .withColumnRenamed("id", "_id")
+        alike.union(single)
+        .groupBy(F.col("id").alias("_id"))
+        # At most two for each word of the text: where a run begins, and its words in the lower half.
+        .agg(F.collect_list(F.shiftleft(F.col("start").cast("long"), 32) + F.col("size")).alias("runs"))
     )
     others = [c for c in docs.columns if c != text_col]
     texts = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"), F.col(f"`{text_col}`").alias("text")
     )
-    joined = texts.join(later, F.col("row").getField(id_col) == F.col("_id"), "left").select("row", "text", "places")
+    joined = texts.join(later, F.col("row").getField(id_col) == F.col("_id"), "left").select("row", "text", "runs")
     found = T.StructType.fromDDL("found struct<removed_lines: bigint, text: string>")
-    shape = T.StructType([joined.schema["row"], *found])
-    return joined.mapInArrow(lambda batches: _remove(batches, lines), shape)
+    return joined.mapInArrow(_remove, T.StructType([joined.schema["row"], *found]))

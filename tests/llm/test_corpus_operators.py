@@ -154,6 +154,58 @@ def test_later_passages_go_and_first_ones_stay(spark, none):
     assert line_dedup.remove_repeated_passages(none).count() == 0
 
 
+def test_long_passages_go_wherever_they_begin_and_end(spark):
+    # Made-up words; the passages have no sentence ends, or the stops of other scripts.
+    def words(mark, n):
+        return " ".join(f"{mark}{k}" for k in range(n))
+
+    plain, short = words("p", 51), words("s", 50)
+    hindi = " ".join(f"{words(m, 2)}।" for m in "xyz")
+    chinese = "".join(chr(0x4E00 + 7 * k) for k in range(60))
+    circle = " ".join([words("c", 3)] * 40)
+    rows = [
+        (1, f"{words('a', 9)} {plain} {words('b', 70)}. {short} end"),
+        (2, f"Begins {plain} ends. {short} stays"),
+        (3, f"{hindi} {chinese}"),
+        (4, f"one। {hindi} two 前{chinese}后"),
+        (5, circle),
+        (6, f"{words('d', 80)} {words('b', 70)}."),
+    ]
+    found = line_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = {r.doc_id: r.text for r in found.select("row.doc_id", "found.text").collect()}
+    assert got == {
+        1: rows[0][1],
+        2: f"Begins ends. {short} stays",
+        3: rows[2][1],
+        4: "one। two 前后",
+        5: " ".join(circle.split()[:51]) + " ",
+        6: f"{words('d', 80)} ",
+    }
+
+
+def test_repeated_runs_equal_a_search_word_by_word(spark):
+    # Random words made up for the test, with passages of 40 to 90 words copied to random places.
+    draw, rows = random.Random(6), []
+    for k in range(60):
+        own = [f"v{draw.randrange(500)}" for _ in range(draw.randint(20, 200))]
+        for _ in range(2 if k else 0):
+            other, at = draw.choice(rows)[1].split(), draw.randrange(len(own))
+            begin = draw.randrange(len(other))
+            own[at:at] = other[begin : begin + draw.randint(40, 90)]
+        rows.append((k, " ".join(own)))
+    first, left = {}, {}
+    for k, text in rows:
+        w = text.split()
+        gone = set()
+        for p in range(len(w) - 50):
+            doc, place = first.setdefault(tuple(w[p : p + 51]), (k, p))
+            if doc != k or p >= place + 51:
+                gone |= set(range(p, p + 51))
+        left[k] = [x for p, x in enumerate(w) if p not in gone]
+    found = line_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    assert {r.doc_id: r.text.split() for r in found.select("row.doc_id", "found.text").collect()} == left
+
+
 def test_licence_phrases_and_statements(spark, none):
     filler = " ".join(f"f{k}" for k in range(70))
     rows = [
