@@ -29,8 +29,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return near_dedup.keep_representatives(docs, near_dedup.near_duplicate_components(docs))
+    """One document of each group of near copies, which share four fifths of their runs of words or more."""
+    return near_dedup.keep_representatives(docs, near_dedup.near_duplicate_components(docs, threshold=0.8))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

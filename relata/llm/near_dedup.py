@@ -38,8 +38,8 @@ from relata.llm.text import (
 from relata.sources.workdir import cut
 
 SHINGLE = 5
-#: Registers, in bands of ROWS: a pair of similarity 0.85 shares no band once in 26,000 times.
-REGISTERS, ROWS = 256, 8
+#: Registers, and how often at most a pair at the threshold may share no band of them.
+REGISTERS, MISSED = 256, 1 / 25_000
 #: Base of the logarithms and rate of the exponentials; 8 bits then cover sets up to a hundred million.
 BASE, RATE = 1.11, 20.0
 #: How far below the threshold an estimate may lie for the full sets to be compared: over three deviations.
@@ -48,6 +48,12 @@ MARGIN = 0.07
 BLOCK = 1000
 
 
+def band_rows(threshold: float) -> int:
+    """The most registers in a band with which pairs at the threshold are still found: 8 for 0.85, 6 for 0.8."""
+    fit = [r for r in range(1, 17) if (1 - threshold**r) ** (REGISTERS // r) <= MISSED]
+    return max(fit, default=1)
+
+
 def distinct_shingles(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the distinct shingles of each text, sorted within it, and their number per text.
 
@@ -111,11 +117,11 @@ def likely_similarity(larger, smaller, equal, n_first, n_second) -> np.ndarray:
     return (low + high) / 2
 
 
-def make_comparer(threshold: float, apart: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def make_comparer(threshold: float, rows: int, apart: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Compare the classes of each piece of a candidate group; pieces arrive as consecutive rows.
 
     Gives pairs (a, b) that are likely similar: with ``apart``, all those in different
-    components that no lower band finds too, else each member's best earlier one.
+    components that no lower band of ``rows`` registers finds too, else each member's best earlier one.
     """
 
     def pairs(ids, counts, sketches, comps, halves, band):
@@ -136,7 +142,7 @@ def make_comparer(threshold: float, apart: bool) -> Callable[[Iterator[pa.Record
             larger = (mine > theirs).sum(1)
             guess = likely_similarity(larger, REGISTERS - larger - equal, equal, float(counts[i]), counts[others] * 1.0)
             if apart:
-                same = (theirs == mine).reshape(len(others), -1, ROWS).all(2)
+                same = (theirs == mine)[:, : REGISTERS // rows * rows].reshape(len(others), -1, rows).all(2)
                 others = others[(guess >= threshold) & (same.argmax(1) == band)]
             else:
                 others = others[[guess.argmax()]] if guess.max() >= threshold else others[:0]
@@ -192,7 +198,7 @@ def _candidates(groups: DataFrame, classes: DataFrame, threshold: float, apart:
     return (
         pieces.repartition("piece")
         .sortWithinPartitions("piece", "id")
-        .mapInArrow(make_comparer(threshold - MARGIN, apart), "a long, b long")
+        .mapInArrow(make_comparer(threshold - MARGIN, band_rows(threshold), apart), "a long, b long")
         .distinct()
     )
 
@@ -252,9 +258,10 @@ def near_duplicate_components(
     classes = cut(classes)
     alone = classes.select("id", "n_shingles", "registers", F.col("id").alias("component"))
 
+    size = band_rows(threshold)
     bands = F.transform(
-        F.sequence(F.lit(0), F.lit(REGISTERS // ROWS - 1)),
-        lambda k: F.xxhash64(k, F.substring("registers", k * ROWS + 1, F.lit(ROWS))),
+        F.sequence(F.lit(0), F.lit(REGISTERS // size - 1)),
+        lambda k: F.xxhash64(k, F.substring("registers", k * size + 1, F.lit(size))),
     )
     rows = classes.select("id", F.posexplode(bands).alias("band", "group"))
     groups = (

@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from relata.llm import (
     components,
     decontaminate,
@@ -90,6 +91,15 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(docs, texts, none):
     assert near_dedup.near_duplicate_components(none).count() == 0
 
 
+def test_pipeline_drops_near_copies_from_four_fifths_on(spark):
+    words = [f"n{k}" for k in range(100)]
+    # Two changed words leave 86 of 106 runs shared, three leave 81 of 111.
+    texts = [" ".join("x" if k in changed else w for k, w in enumerate(words)) for changed in ((), (30, 60), (20, 50, 80))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs.where("doc_id < 2"), "").collect()} == {0}
+    assert corpus_pipeline.drop_near_copies(spark, docs.where("doc_id != 1"), "").count() == 2
+
+
 def test_estimated_similarity_is_close():
     draw = np.random.default_rng(1)
     words = [str(x) for x in draw.integers(0, 10**9, 1200)]
