@@ -42,8 +42,9 @@ SHINGLE = 5
 REGISTERS, MISSED = 256, 1 / 25_000
 #: Base of the logarithms and rate of the exponentials; 8 bits then cover sets up to a hundred million.
 BASE, RATE = 1.11, 20.0
-#: How far below the threshold an estimate may lie for the full sets to be compared: over three deviations.
-MARGIN = 0.07
+#: How far below the threshold an estimate may lie for the full sets to be compared: over four deviations,
+#: so that estimates lose no more pairs than the bands do.
+MARGIN = 0.12
 #: Classes compared in one piece of a candidate group; larger groups are dealt out as pairs of blocks.
 BLOCK = 1000
 

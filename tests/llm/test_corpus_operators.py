@@ -113,6 +113,21 @@ def test_estimated_similarity_is_close():
     assert abs(guess[0] - 900 / 1100) < 0.08
 
 
+@pytest.mark.parametrize("threshold", [0.8, 0.85])
+def test_estimates_lose_no_more_pairs_than_bands(threshold):
+    # Registers as two sets of equal size have them, drawn for 20,000 pairs of 400 runs at the threshold.
+    draw, pairs = np.random.default_rng(3), 20_000
+    shape, own = (pairs, near_dedup.REGISTERS), 200 * (1 - threshold)
+    both = draw.exponential(1 / (400 * threshold), shape)
+    a, b = (
+        np.floor(1 - np.log(np.minimum(both, draw.exponential(1 / own, shape))) / np.log(near_dedup.BASE)) for _ in "ab"
+    )
+    larger, equal, size = (a > b).sum(1), (a == b).sum(1), np.full(pairs, 400 * threshold + own)
+    guess = near_dedup.likely_similarity(larger, near_dedup.REGISTERS - larger - equal, equal, size, size)
+    least = threshold - near_dedup.MARGIN
+    assert ((guess < least) | (equal < (least - 0.05) * near_dedup.REGISTERS)).sum() <= 1
+
+
 @pytest.mark.parametrize("block", [10**6, 20])
 def test_benchmark_spans_equal_a_search_word_by_word(spark, docs, texts, none, block):
     long = PLAIN.findall(lower(texts[51]))
