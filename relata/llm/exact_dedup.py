@@ -77,3 +77,11 @@ def mark_duplicates(
             keep.eqNullSafe(own).alias("kept"),
         ).alias("found"),
     )
+
+
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of each text, also where rows repeat both id and text or have no id."""
+    kept = mark_duplicates(docs, id_col, text_col).where("found.kept")
+    # Only texts that several rows share can be left twice; the others aren't shuffled.
+    shared = kept.where("found.group_size > 1").select("row", "found.text_sha256").dropDuplicates(["text_sha256"])
+    return kept.where("found.group_size = 1").select("row.*").union(shared.select("row.*"))

@@ -69,6 +69,13 @@ def test_exact_duplicates_keep_the_largest_id(docs, texts, none):
     assert exact_dedup.mark_duplicates(none).count() == 0
 
 
+def test_pipeline_keeps_one_row_of_repeated_ids_and_missing_ids(spark):
+    rows = [(1, "a b"), (2, "A b"), (2, "a b"), (None, "c"), (None, "c"), (None, "d"), (3, "e"), (4, None), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id, lower(r.text)) for r in corpus_pipeline.drop_copies(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([(2, "a b"), (None, "c"), (None, "d"), (3, "e"), (4, "")], key=str)
+
+
 def test_near_duplicates_equal_a_comparison_of_all_pairs(docs, texts, none):
     sets, parent = [], list(range(len(texts)))
     for t in texts:
