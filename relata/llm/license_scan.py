@@ -23,12 +23,40 @@ from relata.llm.text import NOT_ALPHANUMERIC, ascii_lower
 
 
 class Template(NamedTuple):
-    """A statement to look for. ``exact`` asks for its words one after another in a block."""
+    """A statement to look for. ``exact`` asks for its words one after another in a block.
+
+    ``proof`` is a regular expression for the words that tell a licence from its siblings;
+    it has to occur in the block's words, joined by single spaces.
+    """
 
     label: str
     text: str
     share: float = 0.8
     exact: bool = False
+    proof: str = ""
+
+
+def _gpl(version: int) -> tuple[Template, ...]:
+    """The version is the first one named after the licence, or stands right before it."""
+    name = "gnu general public license"
+    proof = rf"\b{name}( (?!version )\S+)* version {version}\b|\bversion {version}( 0)? of the {name}\b"
+    openings = ("licensed under the", "free software you can redistribute it under the terms of the")
+    return tuple(Template(f"gpl-{version}", f"{o} {name} version {version}", proof=proof) for o in openings)
+
+
+def _creative_commons() -> tuple[Template, ...]:
+    """One statement for each set of conditions, told apart by what follows the word attribution."""
+    nc, sa, nd = "non ?commercial", "share ?alike", "no ?deriv[a-z]*"
+    kinds = (
+        ("cc-by", "", rf"(?!{nc}|{sa}|{nd})\S"),
+        ("cc-by-nc", "noncommercial", rf"{nc} (?!{sa}|{nd})\S"),
+        ("cc-by-sa", "sharealike", sa),
+        ("cc-by-nd", "noderivatives", nd),
+        ("cc-by-nc-sa", "noncommercial sharealike", f"{nc} {sa}"),
+        ("cc-by-nc-nd", "noncommercial noderivatives", f"{nc} {nd}"),
+    )
+    text = "this work is licensed under a creative commons attribution {} 4 0 international license"
+    return tuple(Template(label, text.format(more), proof=rf"\battribution {proof}") for label, more, proof in kinds)
 
 
 #: The short phrases that name a licence beyond doubt.
@@ -41,10 +69,10 @@ PHRASES = (
 STATEMENTS = (
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     Template("apache-2", "licensed under the apache license version 2 0 you may not use this file except in compliance"),
-    Template("gpl-3", "licensed under the gnu general public license version 3"),
-    Template("gpl-3", "free software you can redistribute it under the terms of the gnu general public license version 3"),
+    *_gpl(3),
+    *_gpl(2),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    Template("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
+    *_creative_commons(),
     Template("all-rights-reserved", "all rights reserved no part may be reproduced without prior written permission"),
 )
 
@@ -86,10 +114,10 @@ def scan_licenses(
         least = math.ceil(t.share * len(ordered) - 1e-9)
         for place, word in enumerate(ordered[: len(ordered) - least + 1]):
             rare.add(word)
-            rows.append((k, word, len(ordered) - place, least, ordered, words, t.exact))
+            rows.append((k, word, len(ordered) - place, least, ordered, words, t.exact, t.proof))
     prefixes = docs.sparkSession.createDataFrame(
         rows,
-        "template int, word string, _left int, _least int, _set array<string>, _phrase array<string>, _exact boolean",
+        "template int, word string, _left int, _least int, _set array<string>, _phrase array<string>, _exact boolean, _proof string",
     )
     known = F.array(*[F.lit(w) for w in sorted(ranks, key=ranks.__getitem__)])
 
@@ -99,7 +127,12 @@ def scan_licenses(
     blocks = (
         texts.where(F.arrays_overlap("_words", F.array(*[F.lit(w) for w in sorted(rare)])))
         .select("_key", "_words", F.explode(starts).alias("_start"))
-        .select("_key", "_start", F.slice("_words", F.col("_start") + 1, F.lit(BLOCK)).alias("_block"))
+        .select(
+            "_key",
+            "_start",
+            F.slice("_words", F.col("_start") + 1, F.lit(BLOCK)).alias("_block"),
+            (F.col("_start") + BLOCK >= F.size("_words")).alias("_ends"),
+        )
         # The block's template words, rarest first.
         .withColumn("_held", F.array_intersect(known, "_block"))
     )
@@ -110,6 +143,8 @@ def scan_licenses(
         .where(F.least(F.size("_held") - F.col("_at"), F.col("_left")) + F.least("_at", F.size("_set") - F.col("_left")) >= F.col("_least"))
         .withColumn("_common", F.size(F.array_intersect("_held", "_set")))
         .where("_common >= _least")
+        # A full stop marks the end of the text, which a block's end isn't.
+        .where((F.col("_proof") == "") | F.regexp_like(F.concat(F.array_join("_block", " "), F.when(F.col("_ends"), " .").otherwise("")), F.col("_proof")))
     )
     length = F.size("_phrase")
     exact = F.filter(

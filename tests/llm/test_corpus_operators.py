@@ -255,6 +255,27 @@ def test_licence_phrases_and_statements(spark, none):
     assert license_scan.scan_licenses(none).count() == 0
 
 
+def test_sibling_licences_are_told_apart(spark):
+    work = "This work is licensed under a Creative Commons Attribution"
+    gpl = "GNU General Public License"
+    rows = [
+        (f"licensed under the {gpl} version 2", {"gpl-2"}),
+        (f"licensed under the {gpl}, version 3. Not version 2.", {"gpl-3"}),
+        (f"Licensed under version 2 of the {gpl}", {"gpl-2"}),
+        ("licensed under the GNU Lesser General Public License version 3", set()),
+        (f"{work} 4.0 International License", {"cc-by"}),
+        (f"{work}-NonCommercial 4.0 International License", {"cc-by-nc"}),
+        (f"{work}-ShareAlike 3.0 International License", {"cc-by-sa"}),
+        (f"{work}-NoDerivatives 4.0 International License", {"cc-by-nd"}),
+        (f"{work}-NonCommercial-ShareAlike 4.0 International License", {"cc-by-nc-sa"}),
+        (f"{work}-NonCommercial 4.0 International License. {'x ' * 90} {work} 4.0 International License", {"cc-by", "cc-by-nc"}),
+    ]
+    docs = spark.createDataFrame([(k, t) for k, (t, _) in enumerate(rows)], "doc_id long, text string")
+    templates = license_scan.PHRASES + license_scan.STATEMENTS
+    got = {r.id: {templates[m.template].label for m in r.matches or []} for r in license_scan.scan_licenses(docs).collect()}
+    assert got == {k: labels for k, (_, labels) in enumerate(rows)}
+
+
 def test_aliases_share_decisions_and_allow_wins(spark):
     pages = [(1, "http://a.bad.org/x"), (2, "http://b.org/y"), (3, "http://c.org"), (4, None), (5, "HTTP://BAD.org/ok/1?q"), (6, "none")]
     links = [("http://a.bad.org/x", "http://b.org/y"), ("http://m.org", "http://c.org"), ("http://m.org", "http://bad.org/ok/"), ("http://m.org", "http://bad.org/no")]
