@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +16,15 @@ from relata.llm import (
     mixing,
     near_dedup,
     quality,
+    secret_scan,
     toxicity,
     url_filter,
+    vector_codes,
+    whitening,
 )
 from relata.llm.labelled import fold
 from relata.sources.tables import table_path
+from relata.sources.workdir import cut
 
 #: Weights that sources take in turn, the share of all words the mix holds, and the most a document repeats.
 MIX = {"weights": (3.0, 1.0, 2.0), "share": 1.5, "most_repeats": 2.0}
@@ -162,3 +168,63 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select(
         "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), F.col("lang").alias("lang_pred"), "score"
     )
+
+
+def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every usable embedding its code of 16 codebook entries and what the code gets wrong."""
+    vectors = _table(spark, base_dir, "embeddings")
+    codebooks = vector_codes.fit_codebooks(vectors)
+    # Written once, as both the rows and the totals of the labels need them.
+    coded = cut(vector_codes.encode_vectors(vectors, codebooks, keep=["vec_id", "label"]).select("row.*", "found.*"))
+    totals = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    numbers = [] if codebooks is None else codebooks.ravel().tolist()
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of")), "left").select(
+        "vec_id",
+        F.array_join(F.transform("code", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(",".join(map(str, numbers)).encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def secret_places(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every document the secrets its text gives away, by notation and by decoded structure."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    found = secret_scan.find_secrets(docs, keep=["doc_id"]).select("row.doc_id", "found.secrets")
+    kinds = [p.kind for p in secret_scan.PATTERNS]
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def of(*kinds):
+        return F.filter("secrets", lambda s: s.kind.isin(*kinds))
+
+    return found.select(
+        "doc_id",
+        *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
+        F.sha2(listed(of(*kinds)), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every usable embedding its whitened value in each of the four main directions.
+
+    ``deviation`` is null where it exceeds 64 bits, which takes millions of vectors;
+    ``deviation_exact`` holds it in any case.
+    """
+    vectors = _table(spark, base_dir, "embeddings")
+    model = whitening.fit_whitening(vectors, components=4)
+    found = whitening.whiten_vectors(vectors, model, keep=["vec_id"])
+    rows = found.select("row.vec_id", "found.deviation", F.posexplode("found.whitened").alias("place", "whitened"))
+    explained = F.array(*[F.lit(float(x)) for x in (model.explained if model else [0.0])])
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).cast("int").alias("component"),
+        F.lit(model.count if model else 0).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(model.identity_error if model else 0.0).alias("identity_error"),
+        F.col("deviation").alias("deviation_exact"),
+    )
