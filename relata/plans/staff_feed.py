@@ -172,9 +172,10 @@ def merge_summary(*parts: DataFrame) -> DataFrame:
     return merged.where(F.col("headcount") > 0)
 
 
-def summary_view(summary: DataFrame) -> DataFrame:
-    """The published summary: the salary total is NULL when no salary is known."""
+def summary_view(summary: DataFrame, *keys: str) -> DataFrame:
+    """The published summary, after any further ``keys``: the salary total is NULL when no salary is known."""
     return summary.select(
+        *keys,
         "dept_id",
         F.col("headcount").cast("long").alias("headcount"),
         F.when(F.col("_sal_n") > 0, F.col("_sal_sum")).cast("decimal(20,2)").alias("total_sal"),
