@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relata.functions import full_name, is_active
-from relata.operators.hierarchy import descend
+from relata.operators.hierarchy import descend, totals_below
 from relata.plans.common import staff
 
 # Separator between names on a path, and the longest path kept.
@@ -80,3 +80,38 @@ def org_unreachable_staff(spark: SparkSession, base_dir: str) -> DataFrame:
         "emp_id",
         F.when(F.col("_missing"), F.lit("missing_manager")).otherwise(F.lit("cycle")).alias("reason"),
     )
+
+
+def manager_team_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every manager's whole organisation: direct reports, all members, levels below, and payroll.
+
+    In a reporting circle everyone belongs to the others' teams. A payroll without any
+    known salary is NULL.
+    """
+    emps = staff(spark, base_dir).select("emp_id", "manager_id", "salary")
+    direct = emps.where("emp_id != manager_id").groupBy(F.col("manager_id").alias("emp_id")).agg(F.count(F.lit(1)).alias("direct_reports"))
+    people = emps.select(
+        "emp_id", "manager_id", F.coalesce("salary", F.lit(0)).alias("payroll"), F.col("salary").isNotNull().cast("int").alias("paid")
+    )
+    totals = totals_below(people, "emp_id", "manager_id", ["payroll", "paid"]).where("members > 0")
+    return totals.join(direct, "emp_id").select(
+        "emp_id",
+        "direct_reports",
+        F.col("members").alias("team_size"),
+        "levels",
+        F.when(F.col("paid") > 0, F.col("payroll")).cast("decimal(20,2)").alias("team_payroll"),
+    )
+
+
+MANAGER_TEAM_TOTALS_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT emp_id, manager_id, salary FROM employees),
+chain AS (
+  SELECT e.emp_id AS member, m.emp_id AS boss, m.manager_id AS next, 1 AS steps, [e.emp_id, m.emp_id] AS met
+  FROM e JOIN e m ON m.emp_id = e.manager_id WHERE m.emp_id <> e.emp_id
+  UNION ALL
+  SELECT c.member, m.emp_id, m.manager_id, c.steps + 1, list_append(c.met, m.emp_id)
+  FROM chain c JOIN e m ON m.emp_id = c.next WHERE NOT list_contains(c.met, m.emp_id))
+SELECT c.boss AS emp_id, count(*) FILTER (WHERE e.manager_id = c.boss) AS direct_reports, count(*) AS team_size,
+       max(c.steps) AS levels, CAST(sum(e.salary) AS DECIMAL(20,2)) AS team_payroll
+FROM chain c JOIN e ON e.emp_id = c.member GROUP BY c.boss
+"""
