@@ -153,3 +153,21 @@ def _places(ring: DataFrame, id_col: str) -> DataFrame:
         if rows.where("_found").isEmpty():
             return rows.select(id_col, F.col("_least.id").alias("_circle"), F.col("_least.steps").alias("_place"))
         reach *= 2
+
+
+def with_flag_above(nodes: DataFrame, id_col: str, parent_col: str, flag: str) -> DataFrame:
+    """``id_col`` of every node that is flagged or has a flagged node on its way up.
+
+    A circle without a flag stays unflagged, and so does what hangs on it. ``id_col`` is
+    unique. Pointers double their reach with each pass, and nodes that are settled drop out
+    of the search, so the passes follow the logarithm of the longest way to a flag.
+    """
+    rows = cut(nodes.select(id_col, F.col(parent_col).alias("_up"), F.coalesce(flag, F.lit(False)).alias("_hit")))
+    found = rows.where("_hit").count()
+    while True:
+        above = rows.select(F.col(id_col).alias("_up"), F.col("_up").alias("_next"), F.col("_hit").alias("_far"))
+        hit = F.col("_hit") | F.coalesce("_far", F.lit(False))
+        rows = cut(rows.join(above, "_up", "left").select(id_col, F.when(~hit, F.col("_next")).alias("_up"), hit.alias("_hit")))
+        before, found = found, rows.where("_hit").count()
+        if found == before:
+            return rows.where("_hit").select(id_col)

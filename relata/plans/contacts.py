@@ -109,6 +109,18 @@ FROM g
 """
 
 
+def contact_rule_flags(rows: DataFrame, emps: DataFrame) -> DataFrame:
+    """Contact rows with ``broken_rules``: one sheet for each known employee, and no value too long."""
+    per_emp = rows.groupBy("emp_id").agg(F.count(F.lit(1)).alias("_rows_per_emp"))
+    flagged = flag_orphans(rows.join(per_emp, "emp_id", "left"), "emp_id", emps, "emp_id", "_fk_emp")
+    return with_broken_rules(flagged, {
+        "uq_emp_id": F.col("_rows_per_emp") > 1,
+        "fk_emp": F.col("_fk_emp"),
+        "len_city": too_long("city", 50),
+        "len_zip_code": too_long(F.trim("zip_code"), 10),
+    })
+
+
 def load_contacts_normalized(spark: SparkSession, base_dir: str) -> DataFrame:
     """Split the contact sheet into details, phones and a zip lookup; reject broken sheets.
 
@@ -118,16 +130,7 @@ def load_contacts_normalized(spark: SparkSession, base_dir: str) -> DataFrame:
     are derived from them alone.
     """
     rows = contacts(spark, base_dir)
-    per_emp = rows.groupBy("emp_id").agg(F.count(F.lit(1)).alias("_rows_per_emp"))
-    flagged = rows.join(per_emp, "emp_id", "left")
-    flagged = flag_orphans(flagged, "emp_id", staff(spark, base_dir), "emp_id", "_fk_emp")
-    flagged = with_broken_rules(flagged.withColumn("zip_code", F.trim("zip_code")), {
-        "uq_emp_id": F.col("_rows_per_emp") > 1,
-        "fk_emp": F.col("_fk_emp"),
-        "len_city": too_long("city", 50),
-        "len_zip_code": too_long("zip_code", 10),
-    })
-    flagged = cut(flagged)
+    flagged = cut(contact_rule_flags(rows, staff(spark, base_dir)).withColumn("zip_code", F.trim("zip_code")))
     accepted = flagged.where("accepted")
     detail_cols = ["contact_id", "emp_id", "city", "zip_code", "birth_date"]
     accepted.select(*detail_cols).write.parquet(new_work_path(spark, "employee_details"))

@@ -116,9 +116,10 @@ def employee_rule_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     return with_broken_rules(flagged, rules)
 
 
-def project_rule_flags(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Project rows as stored with ``broken_rules`` over every project rule."""
+def project_rule_flags(spark: SparkSession, base_dir: str, distinct: bool = False) -> DataFrame:
+    """Project rows, as stored or each different one once, with ``broken_rules`` over every project rule."""
     proj = projects(spark, base_dir)
+    proj = proj.distinct() if distinct else proj
     dup = proj.groupBy("project_id").agg(F.count(F.lit(1)).alias("_rows_per_id"))
     flagged = proj.join(dup, "project_id")
     flagged = flag_shared(flagged, norm_text("project_name"), ["project_id"], "_uq_name")

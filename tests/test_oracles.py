@@ -5,9 +5,9 @@ import inspect
 import pytest
 
 from helpers import as_bag, duck
-from relata.plans import changes, contacts, hierarchy, integrity, layout, orders, projects, rollups, staff
+from relata.plans import changes, contacts, database_load, hierarchy, integrity, layout, orders, projects, rollups, staff
 
-MODULES = [staff, rollups, projects, orders, contacts, integrity, changes, layout, hierarchy]
+MODULES = [staff, rollups, projects, orders, contacts, integrity, changes, layout, hierarchy, database_load]
 
 
 def _pairs():
