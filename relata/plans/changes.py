@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relata.functions import is_active, norm_text
-from relata.operators.changes import DELETE, update_from_join, update_where
+from relata.operators.changes import DELETE, update_where
 from relata.plans.common import changes, contacts, departments, projects, staff
 from relata.plans.staff_feed import (
-    AUDIT_COLUMNS,
     EMPLOYEE_COLUMNS,
     EVENT_TIME_ORDER,
     StaffFeedJob,
@@ -29,6 +28,7 @@ from relata.plans.staff_feed import (
     summary_of,
     summary_view,
 )
+from relata.sources.table_set import TableSet
 from relata.sources.tables import read_table
 from relata.sources.workdir import cut, new_work_path
 
@@ -63,27 +63,31 @@ def apply_employee_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_feed_job(spark, base_dir, keep_summary=False).staff()
 
 
-def employee_audit_trail(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The audit rows insert, update and delete triggers would log, appended to the audit table."""
+def employee_audit_trail(spark: SparkSession, base_dir: str, tables: TableSet | None = None) -> DataFrame:
+    """The audit rows insert, update and delete triggers would log, appended to the audit table.
+
+    In an existing table set their ids go on from the last one stored; without one a new table begins.
+    """
+    tables = tables or TableSet(spark, new_work_path(spark, "employee_audit"))
+    last = tables.counter("audit_id")
     events = audit_events(_folded_feed(spark, base_dir).where(F.col("op") != "SNAPSHOT"))
-    audit = number_audit(events, EVENT_TIME_ORDER)
-    path = new_work_path(spark, "employee_audit")
-    audit.write.mode("append").parquet(path)
-    return spark.read.parquet(path).select(*AUDIT_COLUMNS)
+    audit = number_audit(events, EVENT_TIME_ORDER, start=last + 1)
+    tables.commit(added={"employee_audit": audit}, counters={"audit_id": last + audit.count()})
+    return audit
 
 
-def archive_deleted_employees(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows removed by applied DELETEs, as they stood before, with who and when."""
+def archive_deleted_employees(spark: SparkSession, base_dir: str, tables: TableSet | None = None) -> DataFrame:
+    """Rows removed by applied DELETEs, as they stood before, with who and when; appended to the archive of ``tables``."""
     folded = _folded_feed(spark, base_dir)
     deletes = folded.where((F.col("op") == DELETE) & F.col("_applied"))
     rows = deletes.select(
         "change_id", "emp_id", "_feed_before.*", "_rest_before.*",
         F.col("changed_at").alias("deleted_at"), F.col("changed_by").alias("deleted_by"),
     )
-    archive = rows.select("change_id", *EMPLOYEE_COLUMNS, "deleted_at", "deleted_by")
-    path = new_work_path(spark, "employee_archive")
-    archive.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    archive = cut(rows.select("change_id", *EMPLOYEE_COLUMNS, "deleted_at", "deleted_by"))
+    tables = tables or TableSet(spark, new_work_path(spark, "employee_archive"))
+    tables.commit(added={"employee_archive": archive})
+    return archive
 
 
 def dept_summary_materialized(
@@ -420,71 +424,6 @@ UNION ALL SELECT 'employee_changes', max(change_id), 1, 1 FROM employee_changes
 """
 
 
-
-# Columns of the employee-with-department view that reach the staff table.
-VIEW_WRITABLE = ["first_name", "last_name", "salary", "status"]
-
-
-def update_through_employee_view(
-    spark: SparkSession, staff_rows: DataFrame, edits: DataFrame, audit_folder: str | None = None
-) -> DataFrame:
-    """Route edits of the employee-with-department view to the staff table.
-
-    ``edits`` has emp_id and the view's columns (first_name, last_name, salary,
-    status, dept_name), one row per emp_id. Only the four staff columns are
-    written, by emp_id; dept_name edits are ignored. The new staff table goes to
-    a new folder and the UPDATE audit rows, logged when salary or status differ
-    (a NULL comparison is no difference; status ignores case and trailing
-    spaces), are appended to the audit table.
-    """
-    before = staff_rows.select("emp_id", F.col("salary").alias("_old_salary"), F.col("status").alias("_old_status"))
-    updated = update_from_join(staff_rows, edits.select("emp_id", *VIEW_WRITABLE), "emp_id", VIEW_WRITABLE)
-    updated = cut(updated)
-    updated.drop("_matched").write.parquet(new_work_path(spark, "staff_view_edits"))
-    changed = updated.where("_matched").join(before, "emp_id")
-    differs = (F.col("_old_salary") != F.col("salary")) | (norm_text("_old_status") != norm_text("status"))
-    out = changed.select(
-        "emp_id",
-        F.col("_old_salary").alias("old_salary"),
-        F.col("salary").alias("new_salary"),
-        F.col("_old_status").alias("old_status"),
-        F.col("status").alias("new_status"),
-        "dept_id",
-        F.coalesce(differs, F.lit(False)).alias("audit_logged"),
-    )
-    audit = out.where("audit_logged").select(
-        F.lit(None).cast("bigint").alias("change_id"), F.lit("UPDATE").alias("action"), "emp_id",
-        "old_salary", "new_salary", "old_status", "new_status",
-    )
-    audit.write.mode("append").parquet(audit_folder or new_work_path(spark, "employee_audit"))
-    return out
-
-
-def insert_through_public_view(
-    spark: SparkSession, view_rows: DataFrame, staff_folder: str | None = None
-) -> DataFrame:
-    """Route rows inserted into the public employee view to the staff table.
-
-    ``view_rows`` carries emp_id, first_name, last_name, status, dept_id and the
-    insert time ``changed_at``. Columns the view does not carry and that have no
-    default are NULL; hire_date and created_at take their defaults at insert
-    time. The new rows are appended to the staff table folder.
-    """
-    rows = view_rows.select(
-        *[c for c in view_rows.columns],
-        *[F.lit(None).cast(t).alias(c) for c, t in (
-            ("email", "string"), ("phone", "string"), ("job_title", "string"), ("salary", "decimal(10,2)"),
-            ("age", "int"), ("country_id", "int"), ("manager_id", "bigint"))],
-    ).withColumns({"hire_date": F.to_date("changed_at"), "created_at": F.col("changed_at")})
-    rows.select(*EMPLOYEE_COLUMNS).write.mode("append").parquet(staff_folder or new_work_path(spark, "staff"))
-    return rows
-
-
-def delete_through_public_view(staff_rows: DataFrame, deleted_view_rows: DataFrame) -> DataFrame:
-    """A delete through the public view removes the staff rows with those emp_ids."""
-    return staff_rows.join(deleted_view_rows.select("emp_id"), "emp_id", "left_anti")
-
-
 APPLY_COLUMN_DEFAULTS_SQL = """
 SELECT DISTINCT change_id, emp_id, status, CAST(changed_at AS DATE) AS hire_date, changed_at AS created_at,
        NULL::VARCHAR AS phone, NULL::VARCHAR AS job_title, NULL::INTEGER AS country_id
