@@ -8,15 +8,18 @@ candidates; their similarity is estimated by maximum likelihood from how many
 registers are larger, smaller and equal; and what looks similar enough is
 confirmed on the full sets.
 
-Large groups are handled without emitting their pairs. Equal sets are one class
-from the start. Within a group of candidates each class is first linked to its
-most similar earlier member only; once those links are confirmed, just the
-likely pairs that still lie in different components are looked at.
+Pairs never leave the task that finds them. Equal sets are one class from the start.
+The members of a candidate group travel with their full sets to one task, which
+compares them there and sends on only links that join two components. Groups too
+large for that are dealt out in blocks that share one member; only those that this
+leaves in several components have their blocks compared with each other.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +33,7 @@ from relata.llm.text import (
     hash_runs,
     measure_texts,
     scramble,
-    slices,
     split_words,
-    utf8,
     windows,
 )
 from relata.sources.workdir import cut
@@ -45,8 +46,8 @@ BASE, RATE = 1.11, 20.0
 #: How far below the threshold an estimate may lie for the full sets to be compared: over four deviations,
 #: so that estimates lose no more pairs than the bands do.
 MARGIN = 0.12
-#: Classes compared in one piece of a candidate group; larger groups are dealt out as pairs of blocks.
-BLOCK = 1000
+#: Classes, and shingles in all, that one block of a candidate group holds on average.
+BLOCK, BLOCK_SHINGLES = 1000, 1 << 21
 
 
 def band_rows(threshold: float) -> int:
@@ -70,18 +71,16 @@ def distinct_shingles(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[
 
 
 def make_sketcher(size: int) -> Callable[[np.ndarray, np.ndarray], dict[str, object]]:
-    """A measure of texts: number of shingles, a fingerprint of the set, and its registers."""
+    """A measure of texts: number of shingles, a digest of the whole set as its key, and its registers."""
     factors = np.random.default_rng(9).integers(0, 2**31, REGISTERS, np.uint32) * np.uint32(2) + np.uint32(1)
 
     def sketch(data: np.ndarray, bounds: np.ndarray) -> dict[str, object]:
         keys, counts = distinct_shingles(data, bounds, size)
         filled = np.flatnonzero(counts)
         least = np.zeros((REGISTERS, len(counts)), np.uint32)
-        prints = np.zeros(len(counts), np.uint64)
         if len(filled):
             firsts = (np.cumsum(counts) - counts)[filled]
             mixed = scramble(keys & np.uint64((1 << 52) - 1))
-            prints[filled] = np.add.reduceat(scramble(mixed), firsts)
             short = (mixed >> np.uint64(32)).astype(np.uint32)
             for k, factor in enumerate(factors):
                 least[k, filled] = np.minimum.reduceat(short * factor, firsts)
@@ -89,13 +88,32 @@ def make_sketcher(size: int) -> Callable[[np.ndarray, np.ndarray], dict[str, obj
         registers = np.clip(np.floor(1 - np.log(minima) / np.log(BASE)), 0, 255).astype(np.uint8)
         return {
             "n_shingles": counts,
-            "fingerprint": prints.view(np.int64),
+            "key": _digests(keys, counts),
             "registers": [r.tobytes() for r in registers],
         }
 
     return sketch
 
 
+def make_packer(size: int) -> Callable[[np.ndarray, np.ndarray], dict[str, object]]:
+    """A measure of texts: the key of the set, and the set itself as packed 64-bit hashes."""
+
+    def pack(data: np.ndarray, bounds: np.ndarray) -> dict[str, object]:
+        keys, counts = distinct_shingles(data, bounds, size)
+        return {"key": _digests(keys, counts), "shingles": _packed(keys, counts)}
+
+    return pack
+
+
+def _packed(keys: np.ndarray, counts: np.ndarray) -> list[bytes]:
+    hashes, ends = (keys & np.uint64((1 << 52) - 1)).tobytes(), 8 * np.cumsum(counts)
+    return [hashes[end - 8 * count : end] for end, count in zip(ends.tolist(), counts.tolist(), strict=True)]
+
+
+def _digests(keys: np.ndarray, counts: np.ndarray) -> list[bytes]:
+    return [hashlib.blake2b(packed, digest_size=16).digest() for packed in _packed(keys, counts)]
+
+
 def likely_similarity(larger, smaller, equal, n_first, n_second) -> np.ndarray:
     """The Jaccard similarity that makes the compared registers most likely, given both set sizes.
 
@@ -118,38 +136,53 @@ def likely_similarity(larger, smaller, equal, n_first, n_second) -> np.ndarray:
     return (low + high) / 2
 
 
-def make_comparer(threshold: float, rows: int, apart: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Compare the classes of each piece of a candidate group; pieces arrive as consecutive rows.
+def make_linker(threshold: float, rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Link the similar classes of each piece of a candidate group; pieces arrive as consecutive rows.
 
-    Gives pairs (a, b) that are likely similar: with ``apart``, all those in different
-    components that no lower band of ``rows`` registers finds too, else each member's best earlier one.
+    Pairs that look similar enough by their registers are compared on their full sets, unless
+    links found before already join them or a lower band of ``rows`` registers finds them
+    too. Only links that join two components come out: fewer than the piece has members.
     """
-
-    def pairs(ids, counts, sketches, comps, halves, band):
-        found_a, found_b = [], []
-        for i in range(1, len(ids)):
+    percent, least = round(threshold * 100), threshold - MARGIN
+
+    def links(sets, sketches, comps, halves, band):
+        counts = np.diff(sets.offsets)
+        codes = np.unique(sets.values, return_inverse=True)[1]
+        marked = np.zeros(len(codes), bool)
+        found = []
+        for i in range(1, len(counts)):
             # Blocks of two halves are only compared across; the others are compared whole.
             others = np.flatnonzero((comps[:i] != comps[i]) & ((halves[:i] != halves[i]) | (halves[i] == 2)))
-            close = counts[others] * 1.0 / counts[i]
+            close = counts[others] / counts[i]
             others = others[(close >= threshold) & (close <= 1 / threshold)]
             if not len(others):
                 continue
-            mine, theirs = sketches[i], sketches[others]
-            equal = (theirs == mine).sum(1)
-            near = equal >= (threshold - 0.05) * REGISTERS
-            others, theirs, equal = others[near], theirs[near], equal[near]
+            agree = sketches[others] == sketches[i]
+            equal = agree.sum(1)
+            first = agree[:, : REGISTERS // rows * rows].reshape(len(others), -1, rows).all(2).argmax(1)
+            near = (equal >= (least - 0.05) * REGISTERS) & (first == band)
+            others, equal = others[near], equal[near]
             if not len(others):
                 continue
-            larger = (mine > theirs).sum(1)
+            larger = (sketches[i] > sketches[others]).sum(1)
             guess = likely_similarity(larger, REGISTERS - larger - equal, equal, float(counts[i]), counts[others] * 1.0)
-            if apart:
-                same = (theirs == mine)[:, : REGISTERS // rows * rows].reshape(len(others), -1, rows).all(2)
-                others = others[(guess >= threshold) & (same.argmax(1) == band)]
-            else:
-                others = others[[guess.argmax()]] if guess.max() >= threshold else others[:0]
-            found_a += [ids[i]] * len(others)
-            found_b += ids[others].tolist()
-        return found_a, found_b
+            others = others[np.argsort(-guess, kind="stable")][: (guess >= least).sum()]
+            own = codes[sets.offsets[i] : sets.offsets[i + 1]]
+            marked[own] = True
+            # The likeliest one first, as a link to it often joins the rest as well.
+            for part in (others[:1], others[1:]):
+                part = part[comps[part] != comps[i]]
+                if not len(part):
+                    continue
+                members = np.concatenate([codes[sets.offsets[k] : sets.offsets[k + 1]] for k in part])
+                starts = np.cumsum([0, *counts[part][:-1]])
+                shared = np.add.reduceat(marked[members], starts, dtype=np.int64)
+                for k in part[100 * shared >= percent * (counts[i] + counts[part] - shared)]:
+                    if comps[k] != comps[i]:
+                        found.append((i, k))
+                        comps[comps == comps[k]] = comps[i]
+            marked[own] = False
+        return found
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pa.Table | None = None
@@ -161,71 +194,40 @@ def make_comparer(threshold: float, rows: int, apart: bool) -> Callable[[Iterato
             piece = table["piece"].to_numpy()
             cuts = np.concatenate([[0], np.flatnonzero(piece[1:] != piece[:-1]) + 1, [len(piece)]])
             held = table.slice(cuts[-2]) if batch else None  # the last piece may go on in the next batch
-            ids, counts, comps = (table[c].to_numpy() for c in ("id", "n_shingles", "component"))
-            halves, bands = table["half"].to_numpy(), table["band"].to_numpy()
-            sketches = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint8).reshape(len(table), -1)
-            a, b = [], []
             for start, end in zip(cuts[:-1], cuts[1:] if not batch else cuts[1:-1], strict=False):
-                own = slice(start, end)
-                more = pairs(ids[own], counts[own], sketches[own], comps[own], halves[own], bands[start])
-                a += more[0]
-                b += more[1]
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+                own = table.slice(start, end - start).combine_chunks()
+                keys = own["key"].combine_chunks()
+                comps = own["component"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
+                sketches = np.frombuffer(b"".join(own["registers"].to_pylist()), np.uint8).reshape(len(own), -1)
+                found = links(_sets(own["shingles"].to_pylist()), sketches, comps, own["half"].to_numpy(), own["band"][0].as_py())
+                ends = np.array(found, np.int64).reshape(-1, 2)
+                yield pa.RecordBatch.from_arrays([keys.take(pa.array(e)) for e in ends.T], ["a", "b"])
 
     return run
 
 
-def _and_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
-    yield from batches
-    yield None
+class _Sets(NamedTuple):
+    values: np.ndarray
+    offsets: np.ndarray
 
 
-def _candidates(groups: DataFrame, classes: DataFrame, threshold: float, apart: bool) -> DataFrame:
-    """Likely pairs within the candidate groups, by ``make_comparer``."""
-    members = groups.join(classes, "id")
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    # A group of one block is one piece; of more, one piece for each two blocks and each block alone.
-    block = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    pieces = (
-        members.withColumn("_block", block)
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumn(
-            "piece",
-            F.xxhash64("group", F.least("_block", "_other"), F.greatest("_block", "_other")),
-        )
-        .withColumn("half", F.when(F.col("_block") == F.col("_other"), 2).otherwise((F.col("_block") > F.col("_other")).cast("int")))
-        .select("piece", "band", "half", "id", "n_shingles", "component", "registers")
-    )
-    return (
-        pieces.repartition("piece")
-        .sortWithinPartitions("piece", "id")
-        .mapInArrow(make_comparer(threshold - MARGIN, band_rows(threshold), apart), "a long, b long")
-        .distinct()
-    )
+def _sets(packed: list[bytes]) -> _Sets:
+    return _Sets(np.frombuffer(b"".join(packed), np.uint64), np.cumsum([0, *[len(p) // 8 for p in packed]]))
 
 
-def _confirm(pairs: DataFrame, texts: DataFrame, threshold: float, size: int) -> DataFrame:
-    """The pairs whose full sets have at least the threshold's similarity."""
-    percent = round(threshold * 100)
+def _and_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
+    yield from batches
+    yield None
+
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            (first, edge), (second, other) = utf8(batch.column(2)), utf8(batch.column(3))
-            good = np.zeros(len(batch), bool)
-            for a, b in slices(edge + other, texts=2000):
-                sets = [
-                    distinct_shingles(data[at[a] : at[b]], at[a : b + 1] - at[a], size)
-                    for data, at in ((first, edge), (second, other))
-                ]
-                keys = np.sort(np.concatenate([sets[0][0], sets[1][0]]))
-                both = keys[1:][keys[1:] == keys[:-1]] >> np.uint64(52)
-                shared = np.bincount(both.astype(np.int64), minlength=b - a)
-                good[a:b] = (100 * shared >= percent * (sets[0][1] + sets[1][1] - shared)) & (shared > 0)
-            yield pa.RecordBatch.from_arrays([c.filter(pa.array(good)) for c in batch.columns[:2]], ["a", "b"])
-
-    left, right = (texts.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
+def _links(members: DataFrame, threshold: float) -> DataFrame:
+    """Confirmed links (a, b) within the pieces that the members of candidate groups are dealt to."""
+    columns = ["piece", "band", "half", "key", "component", "registers", "shingles"]
     return (
-        pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
+        members.select(*columns)
+        .repartition("piece")
+        .sortWithinPartitions("piece")
+        .mapInArrow(make_linker(threshold, band_rows(threshold)), "a binary, b binary")
     )
 
 
@@ -236,67 +238,110 @@ def near_duplicate_components(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """For every row: id, n_shingles, component_id and kept (true for the one that stands for its component).
+    """For every row: id, text_hash, n_shingles, component_id and kept (true for the one that stands for its component).
 
     Rows are linked when the Jaccard similarity of their sets of distinct shingles
     is at least ``threshold`` (a whole number of hundredths); ``component_id`` is the
     smallest id reachable. A text of fewer words than a shingle is one shingle; one
     without words is linked with nothing, as is a row with a null id, which is kept.
-    Ids are integers that identify the rows.
+    Different texts may share an id: ``text_hash`` tells them apart, and of those in one
+    component the one with the smallest hash is kept. Rows that repeat both are kept alike.
     """
-    measured = "n_shingles long, fingerprint long, registers binary"
-    own = F.col("row").getField(id_col).cast("long")
+    text = F.col(f"`{text_col}`")
+    rows = docs.select(
+        F.col(f"`{id_col}`").cast("long").alias("id"), F.xxhash64(F.coalesce(text, F.lit(""))).alias("text_hash"), text.alias("text")
+    )
+    measured = "n_shingles long, key binary, registers binary"
     sketched = cut(
-        measure_texts(docs, text_col, lambda: make_sketcher(shingle), measured, [id_col]).select(
-            own.alias("id"), "found.*"
-        )
+        measure_texts(rows, "text", lambda: make_sketcher(shingle), measured, ["id", "text_hash"]).select("row.*", "found.*")
     )
-    classes = (
+    # Equal sets are one class; what stands for it is the smallest of its rows.
+    classes = cut(
         sketched.where("n_shingles > 0 and id is not null")
-        .groupBy("fingerprint", "n_shingles")
-        .agg(F.min("id").alias("id"), F.first("registers").alias("registers"))
+        .groupBy("key")
+        .agg(
+            F.min(F.struct("id", "text_hash")).alias("first"),
+            F.count(F.lit(1)).alias("copies"),
+            *[F.first(c).alias(c) for c in ("n_shingles", "registers")],
+        )
+    )
+    groups = _candidate_groups(classes, band_rows(threshold))
+    wanted = groups.select("key").distinct().join(classes, "key").select("first.id")
+    sets = cut(
+        measure_texts(may_occur(rows, F.col("id"), wanted), "text", lambda: make_packer(shingle), "key binary, shingles binary", ["id"])
+        .select("found.*")
+        .join(groups.select("key").distinct(), "key", "left_semi")
+        .dropDuplicates(["key"])
     )
-    classes = cut(classes)
-    alone = classes.select("id", "n_shingles", "registers", F.col("id").alias("component"))
+    members = groups.join(classes.select("key", "registers"), "key").join(sets, "key")
 
-    size = band_rows(threshold)
+    # At first each member is in one block of its group, and one of them in all blocks, so that
+    # a large group of copies is linked without comparing its blocks with each other.
+    at = F.when(F.col("key") == F.col("anchor"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
+    dealt = members.withColumn("_block", F.explode(at)).withColumns(
+        {"piece": F.xxhash64("group", "_block"), "half": F.lit(2), "component": F.col("key")}
+    )
+    links = cut(_links(dealt, threshold))
+    parts = cut(connected_components(links).withColumnRenamed("node", "key"))
+
+    # What is left are large groups that still hold several components: there, every two blocks meet.
+    large = members.where("blocks > 1").join(parts, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    apart = large.groupBy("group").agg((F.min("component") != F.max("component")).alias("_apart")).where("_apart").select("group")
+    dealt = (
+        large.join(apart, "group", "left_semi")
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .where("_other != block")
+        .withColumns(
+            {
+                "piece": F.xxhash64("group", F.least("block", "_other"), F.greatest("block", "_other")),
+                "half": (F.col("block") > F.col("_other")).cast("int"),
+            }
+        )
+    )
+    across = cut(_links(dealt, threshold))
+    if not across.isEmpty():
+        parts = connected_components(links.union(across)).withColumnRenamed("node", "key")
+
+    # Only classes of several rows and linked ones need to know who stands for them.
+    shared = classes.join(parts, "key", "left").where("copies > 1 or component is not null")
+    shared = shared.select("key", F.coalesce("component", "key").alias("component"), "first")
+    stands = shared.join(shared.groupBy("component").agg(F.min("first").alias("stands")), "component").select("key", "stands")
+    own = F.struct("id", "text_hash")
+    kept = F.coalesce("stands", own) == own
+    return sketched.join(stands, (sketched["key"] == stands["key"]) & sketched["id"].isNotNull(), "left").select(
+        "id", "text_hash", "n_shingles", F.coalesce("stands.id", "id").alias("component_id"), kept.alias("kept")
+    )
+
+
+def _candidate_groups(classes: DataFrame, size: int) -> DataFrame:
+    """Members of the groups of classes that agree in a whole band of ``size`` registers.
+
+    Columns: group, band, key, anchor (the group's smallest key), blocks and block, as large
+    groups are dealt out in blocks that fit into memory.
+    """
     bands = F.transform(
         F.sequence(F.lit(0), F.lit(REGISTERS // size - 1)),
         lambda k: F.xxhash64(k, F.substring("registers", k * size + 1, F.lit(size))),
     )
-    rows = classes.select("id", F.posexplode(bands).alias("band", "group"))
+    rows = classes.select("key", "n_shingles", F.posexplode(bands).alias("band", "group"))
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
     groups = (
         rows.groupBy("band", "group")
-        .agg(F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("id")).alias("_who"))
+        .agg(
+            F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("key")).alias("_who"), F.min("key").alias("anchor"), blocks.alias("blocks")
+        )
         .where("members > 1")
     )
     # Bands often find the same members: one group of each kind is compared, that of the lowest band.
-    groups = groups.groupBy("_who", "members").agg(F.min(F.struct("band", "group")).alias("_of"))
-    groups = groups.select("_of.*", "members")
-    groups = cut(may_occur(rows, F.col("group"), groups.select("group")).join(groups, ["band", "group"]))
-
-    texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    texts = may_occur(texts, F.col("id"), groups.select("id"))
-    nearest = _confirm(_candidates(groups, alone, threshold, apart=False), texts, threshold, shingle)
-    links = cut(nearest)
-    parts = connected_components(links)
-    joined = classes.join(parts.withColumnRenamed("node", "id"), "id", "left").select(
-        "id", "n_shingles", "registers", F.coalesce("component", "id").alias("component")
-    )
-    across = _confirm(_candidates(groups, joined, threshold, apart=True), texts, threshold, shingle)
-    parts = connected_components(links.union(across))
-
-    ends = classes.join(parts.withColumnRenamed("node", "id"), "id", "left").select(
-        "fingerprint", "n_shingles", F.coalesce("component", "id").alias("component_id")
-    )
-    found = sketched.join(ends, ["fingerprint", "n_shingles"], "left")
-    component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
-    return found.select(
-        "id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept")
+    groups = groups.groupBy("_who", "members").agg(F.min(F.struct("band", "group", "anchor", "blocks")).alias("_of")).select("_of.*")
+    found = may_occur(rows, F.col("group"), groups.select("group")).join(groups, ["band", "group"])
+    return cut(
+        found.select("group", "band", "key", "anchor", "blocks", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int").alias("block"))
     )
 
 
-def keep_representatives(docs: DataFrame, found: DataFrame, id_col: str = "doc_id") -> DataFrame:
+def keep_representatives(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` without those that ``near_duplicate_components`` doesn't keep."""
-    dropped = found.where("not kept").select(F.col("id").alias("_dropped"))
-    return docs.join(dropped, F.col(f"`{id_col}`") == F.col("_dropped"), "left_anti")
+    dropped = found.where("not kept").select(F.col("id").alias("_dropped"), F.col("text_hash").alias("_text"))
+    same_text = F.xxhash64(F.coalesce(F.col(f"`{text_col}`"), F.lit(""))) == F.col("_text")
+    return docs.join(dropped, (F.col(f"`{id_col}`") == F.col("_dropped")) & same_text, "left_anti")

@@ -93,7 +93,8 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(docs, texts, none):
                 x, y = root(a), root(b)
                 parent[max(x, y)] = min(x, y)
     got = near_dedup.near_duplicate_components(docs)
-    assert {tuple(r) for r in got.collect()} == {(k, len(sets[k]), root(k), root(k) == k) for k in range(len(sets))}
+    rows = got.drop("text_hash").collect()
+    assert {tuple(r) for r in rows} == {(k, len(sets[k]), root(k), root(k) == k) for k in range(len(sets))}
     assert near_dedup.keep_representatives(docs, got).count() == len({root(k) for k in range(len(sets))})
     assert near_dedup.near_duplicate_components(none).count() == 0
 
@@ -342,3 +343,37 @@ def test_languages_quality_and_toxicity_are_learned(spark, none):
     assert {r.lang for r in language.identify_language(odd, model).select("found.lang").collect()} == {"und"}
     empty = quality.fit_quality(none, known.where("false"))
     assert {r[0] for r in quality.score_quality(odd, empty).select("found.score").collect()} == {0.5}
+
+
+def made_up_family(count, shared, changed, seed=6):
+    """Texts that have all but ``changed`` of their words in common, in places of their own."""
+    draw = random.Random(seed)
+    words = [f"n{k}" for k in range(shared)]
+    return [" ".join(f"x{d}" if k in places else w for k, w in enumerate(words)) for d in range(count) for places in [set(draw.sample(range(shared), changed))]]
+
+
+@pytest.mark.parametrize(("changed", "block"), [(1, 8), (2, 1000), (2, 8)])
+def test_links_grow_with_the_members_of_a_group_not_their_pairs(spark, monkeypatch, changed, block):
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
+    texts, written = made_up_family(60, 200, changed), []
+    links = near_dedup._links
+    monkeypatch.setattr(near_dedup, "_links", lambda *a: written.append(links(*a)) or written[-1])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = near_dedup.near_duplicate_components(docs).collect()
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in (t.split() for t in texts)]
+    parent = list(range(len(texts)))
+    for _ in texts:  # spread the smallest id along all links
+        for a in range(len(sets)):
+            for b in range(a):
+                if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                    parent[a] = parent[b] = min(parent[a], parent[b])
+    assert {r.id: r.component_id for r in found} == dict(enumerate(parent))
+    # Copies with two changed words are similar but not linked; 1,770 pairs look alike in each case.
+    assert sum(w.count() for w in written) < 6 * len(texts)
+
+
+def test_near_copies_leave_other_texts_under_the_same_id(spark):
+    first, copy, other = made_up_family(1, 80, 0)[0], made_up_family(1, 80, 1)[0], "something else entirely that nobody copied"
+    docs = spark.createDataFrame([(1, first), (2, copy), (2, other), (3, None), (3, None)], "doc_id long, text string")
+    got = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(1, first), (2, other), (3, None), (3, None)], key=str)
