@@ -277,7 +277,7 @@ def near_duplicate_components(
 
     # At first each member is in one block of its group, and one of them in all blocks, so that
     # a large group of copies is linked without comparing its blocks with each other.
-    at = F.when(F.col("key") == F.col("anchor"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
+    at = F.when(F.xxhash64("key") == F.col("anchor"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
     dealt = members.withColumn("_block", F.explode(at)).withColumns(
         {"piece": F.xxhash64("group", "_block"), "half": F.lit(2), "component": F.col("key")}
     )
@@ -316,7 +316,7 @@ def near_duplicate_components(
 def _candidate_groups(classes: DataFrame, size: int) -> DataFrame:
     """Members of the groups of classes that agree in a whole band of ``size`` registers.
 
-    Columns: group, band, key, anchor (the group's smallest key), blocks and block, as large
+    Columns: group, band, key, anchor (the smallest hash of a member's key), blocks and block, as large
     groups are dealt out in blocks that fit into memory.
     """
     bands = F.transform(
@@ -328,7 +328,10 @@ def _candidate_groups(classes: DataFrame, size: int) -> DataFrame:
     groups = (
         rows.groupBy("band", "group")
         .agg(
-            F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("key")).alias("_who"), F.min("key").alias("anchor"), blocks.alias("blocks")
+            F.count(F.lit(1)).alias("members"),
+            F.bit_xor(F.xxhash64("key")).alias("_who"),
+            F.min(F.xxhash64("key")).alias("anchor"),
+            blocks.alias("blocks"),
         )
         .where("members > 1")
     )
