@@ -92,11 +92,6 @@ def stream_audit_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _stream(spark, sf_dir, keep_audit=True).audit()
 
 
-def stream_dept_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The per-department summary kept current as change batches arrive."""
-    return _stream(spark, sf_dir, keep_summary=True).summary()
-
-
 def stream_change_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rule violations of arriving changes, routed to a quarantine table."""
     job = _stream(spark, sf_dir, screen=quarantine_screen(departments(spark, sf_dir)))

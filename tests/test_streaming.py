@@ -3,11 +3,13 @@
 import os
 
 from feed_replay import replay
-from helpers import write_table
-from relata.plans.staff_feed import EMPLOYEE_COLUMNS
+from helpers import as_bag, write_table
+from relata.plans.staff_feed import EMPLOYEE_COLUMNS, summary_of, summary_view
 from relata.sources.tables import SCHEMAS
-from relata.streaming.change_stream import feed_stream, run_staff_stream
+from relata.streaming import dept_summary
+from relata.streaming.change_stream import feed_stream, run_staff_stream, stream_apply_changes
 from test_change_feed import FEED, SNAPSHOT
+from test_history import summary
 
 
 def _land(spark, folder, rows, name):
@@ -64,3 +66,27 @@ def test_quarantine_stream_equals_batch_rule_check(spark, tmp_base):
     feed = spark.createDataFrame(FEED, SCHEMAS["employee_changes"]).dropDuplicates(["change_id"])
     want = sorted(tuple(r) for r in change_rule_violations(feed, depts).collect())
     assert got == want and got
+
+
+def test_summary_stream_goes_on_after_a_restart(spark, tmp_base):
+    landing, root = os.path.join(tmp_base, "landing"), os.path.join(tmp_base, "summary")
+    snap = spark.createDataFrame(SNAPSHOT, SCHEMAS["employees"])
+    _land(spark, landing, [r for r in FEED if r["batch_id"] <= 2], "part1")
+    dept_summary.run_summary_stream(spark, snap, feed_stream(spark, landing + "/*", 1), root)
+    _land(spark, landing, [r for r in FEED if r["batch_id"] >= 3], "part2")
+    _land(spark, landing, [r for r in FEED if r["batch_id"] == 2], "part3")  # delivered again
+    tables = dept_summary.run_summary_stream(spark, snap, feed_stream(spark, landing + "/*", 1), root)
+    state = replay(SNAPSHOT, FEED, order=("batch_id", "changed_at", "change_id"))[0]
+    want = {d: (n, total, active) for d, (n, total, active) in summary(state.values()).items()}
+    stored = dept_summary.stored_summary(tables)
+    assert {r.dept_id: (r.headcount, r.total_sal, r.active_cnt) for r in stored.collect()} == want
+    # A batch that was counted before leaves the summary as it is.
+    images = spark.createDataFrame([(1, 1, None, "active")], "sign int, dept_id int, salary decimal(10,2), status string")
+    dept_summary.add_to_summary(tables, images, epoch=0)
+    assert as_bag(dept_summary.stored_summary(tables).collect()) == as_bag(stored.collect())
+
+
+def test_summary_stream_equals_the_applied_staff_table(spark, odd_dir):
+    got = dept_summary.stream_dept_summary(spark, odd_dir).collect()
+    want = summary_view(summary_of(stream_apply_changes(spark, odd_dir))).collect()
+    assert as_bag(got) == as_bag(want)
