@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relata.functions import round_div
+from relata.sources.storage import path_of
 
 
 def _by_range(df: DataFrame, keys: Sequence[str], files: int | None) -> DataFrame:
@@ -115,24 +116,22 @@ def rebuild(spark: SparkSession, source: str, target: str, sort_key: str, target
 
 
 def reorganize(spark: SparkSession, source: str, target: str, target_rows: int) -> None:
-    """Merge only the files under ``target_rows`` into full files; copy the others.
+    """Merge only the files under ``target_rows`` into full files; the others stay where they are.
 
-    Large files are copied byte for byte with Hadoop's file system; the rows of
-    small files are read, merged into as few files as their count needs, and
-    written beside them.
+    ``target`` gets the merged files and a manifest that lists them together with the
+    large files of ``source``, which has to be kept. ``read_manifest`` reads the whole table.
     """
-    per_file = rows_per_file(spark, source).collect()  # one small row per file
-    small = [r.file_path for r in per_file if r.rows < target_rows]
-    large = [r.file_path for r in per_file if r.rows >= target_rows]
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    dst = jvm.org.apache.hadoop.fs.Path(target)
-    dst_fs = dst.getFileSystem(conf)
-    dst_fs.mkdirs(dst)
-    for f in large:
-        src = jvm.org.apache.hadoop.fs.Path(f)
-        jvm.org.apache.hadoop.fs.FileUtil.copy(src.getFileSystem(conf), src, dst_fs, dst, False, conf)
+    per_file = rows_per_file(spark, source)
+    is_small = F.col("rows") < target_rows
+    small = per_file.where(is_small).collect()  # names and row counts of the files to merge
+    files = per_file.where(~is_small)
     if small:
-        rows = sum(r.rows for r in per_file if r.rows < target_rows)
-        merged = spark.read.parquet(*small).coalesce(max(1, math.ceil(rows / target_rows)))
-        merged.write.mode("append").option("maxRecordsPerFile", target_rows).parquet(target)
+        merged = spark.read.parquet(*[path_of(r.file_path) for r in small]).coalesce(max(1, math.ceil(sum(r.rows for r in small) / target_rows)))
+        merged.write.option("maxRecordsPerFile", target_rows).parquet(f"{target}/merged")
+        files = files.unionByName(rows_per_file(spark, f"{target}/merged"))
+    files.write.parquet(f"{target}/manifest")
+
+
+def read_manifest(spark: SparkSession, target: str) -> DataFrame:
+    """The table that ``reorganize`` left at ``target``."""
+    return spark.read.parquet(*[path_of(r.file_path) for r in spark.read.parquet(f"{target}/manifest").collect()])

@@ -9,16 +9,17 @@ from __future__ import annotations
 
 import math
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from relata.functions import exact_avg, is_active
-from relata.operators import layout
+from relata.operators import layout, statistics
 from relata.operators.changes import delete_where
 from relata.plans.common import assignments, departments, staff
-from relata.sources.tables import read_table, table_path
+from relata.sources.tables import SCHEMAS, read_table, table_path
 from relata.sources.workdir import new_work_path
 
 # Rows per file the compaction jobs aim at.
@@ -255,36 +256,20 @@ def _as_text_expr(c, dtype: T.DataType):
     return c.cast("string")
 
 
-# Tables covered by the approximate statistics, and the HyperLogLog++ relative
-# standard deviation used (well inside a 5% error bound).
+# Tables covered by the approximate statistics.
 APPROX_TABLES = ["employees", "emp_projects", "employee_changes", "customer_orders"]
-APPROX_RSD = 0.015
 
 
-def table_statistics_approx(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Exact row and NULL counts with approximate distinct counts (HyperLogLog++).
+def table_statistics_approx(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Exact row and NULL counts with approximate distinct counts, merged from sketches kept per data file.
 
-    Each row is unpivoted into (column, 64-bit hash of the value) pairs and
-    aggregated per column, so one HyperLogLog sketch is kept per column and
-    task; partial sketches are merged after a shuffle of one row per column
-    and task.
+    With the same ``store`` later calls read only files that were added since.
     """
-    parts = []
-    for t in APPROX_TABLES:
-        df = read_table(spark, base_dir, t)
-        pairs = df.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"),
-                     F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("h"))
-            for c in df.columns
-        ])).alias("_p")).select("_p.*")
-        per_col = pairs.groupBy("column_name").agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.count_if(F.col("h").isNull()).alias("null_count"),
-            F.approx_count_distinct("h", APPROX_RSD).cast("double").alias("approx_distinct"),
-        )
-        parts.append(per_col.select(F.lit(t).alias("table_name"), "column_name", "row_count", "null_count",
-                                    "approx_distinct"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    store = store or new_work_path(spark, "table_statistics")
+    parts = [
+        statistics.merged_statistics(
+            statistics.refresh_statistics(spark, table_path(base_dir, t), SCHEMAS[t], f"{store}/{t}")
+        ).select(F.lit(t).alias("table_name"), "*")
+        for t in APPROX_TABLES
+    ]
+    return reduce(DataFrame.unionByName, parts)

@@ -8,6 +8,7 @@ bookkeeping pass through the Spark driver; table data never does.
 from __future__ import annotations
 
 import json
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -56,11 +57,6 @@ def read_json(spark: SparkSession, path: str) -> dict:
     return json.loads(text)
 
 
-def file_sizes(spark: SparkSession, path: str) -> list[tuple[str, int]]:
-    """(name, bytes) of the data files directly inside a folder."""
-    fs, p = _fs(spark, path)
-    return [
-        (str(s.getPath().getName()), int(s.getLen()))
-        for s in fs.listStatus(p)
-        if s.isFile() and not str(s.getPath().getName()).startswith(("_", "."))
-    ]
+def path_of(file_uri: str) -> str:
+    """The path that readers take, from the file name that scans report in their metadata, which is encoded."""
+    return unquote(file_uri)

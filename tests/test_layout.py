@@ -4,7 +4,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from relata.operators import layout
+from helpers import as_bag
+from relata.operators import layout, statistics
 from relata.plans import layout as plans
 from relata.sources.tables import read_table
 
@@ -48,12 +49,9 @@ def test_compaction_keeps_rows_and_rebuild_leaves_one_small_file_per_writer(spar
     orders = read_table(spark, small_dir, "customer_orders")
     orders.repartition(20).write.parquet(src)
     target = 1000
-    for name, job in (("reorg", lambda s, d: layout.reorganize(spark, s, d, target)),
-                      ("rebuild", lambda s, d: layout.rebuild(spark, s, d, "order_id", target))):
-        out = os.path.join(tmp_base, name)
-        job(src, out)
-        got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
-        assert got == sorted(tuple(r) for r in orders.collect())
+    out = os.path.join(tmp_base, "rebuild")
+    layout.rebuild(spark, src, out, "order_id", target)
+    assert as_bag(spark.read.parquet(out).collect()) == as_bag(orders.collect())
     per_file = layout.rows_per_file(spark, os.path.join(tmp_base, "rebuild")).collect()
     writers = max(1, orders.count() // target)
     assert sum(1 for r in per_file if r.rows < target) <= writers
@@ -89,3 +87,39 @@ def test_clustered_copy_keeps_null_dates_in_files_of_their_own(spark, tmp_base):
     ).collect()
     assert all(r.dated == 0 or r.undated == 0 for r in files)
     assert sum(r.dated for r in files) == 21 and sum(r.undated for r in files) == 7
+
+
+def test_reorganize_merges_small_files_and_leaves_large_ones_in_place(spark, tmp_base):
+    src, out = os.path.join(tmp_base, "some files"), os.path.join(tmp_base, "out")
+    spark.range(500).coalesce(1).write.parquet(src)
+    large = {r.file_path for r in layout.rows_per_file(spark, src).collect()}
+    spark.range(500, 590).repartition(9).write.mode("append").parquet(src)
+    layout.reorganize(spark, src, out, 100)
+    table = layout.read_manifest(spark, out)
+    assert sorted(r.id for r in table.collect()) == list(range(590))
+    files = {r.file_path for r in spark.read.parquet(f"{out}/manifest").collect()}
+    assert large < files and len(files) == 2
+    assert layout.rows_per_file(spark, f"{out}/merged").count() == 1
+
+
+def test_statistics_read_only_new_files_and_stay_close(spark, tmp_base, monkeypatch):
+    table, store, schema = os.path.join(tmp_base, "t"), os.path.join(tmp_base, "s"), "id long, name string, empty int"
+    read = []
+    summarise = statistics._summaries
+    monkeypatch.setattr(statistics, "_summaries", lambda df: read.append(df.count()) or summarise(df))
+    for start, end in ((0, 20_000), (15_000, 40_000), (0, 0)):
+        rows = spark.range(start, end).selectExpr("id", "nullif(concat('n', id % 7000), 'n0') AS name", "cast(NULL AS int) AS empty")
+        rows.coalesce(2).write.mode("append").parquet(table)
+        merged = statistics.merged_statistics(statistics.refresh_statistics(spark, table, schema, store))
+        got = {r.column_name: (r.row_count, r.null_count, r.approx_distinct) for r in merged.collect()}
+        stored = spark.read.parquet(table)
+        exact = stored.selectExpr("count(*) n", "count(DISTINCT id) id", "count(DISTINCT name) name", "count_if(name IS NULL) missing").first()
+        assert got["empty"] == (exact.n, exact.n, 0) and got["name"][:2] == (exact.n, exact.missing) and got["id"][1] == 0
+        assert abs(got["id"][2] / exact.id - 1) < 0.05 and abs(got["name"][2] / exact.name - 1) < 0.05
+    assert read == [20_000, 25_000]
+
+
+def test_statistics_of_an_empty_table(spark, tmp_base):
+    spark.range(0).write.parquet(f"{tmp_base}/t")
+    summaries = statistics.refresh_statistics(spark, f"{tmp_base}/t", "id long", f"{tmp_base}/s")
+    assert [tuple(r) for r in statistics.merged_statistics(summaries).collect()] == [("id", 0, 0, 0.0)]
