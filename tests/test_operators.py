@@ -44,17 +44,22 @@ def test_year_difference_counts_calendar_years(spark):
     assert [r[0] for r in df.select(years_between("2025-01-05", "d")).collect()] == [1, None]
 
 
-def test_band_join_broadcast_and_binned_paths_agree(spark):
-    bands = spark.createDataFrame(
-        [("P", Decimal("0.00"), Decimal("44999.49")), ("Q", Decimal("45000.50"), Decimal("90000.00"))],
-        "grade string, lo decimal(10,2), hi decimal(10,2)")
-    # Made-up values: a gap value, band edges, a NULL.
-    vals = spark.createDataFrame([(1, Decimal("44999.50")), (2, Decimal("45000.50")), (3, Decimal("0.00")),
-                                  (4, None), (5, Decimal("90000.00"))], "id int, v decimal(10,2)")
-    a = sorted(tuple(r) for r in band_join(vals, "v", bands, "lo", "hi").select("id", "grade").collect())
-    b = sorted(tuple(r) for r in band_join(vals, "v", bands, "lo", "hi", broadcast_limit=0, bin_width=1000.0)
-               .select("id", "grade").collect())
-    assert a == b == [(2, "Q"), (3, "P"), (5, "Q")]
+def test_band_join_finds_every_band_around_a_value(spark):
+    # Made-up bands: a gap, two that overlap, one inside another, one turned round, one without an end.
+    bands = [("P", "0.00", "44999.49"), ("Q", "45000.50", "90000.00"), ("R", "60000.00", "99000.00"), ("S", "61000.00", "61000.00"),
+             ("T", "99500.00", "99000.00"), ("U", "5.00", None)]
+    values = ["44999.50", "45000.50", "0.00", None, "90000.00", "61000.00", "99000.01", "-3.00", "999.99", "1000.00"]
+    money = [None if v is None else Decimal(v) for v in values]
+    rows = [(g, Decimal(lo), None if hi is None else Decimal(hi)) for g, lo, hi in bands]
+    table = spark.createDataFrame(rows, "grade string, lo decimal(10,2), hi decimal(10,2)")
+    people = spark.createDataFrame(list(enumerate(money)), "id int, v decimal(10,2)")
+    want = {(k, g) for k, v in enumerate(money) for g, lo, hi in rows if None not in (v, hi) and lo <= v <= hi}
+    for width in (1000.0, 70.0, 1e6):
+        got = band_join(people, "v", table, "lo", "hi", bin_width=width).select("id", "grade").collect()
+        assert sorted(map(tuple, got)) == sorted(want)
+    kept = band_join(people, "v", table, "lo", "hi", how="left").select("id", "grade").collect()
+    found = {k for k, _ in want}
+    assert sorted(map(tuple, kept), key=str) == sorted([*want, *((k, None) for k in range(len(money)) if k not in found)], key=str)
 
 
 intervals = st.lists(
