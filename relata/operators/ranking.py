@@ -1,9 +1,7 @@
-"""Ordered selections: the first row per group, top-k and pages.
+"""Ordered selections: top-k and pages.
 
 Orders are always completed with a unique tie-break so that results do not
-depend on partitioning. Per-group selections use ``row_number`` over a window,
-which Spark plans with a group limit so each task keeps only the leading rows.
-A global top-k or page is planned as a bounded take-ordered: every partition
+depend on partitioning. A global top-k or page is planned as a bounded take-ordered: every partition
 keeps its best ``offset + n`` rows and only those reach the final task.
 """
 
@@ -13,20 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def first_per_group(df: DataFrame, group_cols: list[str], order: list[Column]) -> DataFrame:
-    """The first row of each group in ``order``."""
-    w = Window.partitionBy(*group_cols).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-
-
-def top_n_per_group(
-    df: DataFrame, group_cols: list[str], order: list[Column], n: int, rank_col: str = "rn"
-) -> DataFrame:
-    """The first ``n`` rows of each group in ``order``, numbered from 1."""
-    w = Window.partitionBy(*group_cols).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
-
-
 def page(
     df: DataFrame, order: list[Column], skip: int, take: int, position_col: str = "position"
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relata.functions import is_active, norm_text
-from relata.operators.changes import DELETE, update_where
+from relata.operators.changes import DELETE, delete_where, update_where
 from relata.plans.common import changes, contacts, departments, projects, staff
 from relata.plans.staff_feed import (
     EMPLOYEE_COLUMNS,
@@ -320,8 +320,9 @@ def department_delete_set_null(
     """Delete departments by name and clear the department of their staff and projects."""
     depts = departments(spark, base_dir)
     gone = norm_text("dept_name") == dept_name.rstrip(" ").lower()
-    deleted_ids = depts.where(gone).select("dept_id").withColumn("_hit", F.lit(True))
-    depts.where(~gone).write.parquet(new_work_path(spark, "departments"))
+    kept, deleted = delete_where(depts, gone)
+    deleted_ids = deleted.select("dept_id").withColumn("_hit", F.lit(True))
+    kept.write.parquet(new_work_path(spark, "departments"))
     changed = []
     for table, frame, key in (
         ("employees", staff(spark, base_dir), "emp_id"),

@@ -426,7 +426,8 @@ def change_rule_violations(feed: DataFrame, depts: DataFrame) -> DataFrame:
 
 def check_new_rows_only(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staff rules, with a new salary ceiling, applied to incoming changes only."""
-    return change_rule_violations(changes(spark, base_dir), departments(spark, base_dir))
+    incoming = changes(spark, base_dir, F.col("op").isin("INSERT", "UPDATE"))
+    return change_rule_violations(incoming, departments(spark, base_dir))
 
 
 # Column sets tested as candidate keys.

@@ -198,3 +198,43 @@ SELECT o.customer_id, count(*), sum(o.amount),
        min(o.order_date), max(o.order_date), any_value(g.gap)
 FROM o LEFT JOIN g ON g.customer_id IS NOT DISTINCT FROM o.customer_id GROUP BY o.customer_id
 """
+
+
+def customer_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many customers of each first-order month order again in later months, and what they spend.
+
+    Orders are summed per customer and month first; everything after works on those sums.
+    """
+    dated = orders(spark, base_dir, F.col("order_date").isNotNull())
+    monthly = dated.groupBy("customer_id", F.trunc("order_date", "month").alias("order_month")).agg(
+        F.count(F.lit(1)).alias("_orders"), F.sum("amount").alias("_amount")
+    )
+    firsts = monthly.groupBy("customer_id").agg(F.min("order_month").alias("cohort_month"))
+    sizes = firsts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    activity = (
+        monthly.join(firsts.withColumnRenamed("customer_id", "_customer"), F.col("customer_id").eqNullSafe(F.col("_customer")))
+        .groupBy("cohort_month", "order_month")
+        .agg(F.count(F.lit(1)).alias("active_customers"), F.sum("_orders").alias("order_count"), F.sum("_amount").alias("_amount"))
+    )
+    return activity.join(sizes, "cohort_month").select(
+        "cohort_month",
+        "order_month",
+        F.months_between("order_month", "cohort_month").cast("int").alias("months_since"),
+        "cohort_size",
+        "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
+        "order_count",
+        F.col("_amount").cast("decimal(20,2)").alias("total_amount"),
+    )
+
+
+CUSTOMER_COHORTS_SQL = """
+WITH o AS (SELECT DISTINCT * FROM customer_orders WHERE order_date IS NOT NULL),
+f AS (SELECT customer_id, date_trunc('month', min(order_date)) AS cohort FROM o GROUP BY customer_id),
+s AS (SELECT cohort, count(*) AS size FROM f GROUP BY cohort)
+SELECT cohort::DATE AS cohort_month, month::DATE AS order_month, date_diff('month', cohort, month)::INTEGER AS months_since,
+       s.size AS cohort_size, active AS active_customers, active / s.size::DOUBLE AS retention, order_count, total_amount
+FROM (SELECT f.cohort, date_trunc('month', o.order_date) AS month, count(DISTINCT coalesce(o.customer_id, -1)) AS active,
+             count(*) AS order_count, sum(o.amount)::DECIMAL(20,2) AS total_amount
+      FROM o JOIN f ON o.customer_id IS NOT DISTINCT FROM f.customer_id GROUP BY 1, 2) JOIN s USING (cohort)
+"""

@@ -73,6 +73,11 @@ def assignment_details(spark: SparkSession, base_dir: str, strategy: str | None
     )
 
 
+def assignment_details_merged(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The assignment details with a sort-merge join forced on the staff side, for staff tables too large to broadcast."""
+    return assignment_details(spark, base_dir, "merge")
+
+
 ASSIGNMENT_DETAILS_SQL = """
 WITH ep AS (SELECT DISTINCT * FROM emp_projects),
 e AS (SELECT DISTINCT * FROM employees WHERE lower(rtrim(status)) = 'active')
@@ -301,3 +306,38 @@ SELECT emp_id, CAST(date_trunc('month', day) AS DATE) AS month, count(DISTINCT p
        count(*) AS project_days, max(at_once) AS peak_projects
 FROM n GROUP BY ALL
 """
+
+
+def project_labour_cost(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every project's labour cost, with each employee's pay spread over their projects by hours, against its budget.
+
+    Assignments count with hours above 0 and a known employee; those to unknown projects take
+    their part of the pay too. Hours are summed per employee first, so the pay is split without a window.
+    """
+    work = assignments(spark, base_dir).where("hours > 0")
+    hours = work.groupBy("emp_id").agg(F.sum("hours").alias("_all_hours"))
+    rates = staff(spark, base_dir).join(hours, "emp_id").select("emp_id", (F.coalesce("salary", F.lit(0)).cast("double") / F.col("_all_hours")).alias("_rate"))
+    costs = work.join(rates, "emp_id").groupBy("project_id").agg(
+        F.count_distinct("emp_id").alias("members"), F.sum(F.col("hours") * F.col("_rate")).alias("labour_cost")
+    )
+    cost = F.coalesce("labour_cost", F.lit(0.0))
+    return projects(spark, base_dir).join(costs, "project_id", "left").select(
+        "project_id",
+        "project_name",
+        F.coalesce("members", F.lit(0)).alias("members"),
+        cost.alias("labour_cost"),
+        "budget",
+        F.when(F.col("budget") > 0, cost / F.col("budget").cast("double")).alias("budget_share"),
+    )
+
+
+PROJECT_LABOUR_COST_SQL = """
+WITH w AS (SELECT DISTINCT ep.* FROM emp_projects ep WHERE hours > 0 AND emp_id IN (SELECT emp_id FROM employees)),
+part AS (SELECT w.project_id, w.emp_id,
+                coalesce(e.salary, 0)::DOUBLE * w.hours / sum(w.hours) OVER (PARTITION BY w.emp_id) AS cost
+         FROM w JOIN (SELECT DISTINCT emp_id, salary FROM employees) e ON e.emp_id = w.emp_id),
+c AS (SELECT project_id, count(DISTINCT emp_id) AS members, sum(cost) AS cost FROM part GROUP BY project_id)
+SELECT p.project_id, p.project_name, coalesce(c.members, 0) AS members, coalesce(c.cost, 0) AS labour_cost, p.budget,
+       CASE WHEN p.budget > 0 THEN coalesce(c.cost, 0) / p.budget::DOUBLE END AS budget_share
+FROM projects p LEFT JOIN c ON c.project_id = p.project_id
+"""

@@ -49,10 +49,6 @@ COPY_KEYS: dict[str, list[str]] = {
     "customer_orders": ["order_id"],
 }
 
-# Fixed lookup tables: their row counts are bounded by design, so they may be
-# broadcast without a size probe.
-FIXED_ROWS: dict[str, int] = {"departments": 40, "countries": 30, "salary_grades": 5}
-
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"

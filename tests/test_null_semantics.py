@@ -7,6 +7,7 @@ import pytest
 
 from helpers import write_table
 from relata.plans import rollups, staff
+from relata.plans.common import departments
 from relata.sources.tables import SCHEMAS
 
 
@@ -65,3 +66,9 @@ def test_headcount_left_join_keeps_empty_departments(spark, tmp_base):
     base = _base(spark, tmp_base, [person(1, "inactive", 1), person(2, "active", 2, salary=None)])
     got = {r.dept_id: (r.headcount, r.avg_salary) for r in staff.department_headcount_active(spark, base).collect()}
     assert got == {1: (0, None), 2: (1, None), 3: (0, None)}
+
+
+def test_department_report_by_id_equals_the_one_by_name(spark, odd_dir):
+    depts = departments(spark, odd_dir).where("lower(rtrim(dept_name)) = 'engineering'").collect()
+    by_id = [r for d in depts for r in staff.department_report_by_id(spark, odd_dir, d.dept_id).collect()]
+    assert by_id and sorted(by_id, key=str) == sorted(staff.department_report(spark, odd_dir).collect(), key=str)
