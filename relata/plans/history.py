@@ -171,3 +171,55 @@ def department_headcount_history(spark: SparkSession, base_dir: str) -> DataFram
     path = new_work_path(spark, "dept_summary_versions")
     versions.repartition("batch_id").write.partitionBy("batch_id").parquet(path)
     return spark.read.schema(versions.schema).parquet(path).select("batch_id", "dept_id", "headcount")
+
+
+def staff_movements(snapshot: DataFrame, feed: DataFrame) -> DataFrame:
+    """Per month and department: opening headcount, hires, transfers, leavers and closing headcount.
+
+    Months run from the first to the last change of the feed. Changes that were rejected
+    count nowhere; a NULL department is one of its own. A department has a row when it
+    has staff at the month's start or any movement in it.
+    """
+    op, old, new = F.col("op"), F.col("_feed_before.dept_id"), F.col("_feed_new.dept_id")
+    folded = fold_staff_feed(snapshot, feed, EVENT_TIME_ORDER).where("_applied")
+    moved = (op == UPDATE) & ~old.eqNullSafe(new)
+
+    def part(kind: str, dept_id):
+        return F.struct(F.lit(kind).alias("kind"), dept_id.alias("dept_id"))
+
+    # The snapshot's rows have no time: they are the staff before the first month.
+    movements = folded.select(
+        F.trunc("changed_at", "month").alias("month"),
+        F.explode(
+            F.when(moved, F.array(part("transfers_out", old), part("transfers_in", new)))
+            .when(op == DELETE, F.array(part("leavers", old)))
+            .when(op == INSERT, F.array(part("hires", new)))
+            .when(op != UPDATE, F.array(part("start", new)))
+        ).alias("_m"),
+    )
+    kinds = ["hires", "transfers_in", "leavers", "transfers_out"]
+    counts = movements.groupBy("_m.dept_id", "month").agg(*[F.count_if(F.col("_m.kind") == k).alias(k) for k in ["start", *kinds]])
+    counts = cut(counts)  # one row per department and month, read twice below
+
+    months = feed.agg(F.min("changed_at").alias("first"), F.max("changed_at").alias("last"))
+    months = months.select(F.explode(F.sequence(F.trunc("first", "month"), F.trunc("last", "month"), F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    calendar = counts.select("dept_id").distinct().crossJoin(F.broadcast(months))
+    nothing = [F.lit(0).cast("bigint").alias(k) for k in ["start", *kinds]]
+    every_month = counts.unionByName(calendar.select("dept_id", "month", *nothing)).groupBy("dept_id", "month").agg(
+        *[F.sum(k).alias(k) for k in ["start", *kinds]]
+    )
+    so_far = Window.partitionBy("dept_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    change = F.col("hires") + F.col("transfers_in") - F.col("leavers") - F.col("transfers_out")
+    closing = F.sum(F.col("start") + change).over(so_far)
+    return (
+        every_month.withColumn("closing", closing)
+        .where("month is not null")
+        .withColumn("opening", F.col("closing") - change)
+        .where("opening + hires + transfers_in + leavers + transfers_out > 0")
+        .select("month", "dept_id", "opening", *kinds, "closing")
+    )
+
+
+def staff_movement_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The monthly turnover of every department, from the snapshot and the change feed."""
+    return staff_movements(staff(spark, base_dir), changes(spark, base_dir))

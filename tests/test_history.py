@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -97,3 +98,51 @@ def test_last_version_equals_the_maintained_summary(spark, odd_dir):
     counts = history.department_headcount_history(spark, odd_dir)
     assert counts.schema.simpleString() == "struct<batch_id:bigint,dept_id:int,headcount:bigint>"
     assert as_bag(counts.collect()) == as_bag(versions.select("batch_id", "dept_id", "headcount").collect())
+
+
+def movements_one_by_one(snapshot, feed):
+    """Counts per month and department from applying the feed change by change."""
+    depts, counts = {r["emp_id"]: r["dept_id"] for r in snapshot}, {}
+    rows = sorted({r["change_id"]: r for r in feed}.values(), key=lambda r: (r["changed_at"], r["change_id"]))
+    last = rows[-1]["changed_at"].date().replace(day=1)
+    month = rows[0]["changed_at"].date().replace(day=1)
+    while month <= last:
+        opening = Counter(depts.values())
+        found = {kind: Counter() for kind in ("hires", "transfers_in", "leavers", "transfers_out")}
+        for r in rows:
+            if r["changed_at"].date().replace(day=1) != month:
+                continue
+            k, there = r["emp_id"], r["emp_id"] in depts
+            if r["op"] == "INSERT" and not there:
+                found["hires"][r["dept_id"]] += 1
+                depts[k] = r["dept_id"]
+            elif r["op"] == "DELETE" and there:
+                found["leavers"][depts.pop(k)] += 1
+            elif r["op"] == "UPDATE" and there and depts[k] != r["dept_id"]:
+                found["transfers_out"][depts[k]] += 1
+                found["transfers_in"][r["dept_id"]] += 1
+                depts[k] = r["dept_id"]
+        closing = Counter(depts.values())
+        for d in set(opening).union(*found.values()):
+            counts[month, d] = (opening[d], *(c[d] for c in found.values()), closing[d])
+        month = (month + dt.timedelta(days=32)).replace(day=1)
+    return counts
+
+
+@pytest.mark.parametrize("seed", [8, 9])
+def test_movements_equal_counting_change_by_change(spark, seed):
+    snapshot, feed = made_up_feed(seed)
+    # Spread over months, some of them without any change.
+    feed = [r | {"changed_at": r["changed_at"] + dt.timedelta(days=45 * (r["changed_at"].day % 5))} for r in feed]
+    table = history.staff_movements(
+        spark.createDataFrame(snapshot, SCHEMAS["employees"]),
+        spark.createDataFrame(feed, SCHEMAS["employee_changes"]).dropDuplicates(["change_id"]),
+    )
+    assert {(r.month, r.dept_id): tuple(r)[2:] for r in table.collect()} == movements_one_by_one(snapshot, feed)
+
+
+def test_last_closings_equal_the_final_headcount(spark, odd_dir):
+    rows = history.staff_movement_report(spark, odd_dir).collect()
+    last = max(r.month for r in rows)
+    final = Counter(r.dept_id for r in changes.final_staff(spark, odd_dir).select("dept_id").collect())
+    assert {r.dept_id: r.closing for r in rows if r.month == last and r.closing} == dict(final)
