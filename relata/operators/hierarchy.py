@@ -171,3 +171,31 @@ def with_flag_above(nodes: DataFrame, id_col: str, parent_col: str, flag: str) -
         before, found = found, rows.where("_hit").count()
         if found == before:
             return rows.where("_hit").select(id_col)
+
+
+def circle_members(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
+    """``id_col`` of every node whose way up leads back to it. ``id_col`` is unique."""
+    rows, targets = cut(nodes.select(id_col, F.col(parent_col).alias("_up"))), None
+    while True:
+        jumps = rows.select(F.col(id_col).alias("_up"), F.col("_up").alias("_next"))
+        rows = cut(rows.join(jumps, "_up", "left").select(id_col, F.col("_next").alias("_up")))
+        before, targets = targets, rows.agg(F.count_distinct("_up")).first()[0]
+        if targets in (0, before):  # what pointers still reach lies on circles
+            return rows.where(F.col("_up").isNotNull()).select(F.col("_up").alias(id_col)).distinct()
+
+
+def nearest_marked(nodes: DataFrame, id_col: str, parent_col: str, mark: str) -> DataFrame:
+    """For every node the first marked one on the way up, itself included: ``id_col`` and ``nearest``.
+
+    Nodes without one have no row. ``id_col`` is unique. The passes follow the logarithm
+    of the longest way to a marked node.
+    """
+    marked = F.coalesce(mark, F.lit(False))
+    rows = cut(nodes.select(id_col, F.when(~marked, F.col(parent_col)).alias("_up"), F.when(marked, F.col(id_col)).alias("nearest")))
+    found = rows.agg(F.count("nearest")).first()[0]
+    while True:
+        above = rows.select(F.col(id_col).alias("_up"), F.col("_up").alias("_next"), F.col("nearest").alias("_far"))
+        rows = cut(rows.join(above, "_up", "left").select(id_col, F.col("_next").alias("_up"), F.coalesce("nearest", "_far").alias("nearest")))
+        before, found = found, rows.agg(F.count("nearest")).first()[0]
+        if found == before:
+            return rows.where(F.col("nearest").isNotNull()).select(id_col, "nearest")

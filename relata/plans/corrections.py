@@ -1,4 +1,4 @@
-"""Copies and corrections of the staff data: without one user's changes, and without anything personal."""
+"""Copies and corrections of the staff data: without one user's changes, without anything personal, with repaired managers."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relata.functions import norm_text
+from relata.operators.changes import DELETE
+from relata.operators.hierarchy import circle_members, nearest_marked
 from relata.plans.common import assignments, changes, staff
 from relata.plans.staff_feed import EMPLOYEE_COLUMNS, EVENT_TIME_ORDER, fold_staff_feed, staff_after
 from relata.sources.workdir import cut, new_work_path
@@ -63,3 +65,39 @@ def anonymised_staff_copy(spark: SparkSession, base_dir: str) -> DataFrame:
     for name, copy in (("staff", people.drop("emp_id")), ("assignments", jobs)):
         copy.repartition("public_id").sortWithinPartitions("public_id").write.parquet(f"{root}/copies/{name}")
     return people
+
+
+def repaired_managers(staff_rows: DataFrame, left: DataFrame) -> DataFrame:
+    """Employees whose manager isn't on the staff: emp_id, old_manager_id and new_manager_id.
+
+    The new manager is the nearest person further up who is on the staff. The way up
+    leads through ``left``, people who are gone, with the manager they had (emp_id,
+    manager_id). It is NULL when nobody is there or when the way leads back to the employee.
+    """
+    present = staff_rows.select("emp_id", "manager_id", F.lit(True).alias("present"))
+    people = cut(present.unionByName(left.select("emp_id", "manager_id", F.lit(False).alias("present"))))
+    orphans = present.where("manager_id is not null").join(present.select(F.col("emp_id").alias("manager_id")), "manager_id", "left_anti")
+    nearest = nearest_marked(people, "emp_id", "manager_id", "present").withColumnRenamed("emp_id", "manager_id")
+    circles = circle_members(people, "emp_id", "manager_id").withColumn("_circle", F.lit(True))
+    return orphans.join(nearest, "manager_id", "left").join(circles, "emp_id", "left").select(
+        "emp_id",
+        F.col("manager_id").alias("old_manager_id"),
+        F.when(F.col("_circle").isNull(), F.col("nearest")).alias("new_manager_id"),
+    )
+
+
+def repair_reporting_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """After the whole change feed, give everyone whose manager is gone the next one up who is still there.
+
+    Writes the staff table with the repaired managers and returns the repaired employees.
+    """
+    folded = fold_staff_feed(staff(spark, base_dir), changes(spark, base_dir), EVENT_TIME_ORDER)
+    present = cut(staff_after(folded, EVENT_TIME_ORDER))
+    last_row = F.max_by("_feed_before.manager_id", F.struct("changed_at", "change_id")).alias("manager_id")
+    left = folded.where((F.col("op") == DELETE) & F.col("_applied")).groupBy("emp_id").agg(last_row)
+    repaired = cut(repaired_managers(present, left.join(present, "emp_id", "left_anti")))
+    mended = present.join(repaired.withColumn("_mended", F.lit(True)), "emp_id", "left").withColumn(
+        "manager_id", F.when(F.col("_mended"), F.col("new_manager_id")).otherwise(F.col("manager_id"))
+    )
+    mended.select(*EMPLOYEE_COLUMNS).write.parquet(new_work_path(spark, "staff_repaired"))
+    return repaired

@@ -1,12 +1,13 @@
 """Undoing one user's changes against a replay without them, and copies with random ids."""
 
+import random
 import re
 
 import pytest
 
 from feed_replay import replay
 from helpers import write_table
-from relata.plans import corrections
+from relata.plans import changes, corrections
 from relata.plans.common import assignments, staff
 from relata.sources.tables import SCHEMAS
 from test_history import made_up_feed
@@ -43,3 +44,30 @@ def test_random_ids_agree_between_the_copies(spark, odd_dir, monkeypatch, tmp_ba
     assert not {"emp_id", "manager_id"} & {c for t in copies for c in t.columns}
     work = assignments(spark, odd_dir)
     assert copies[0].join(copies[1], "public_id").count() == staff(spark, odd_dir).join(work, "emp_id").count()
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_repaired_managers_equal_walking_up(spark, seed):
+    draw = random.Random(seed)
+    # Made-up reporting lines: half of the people are gone; some lines end nowhere or run in circles.
+    parents = {k: draw.choice([None, k, 999, draw.randint(1, 60), *[max(1, k - draw.randint(1, 3))] * 8]) for k in range(1, 61)}
+    present = {k for k in parents if draw.random() < 0.5}
+    want = {}
+    for k in present:
+        if parents[k] is None or parents[k] in present:
+            continue
+        chain, at = [], parents[k]
+        while at in parents and at not in chain and at != k:
+            chain.append(at)
+            at = parents[at]
+        want[k] = parents[k], None if at == k else next((c for c in chain if c in present), None)
+    rows = [spark.createDataFrame([(k, p) for k, p in parents.items() if (k in present) == here], "emp_id long, manager_id long") for here in (True, False)]
+    got = corrections.repaired_managers(*rows).collect()
+    assert {r.emp_id: (r.old_manager_id, r.new_manager_id) for r in got} == want and any(new for _, new in want.values())
+
+
+def test_repaired_staff_report_to_staff(spark, odd_dir):
+    rows = corrections.repair_reporting_lines(spark, odd_dir).collect()
+    present = {r.emp_id for r in changes.final_staff(spark, odd_dir).select("emp_id").collect()}
+    assert rows and all(r.emp_id in present and r.old_manager_id not in present for r in rows)
+    assert {r.new_manager_id for r in rows} - {None} <= present
