@@ -1,12 +1,13 @@
 """Find licence statements by an exact set-similarity join with statement templates.
 
-A text is cut into overlapping blocks of words. A block matches a template when
-it holds at least the template's share of its distinct words. Words are ordered
-by how many documents of the whole corpus hold them, rarest first; a block can
-only reach the share if it holds one of the template's first few words in that
-order (the prefix), has enough template words at all (the length), and has enough
-of them left from the shared word on (the position). Only blocks that pass all
-three are compared. All of it is DataFrame functions.
+A block of consecutive words matches a template when it holds at least the
+template's share of its distinct words. Blocks may begin at any word, so texts are
+cut into stretches that overlap by a block: each block lies whole in one of them.
+Words are ordered by how many documents of the whole corpus hold them, rarest first;
+a stretch can only hold a match if it has one of the template's first few words in
+that order (the prefix), has enough template words at all (the length), and has
+enough of them left from the shared word on (the position). Only stretches that pass
+all three are searched block by block. All of it is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -76,8 +77,9 @@ STATEMENTS = (
     Template("all-rights-reserved", "all rights reserved no part may be reproduced without prior written permission"),
 )
 
-#: Words in a block, and from the start of one to the next; the overlap holds any template whole.
-BLOCK, STEP = 64, 40
+#: Words in a block, and in a stretch that holds all blocks which begin in its first ``BLOCK`` words.
+BLOCK = 64
+STRETCH = 2 * BLOCK - 1
 
 
 def text_words(text: Column) -> Column:
@@ -103,8 +105,9 @@ def scan_licenses(
 
     ``template`` is the place in ``templates``; words count from 0. An exact template
     gives each place where its words follow each other; another gives its best block
-    and the span from the first to the last of its words there. Null and empty texts
-    have no words. Rows that repeat id and text have the same matches.
+    and the span from the first to the last of its words there, wherever in the text
+    that block begins. Null and empty texts have no words. Rows that repeat id and text
+    have the same matches. An empty table gives no rows.
     """
     parts = [re.sub(r"[^0-9a-z\u0080-\U0010ffff]+", " ", t.text.lower()).split() for t in templates]
     ranks = word_ranks(docs, sorted({w for p in parts for w in p}), text_col)
@@ -123,53 +126,67 @@ def scan_licenses(
 
     key = F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text_col}`"))
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), key.alias("_key"), text_words(F.col(f"`{text_col}`")).alias("_words"))
-    starts = F.sequence(F.lit(0), F.greatest(F.size("_words") - (BLOCK - STEP) - 1, F.lit(0)), F.lit(STEP))
-    blocks = (
+    starts = F.sequence(F.lit(0), F.greatest(F.size("_words") - BLOCK, F.lit(0)), F.lit(BLOCK))
+    stretches = (
         texts.where(F.arrays_overlap("_words", F.array(*[F.lit(w) for w in sorted(rare)])))
         .select("_key", "_words", F.explode(starts).alias("_start"))
         .select(
             "_key",
             "_start",
-            F.slice("_words", F.col("_start") + 1, F.lit(BLOCK)).alias("_block"),
-            (F.col("_start") + BLOCK >= F.size("_words")).alias("_ends"),
+            F.slice("_words", F.col("_start") + 1, F.lit(STRETCH)).alias("_part"),
+            (F.size("_words") - F.col("_start")).alias("_rest"),
         )
-        # The block's template words, rarest first.
-        .withColumn("_held", F.array_intersect(known, "_block"))
+        # The stretch's template words, rarest first.
+        .withColumn("_held", F.array_intersect(known, "_part"))
     )
+
+    def proven(first: Column | int, size: int) -> Column:
+        # A full stop marks the end of the text, which a block's end isn't.
+        words = F.array_join(F.slice("_part", first, F.lit(size)), " ")
+        end = F.when(F.lit(first) + size > F.col("_rest"), " .").otherwise("")
+        return (F.col("_proof") == "") | F.regexp_like(F.concat(words, end), F.col("_proof"))
+
     candidates = (
-        blocks.select("*", F.posexplode("_held").alias("_at", "word"))
+        stretches.select("*", F.posexplode("_held").alias("_at", "word"))
         .join(F.broadcast(prefixes), "word")  # a few rows for each template
         .where(F.size("_held") >= F.col("_least"))
         .where(F.least(F.size("_held") - F.col("_at"), F.col("_left")) + F.least("_at", F.size("_set") - F.col("_left")) >= F.col("_least"))
-        .withColumn("_common", F.size(F.array_intersect("_held", "_set")))
-        .where("_common >= _least")
-        # A full stop marks the end of the text, which a block's end isn't.
-        .where((F.col("_proof") == "") | F.regexp_like(F.concat(F.array_join("_block", " "), F.when(F.col("_ends"), " .").otherwise("")), F.col("_proof")))
+        .where(F.size(F.array_intersect("_held", "_set")) >= F.col("_least"))
+        .where(proven(1, STRETCH))
+        # Several of a template's first words may have led here.
+        .dropDuplicates(["_key", "_start", "template"])
     )
     length = F.size("_phrase")
     exact = F.filter(
-        F.sequence(F.lit(1), F.greatest(F.size("_block") - length + 1, F.lit(1))),
-        lambda i: F.slice("_block", i, length) == F.col("_phrase"),
+        F.sequence(F.lit(1), F.greatest(F.size("_part") - length + 1, F.lit(1))),
+        lambda i: F.slice("_part", i, length) == F.col("_phrase"),
+    )
+    phrases = F.transform(exact, lambda i: F.struct(F.lit(1.0).alias("share"), i.alias("start"), (i + length - 1).alias("end")))
+    # A block that matches still does when it begins at its first template word.
+    inside = F.filter(F.sequence(F.lit(1), F.size("_part")), lambda i: F.array_contains("_set", F.get("_part", i - 1)))
+    counted = F.transform(
+        "_inside",
+        lambda i: F.struct(F.size(F.array_intersect(F.slice("_part", i, F.lit(BLOCK)), "_set")).alias("common"), i.alias("start")),
     )
-    inside = F.filter(
-        F.sequence(F.lit(1), F.size("_block")), lambda i: F.array_contains("_set", F.get("_block", i - 1))
+    best = F.array_max(F.filter(counted, lambda b: (b.common >= F.col("_least")) & proven(b.start, BLOCK)))
+    last = F.array_max(F.filter("_inside", lambda i: i < F.col("_best.start") + BLOCK))
+    statement = F.struct(
+        (F.col("_best.common") / F.size("_set")).alias("share"), F.col("_best.start").alias("start"), last.alias("end")
     )
-    spans = F.when(
-        F.col("_exact"), F.transform(exact, lambda i: F.struct(i.alias("start"), (i + length - 1).alias("end")))
-    ).otherwise(F.array(F.struct(F.get(inside, F.lit(0)).alias("start"), F.element_at(inside, -1).alias("end"))))
     found = (
-        candidates.select(
-            "_key", "template", "_exact", (F.col("_common") / F.size("_set")).alias("share"), "_start", F.explode(spans).alias("_span")
-        )
+        candidates.withColumn("_inside", F.when(~F.col("_exact"), inside))
+        .withColumn("_best", best)
+        .where("_exact or _best is not null")
+        .select("_key", "template", "_exact", "_start", F.explode(F.when(F.col("_exact"), phrases).otherwise(F.array(statement))).alias("_span"))
         .select(
             "_key",
             "template",
-            "share",
+            "_span.share",
             (F.col("_start") + F.col("_span.start") - 1).cast("long").alias("start"),
             (F.col("_start") + F.col("_span.end")).cast("long").alias("end"),
             F.when(F.col("_exact"), F.col("_start") + F.col("_span.start")).alias("_place"),
         )
-        # Overlapping blocks find a place twice; of a statement the best block counts.
+        # Overlapping stretches find a place twice; of a statement the best block counts.
         .groupBy("_key", "template", "_place")
         .agg(F.max_by(F.struct("share", "start", "end"), F.struct("share", -F.col("start"))).alias("m"))
         .groupBy("_key")
