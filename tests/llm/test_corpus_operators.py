@@ -178,6 +178,17 @@ def test_mix_reaches_the_targets_and_repeats_itself(docs, texts, none):
     assert mixing.plan_mix(none, (1,)).count() == 0
 
 
+def test_mix_comes_near_the_target_of_small_sources_and_rows_without_ids(spark):
+    draw = random.Random(3)
+    rows = [(None if k % 2 else k, f"t{k} " * draw.randint(50, 150), f"s{k % 9}") for k in range(450)]
+    plan = mixing.plan_mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), (3, 1, 2), 1.3)
+    taken, targets = {}, {}
+    for r in plan.select("row.source", "found.*").collect():
+        taken[r.source] = taken.get(r.source, 0) + r.size * r.copies
+        targets[r.source] = r.target
+    assert all(abs(taken[s] - targets[s]) <= 75 for s in targets)
+
+
 def test_later_passages_go_and_first_ones_stay(spark, none):
     passage = "One is here. Two is there. Three is far. Four is near."
     rows = [(1, f"Start of it.\n{passage}\nEnd."), (2, f"Other one. {passage} Rest."), (3, None), (4, "x. y."), (None, passage)]
@@ -256,6 +267,34 @@ def test_licence_phrases_and_statements(spark, none):
     assert license_scan.scan_licenses(none).count() == 0
 
 
+def test_statements_are_found_wherever_they_begin(spark):
+    # The statement's words stand apart, so that it fills most of a block; made-up words are in between.
+    words = license_scan.STATEMENTS[0].text.split()
+    spread = " ".join(f"{w} z{k} y{k} x{k}" for k, w in enumerate(words[:-3])) + " " + " ".join(words[-3:])
+    rows = [(k, " ".join(["a"] * k + [spread] + ["b"] * (k % 7 * 20))) for k in range(0, 140)]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    got = {r.id: [(m.template, m.end) for m in r.matches or []] for r in found.collect()}
+    wanted = len(license_scan.PHRASES)
+    assert all([t for t, _ in got[k]] == [wanted] for k in got)
+
+
+def test_statements_equal_a_search_of_every_block(spark):
+    # Random texts made up for the test, of template words and others.
+    template = license_scan.Template("t", "one two three four five six seven eight nine ten")
+    draw, rows = random.Random(12), []
+    for k in range(150):
+        names = template.text.split() + [f"o{i}" for i in range(draw.choice([20, 60, 90]))]
+        rows.append((k, " ".join(draw.choices(names, k=draw.randint(5, 260)))))
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), [template])
+    got = {r.id: max([m.share for m in r.matches or []], default=0) for r in found.collect()}
+    wanted = {}
+    for k, text in rows:
+        words, asked = text.split(), set(template.text.split())
+        most = max(len(asked & set(words[i : i + license_scan.BLOCK])) for i in range(len(words)))
+        wanted[k] = most / 10 if most >= 8 else 0
+    assert got == wanted and 0 < sum(w > 0 for w in wanted.values()) < len(rows)
+
+
 def test_sibling_licences_are_told_apart(spark):
     work = "This work is licensed under a Creative Commons Attribution"
     gpl = "GNU General Public License"
