@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from relata.llm.membership import may_occur
+from relata.llm.membership import cannot_occur, may_occur
 from relata.llm.text import BYTE_VALUES, SPACED, Words, hash_runs, measure_texts, split_words, utf8, windows
 from relata.sources.workdir import cut
 
@@ -231,7 +231,8 @@ def remove_repeated_passages(
         .where((F.col("id") != F.col("first.id")) | (F.col("start") >= F.col("first.start") + F.col("size")))
         .select("id", "start", "size")
     )
-    later = (
+    # Written once, as it also tells which texts need not meet it.
+    later = cut(
         alike.union(single)
         .groupBy(F.col("id").alias("_id"))
         # At most two for each word of the text: where a run begins, and its words in the lower half.
@@ -241,6 +242,10 @@ def remove_repeated_passages(
     texts = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"), F.col(f"`{text_col}`").alias("text")
     )
-    joined = texts.join(later, F.col("row").getField(id_col) == F.col("_id"), "left").select("row", "text", "runs")
+    id_, touched = F.col("row").getField(id_col), later.select("_id")
+    joined = may_occur(texts, id_, touched).join(later, id_ == F.col("_id"), "left").select("row", "text", "runs")
     found = T.StructType.fromDDL("found struct<removed_lines: bigint, text: string>")
-    return joined.mapInArrow(_remove, T.StructType([joined.schema["row"], *found]))
+    changed = joined.mapInArrow(_remove, T.StructType([joined.schema["row"], *found]))
+    # Most texts hold nothing repeated and stay where they were read.
+    same = F.struct(F.lit(0).cast("long").alias("removed_lines"), "text").alias("found")
+    return changed.union(cannot_occur(texts, id_, touched).select("row", same))

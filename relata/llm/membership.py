@@ -21,6 +21,16 @@ def may_occur(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     About n / (64 * WORDS) of the other rows pass for n keys, so a consumer that
     needs certainty joins or groups the rest. The columns of ``rows`` stay as they are.
     """
+    return _look_up(rows, key, keys, "inner").where("_found").select("_row.*")
+
+
+def cannot_occur(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """The rows that ``may_occur`` drops, those with a null ``key`` among them; they need no shuffle."""
+    return _look_up(rows, key, keys, "left").where("_found is null or not _found").select("_row.*")
+
+
+def _look_up(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
+    """Rows as struct ``_row`` with ``_found``: whether the bit of their key is set."""
     (name,) = keys.columns
     digest = F.xxhash64(F.col(f"`{name}`"))
     bitmap = (
@@ -32,15 +42,11 @@ def may_occur(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
         .groupBy("_word")
         .agg(F.bit_or("_bit").alias("_bits"))
     )
-    digest = F.xxhash64(key)
     packed = rows.select(
-        F.struct("*").alias("_row"), F.when(key.isNotNull(), digest).alias("_digest")
+        F.struct("*").alias("_row"), F.when(key.isNotNull(), F.xxhash64(key)).alias("_digest")
     ).withColumn("_word", F.pmod("_digest", F.lit(WORDS)))
-    return (
-        packed.join(F.broadcast(bitmap), "_word")
-        .where(F.getbit("_bits", _bit_of(F.col("_digest"))) == 1)
-        .select("_row.*")
-    )
+    found = F.getbit("_bits", _bit_of(F.col("_digest"))) == 1
+    return packed.join(F.broadcast(bitmap), "_word", how).select("_row", found.alias("_found"))
 
 
 def _bit_of(digest: Column) -> Column:
