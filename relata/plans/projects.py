@@ -22,7 +22,7 @@ from relata.plans.common import (
     staff,
     with_known_department,
 )
-from relata.sources.tables import read_table
+from relata.sources.tables import deal_by, read_table
 from relata.sources.workdir import cut, new_work_path
 
 
@@ -263,7 +263,8 @@ def staff_project_calendar(spark: SparkSession, base_dir: str, as_of: str = "202
     An assignment runs from the later of the project's start and the joining date to
     the earlier of the project's end and ``as_of``. The days of a month are kept as
     the bits of one number, so rows multiply by months, not by days, and repeated
-    assignments merge with a bitwise OR.
+    assignments merge with a bitwise OR. Employees are dealt over the tasks before their
+    rows multiply, so the months of a whole file split never meet in one task.
     """
     proj = projects(spark, base_dir).select("project_id", "start_date", "end_date")
     month_start, month_end = F.greatest("month", "_from"), F.least(F.last_day("month"), "_to")
@@ -271,7 +272,7 @@ def staff_project_calendar(spark: SparkSession, base_dir: str, as_of: str = "202
     days = F.call_function("shiftleft", one, F.day(month_end)) - F.call_function(
         "shiftleft", one, F.day(month_start) - 1
     )
-    engaged = (
+    periods = (
         read_table(spark, base_dir, "emp_projects")
         .join(proj, "project_id")
         .select(
@@ -281,6 +282,9 @@ def staff_project_calendar(spark: SparkSession, base_dir: str, as_of: str = "202
             F.least("end_date", F.lit(as_of).cast("date")).alias("_to"),
         )
         .where("_from <= _to")
+    )
+    engaged = (
+        deal_by(periods, "emp_id")
         .withColumn(
             "month",
             F.explode(F.sequence(F.trunc("_from", "month"), F.trunc("_to", "month"), F.expr("interval 1 month"))),

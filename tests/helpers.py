@@ -32,3 +32,9 @@ def as_bag(rows):
 def write_table(spark, base_dir, name, rows, schema):
     """Write made-up rows as ``base_dir/name.parquet`` under the table's schema."""
     spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(base_dir, f"{name}.parquet"))
+
+
+def grouped_before_shuffle(df):
+    """Whether rows are grouped in the tasks that read them, where a group stays in memory for nearly every row."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return "Aggregate" in plan.rpartition("Exchange hashpartitioning")[2]

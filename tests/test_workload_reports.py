@@ -3,7 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
-from helpers import write_table
+from helpers import grouped_before_shuffle, write_table
 from relata.plans import integrity, orders, projects
 from relata.sources.tables import SCHEMAS
 
@@ -60,3 +60,11 @@ def test_workload_by_month(spark, tmp_base):
     got = sorted(tuple(r) for r in projects.staff_project_calendar(spark, tmp_base).collect())
     assert got == [(1, D(2024, 1, 1), 1, 2, 1), (1, D(2024, 2, 1), 1, 2, 1),
                    (1, D(2024, 12, 1), 1, 1, 1), (1, D(2025, 1, 1), 1, 5, 1)]
+
+
+def test_months_multiply_after_employees_are_dealt_out(spark, tmp_base):
+    write_table(spark, tmp_base, "projects", [{"project_id": 1, "project_name": "P", "start_date": D(2020, 1, 1)}], SCHEMAS["projects"])
+    write_table(spark, tmp_base, "emp_projects", [{"emp_id": 1, "project_id": 1}], SCHEMAS["emp_projects"])
+    calendar = projects.staff_project_calendar(spark, tmp_base)
+    assert not grouped_before_shuffle(calendar)
+    assert calendar.count() == 61
