@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from relata.operators.changes import delete_where
 from relata.plans.common import orders
 from relata.sources.tables import read_table
-from relata.sources.workdir import new_work_path
+from relata.sources.workdir import cut, new_work_path
 
 
 def monthly_order_totals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -160,14 +160,14 @@ def customer_order_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per customer: orders, revenue and its share, first and last order, longest pause between orders.
 
     Orders are summed per customer and day first, so the window that finds the
-    pauses sorts days, not orders, however busy a customer is.
+    pauses sorts days, not orders, however busy a customer is. The customers are
+    written once, as their sums also give the whole revenue.
     """
-    stored = orders(spark, base_dir)
-    days = stored.groupBy("customer_id", "order_date").agg(
+    days = orders(spark, base_dir).groupBy("customer_id", "order_date").agg(
         F.count(F.lit(1)).alias("_orders"), F.sum("amount").alias("_amount")
     )
     before = F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
-    customers = (
+    customers = cut(
         days.withColumn("_gap", F.date_diff("order_date", before))
         .groupBy("customer_id")
         .agg(
@@ -178,7 +178,7 @@ def customer_order_profile(spark: SparkSession, base_dir: str) -> DataFrame:
             F.max("_gap").alias("longest_gap_days"),
         )
     )
-    revenue = stored.agg(F.sum("amount").cast("double").alias("_revenue"))  # one row
+    revenue = customers.agg(F.sum("total_amount").cast("double").alias("_revenue"))  # one row
     share = F.when(F.col("_revenue") != 0, F.col("total_amount").cast("double") / F.col("_revenue"))
     return customers.crossJoin(revenue).select(
         "customer_id", "order_count", "total_amount", share.alias("revenue_share"),

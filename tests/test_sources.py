@@ -5,9 +5,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import grouped_before_shuffle
 from relata.operators.changes import change_set
 from relata.sources.generate import ORDER_REGIONS, ORDER_STATUSES, generate_orders
-from relata.sources.tables import read_table, write_typed
+from relata.sources.tables import assignments, changes, orders, read_table, staff, write_typed
 
 
 def test_generated_orders_are_repeatable_and_in_range(spark):
@@ -37,6 +38,11 @@ def test_typed_write_modes(spark, tmp_base):
         write_typed(orders, "customer_orders", path)
 
 
+@pytest.mark.parametrize("read", [staff, changes, orders, assignments])
+def test_copies_are_dropped_after_rows_are_dealt_out(spark, small_dir, read):
+    assert not grouped_before_shuffle(read(spark, small_dir))
+
+
 def test_change_set_between_snapshots(spark):
     old = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "k int, v string")
     new = spark.createDataFrame([(1, "a"), (2, "B"), (3, None), (4, "d")], "k int, v string")
