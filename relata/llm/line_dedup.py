@@ -32,6 +32,7 @@ LINES = 3
 WORDS, PART = 51, 12
 #: Last characters of a sentence: Latin, Devanagari, Arabic, Urdu and Chinese.
 STOPS = tuple(c.encode() for c in ".!?।؟۔。！？")
+STOP_ENDS = np.isin(np.arange(256), [stop[-1] for stop in STOPS])
 
 
 def split_text(data: np.ndarray, bounds: np.ndarray) -> Words:
@@ -52,17 +53,19 @@ def split_text(data: np.ndarray, bounds: np.ndarray) -> Words:
 
 def first_words(data: np.ndarray, words: Words) -> np.ndarray:
     """The first word of every line; a text begins a new one."""
-    begins = np.ones(len(words.starts), bool)
-    breaks = np.concatenate([[0], np.cumsum(data == ord("\n"))])
-    begins[1:] = breaks[words.starts[1:]] > breaks[words.ends[:-1]]
+    begins = np.zeros(len(words.starts) + 1, bool)
+    begins[0] = True
+    begins[words.first] = True
+    begins[np.searchsorted(words.starts, np.flatnonzero(data == ord("\n")))] = True
+    # Few words end in the last byte of a stop; only those are looked at whole.
+    likely = np.flatnonzero(STOP_ENDS.take(data.take(words.ends - 1)))
+    starts, ends = words.starts[likely], words.ends[likely]
     for stop in STOPS:
-        ended = words.ends[:-1] - words.starts[:-1] >= len(stop)
+        ended = ends - starts >= len(stop)
         for k, byte in enumerate(reversed(stop), 1):
-            ended &= data[np.maximum(words.ends[:-1] - k, 0)] == byte
-        begins[1:] |= ended
-    heads = words.first[:-1]
-    begins[heads[heads < len(begins)]] = True
-    return np.flatnonzero(begins)
+            ended &= data[np.maximum(ends - k, 0)] == byte
+        begins[likely[ended] + 1] = True
+    return np.flatnonzero(begins[:-1])
 
 
 def least_of(values: np.ndarray, size: int) -> np.ndarray:
@@ -126,24 +129,42 @@ def find_pieces(data: np.ndarray, bounds: np.ndarray, lines: int) -> Pieces:
     return Pieces(text, keys, whole, start - words.first[text], size, hashes, cuts)
 
 
-def _list_pieces(lines: int, runs: bool):
-    """A measure of texts: their pieces, with the hashes of single runs only if asked for."""
+def first_places(found: Pieces) -> np.ndarray:
+    """For each piece, where the first one with its key starts in the same text."""
+    order = np.lexsort((found.start, found.key, found.text))
+    text, key = found.text[order], found.key[order]
+    fresh = np.ones(len(order), bool)
+    fresh[1:] = (key[1:] != key[:-1]) | (text[1:] != text[:-1])
+    head = np.maximum.accumulate(np.where(fresh, np.arange(len(order)), 0))
+    places = np.empty(len(order), np.int64)
+    places[order] = found.start[order[head]]
+    return places
+
+
+#: What can be asked of each piece: its type, and how it is made.
+FIELDS = {
+    "key": ("long", lambda found: pa.array(found.key.view(np.int64))),
+    "whole": ("long", lambda found: pa.array(found.whole.view(np.int64))),
+    "begin": ("int", lambda found: pa.array(first_places(found), pa.int32())),
+    "start": ("int", lambda found: pa.array(found.start, pa.int32())),
+    "size": ("int", lambda found: pa.array(found.size, pa.int32())),
+    "runs": ("int", lambda found: pa.array(np.diff(found.cuts), pa.int32())),
+    "hashes": (
+        "array<long>",
+        lambda found: pa.ListArray.from_arrays(pa.array(found.cuts, pa.int32()), pa.array(found.hashes.view(np.int64))),
+    ),
+}
+
+
+def _list_pieces(lines: int, names: tuple[str, ...]):
+    """A measure of texts: their pieces, with the named fields only."""
 
     def measure(data: np.ndarray, bounds: np.ndarray) -> dict[str, object]:
         found = find_pieces(data, bounds, lines)
-        columns = {
-            "key": pa.array(found.key.view(np.int64)),
-            "whole": pa.array(found.whole.view(np.int64)),
-            "start": pa.array(found.start, pa.int32()),
-            "size": pa.array(found.size, pa.int32()),
-            "runs": pa.array(np.diff(found.cuts), pa.int32()),
-        }
-        if runs:
-            hashes = pa.array(found.hashes.view(np.int64))
-            columns["hashes"] = pa.ListArray.from_arrays(pa.array(found.cuts, pa.int32()), hashes)
+        columns = [FIELDS[name][1](found) for name in names]
         order = np.argsort(found.text, kind="stable")
         cuts = np.searchsorted(found.text[order], np.arange(len(bounds)))
-        pieces = pa.StructArray.from_arrays(list(columns.values()), list(columns)).take(pa.array(order))
+        pieces = pa.StructArray.from_arrays(columns, list(names)).take(pa.array(order))
         return {"pieces": pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pieces)}
 
     return measure
@@ -188,19 +209,19 @@ def remove_repeated_passages(
     """
     known = docs.where(F.col(f"`{id_col}`").isNotNull())
 
-    def pieces(runs: bool) -> DataFrame:
-        shape = "key: long, whole: long, start: int, size: int, runs: int" + ", hashes: array<long>" * runs
-        found = measure_texts(known, text_col, lambda: _list_pieces(lines, runs), f"pieces array<struct<{shape}>>", [id_col])
+    def pieces(*names: str) -> DataFrame:
+        shape = ", ".join(f"{name}: {FIELDS[name][0]}" for name in names)
+        found = measure_texts(known, text_col, lambda: _list_pieces(lines, names), f"pieces array<struct<{shape}>>", [id_col])
         found = found.select(F.col("row").getField(id_col).alias("id"), F.explode("found.pieces").alias("piece"))
         return found.select("id", "piece.*")
 
     # Written once, as both the filters and the join read it.
     keys = cut(
-        pieces(False)
+        pieces("key", "whole")
         .groupBy("key")
         .agg(
             F.count(F.lit(1)).alias("_times"),
-            F.min(F.struct("id", "start")).alias("first"),
+            F.min("id").alias("first"),
             (F.min("whole") != F.max("whole")).alias("mixed"),
         )
         .where("_times > 1")
@@ -209,13 +230,13 @@ def remove_repeated_passages(
     # Where all pieces of a key are equal, their runs are too.
     equal = keys.where("not mixed").select("key", "first")
     alike = (
-        may_occur(pieces(False), F.col("key"), equal.select("key"))
+        may_occur(pieces("key", "begin", "start", "size", "runs"), F.col("key"), equal.select("key"))
         .join(equal, "key")
-        .where((F.col("id") != F.col("first.id")) | (F.col("start") >= F.col("first.start") + F.col("size")))
+        .where((F.col("id") != F.col("first")) | (F.col("start") >= F.col("begin") + F.col("size")))
         .select("id", "start", (F.col("size") + F.col("runs") - 1).alias("size"))
     )
     # The others are compared run by run.
-    mixed = may_occur(pieces(True), F.col("key"), keys.where("mixed").select("key"))
+    mixed = may_occur(pieces("key", "start", "size", "hashes"), F.col("key"), keys.where("mixed").select("key"))
     runs = cut(mixed.select("id", "start", "size", "hashes")).select(
         "id", "start", "size", F.posexplode("hashes").alias("_at", "hash")
     )

@@ -8,6 +8,7 @@ follows the longest single text, not the batch.
 
 from __future__ import annotations
 
+import functools
 import string
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
@@ -56,11 +57,26 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
 
+#: Bytes in a slice of texts, unless one text is longer.
+SLICE = 1 << 20
+
+
 def _powers(base: int, size: int) -> np.ndarray:
-    """The first powers of a base, modulo 2**64."""
+    """The first powers of a base, modulo 2**64; those for a usual slice are kept."""
+    return _kept_powers(base)[:size] if size <= SLICE + 1 else _new_powers(base, size)
+
+
+def _new_powers(base: int, size: int) -> np.ndarray:
     powers = np.full(size, base, np.uint64)
     powers[:1] = 1
-    return np.cumprod(powers, out=powers)
+    np.cumprod(powers, out=powers)
+    powers.flags.writeable = False
+    return powers
+
+
+@functools.cache
+def _kept_powers(base: int) -> np.ndarray:
+    return _new_powers(base, SLICE + 1)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -73,7 +89,8 @@ def scramble(values: np.ndarray) -> np.ndarray:
 def hash_runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """One hash for each run values[start:end]; equal runs have equal hashes."""
     sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _powers(_BASE, len(values)), out=sums[1:])
+    np.multiply(values, _powers(_BASE, len(values)), out=sums[1:])
+    np.cumsum(sums, out=sums)
     # The inverse powers move every run to position 0.
     return scramble((sums[ends] - sums[starts]) * _powers(_INVERSE, len(values) + 1)[starts])
 
@@ -89,14 +106,14 @@ class Words(NamedTuple):
 
 def split_words(data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray) -> Words:
     """The words of the texts data[bounds[i]:bounds[i + 1]], compared without regard to A-Z case."""
-    inside = word_bytes[data]
+    inside = np.frombuffer(data.tobytes().translate(word_bytes.tobytes()), bool)
     begins, stops = inside.copy(), inside.copy()
-    begins[1:] &= ~inside[:-1]
-    stops[:-1] &= ~inside[1:]
+    np.greater(inside[1:], inside[:-1], out=begins[1:])
+    np.greater(inside[:-1], inside[1:], out=stops[:-1])
     head, tail = bounds[:-1][bounds[:-1] < len(data)], bounds[1:][bounds[1:] > 0] - 1
     begins[head], stops[tail] = inside[head], inside[tail]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    return Words(hash_runs(BYTE_VALUES[data], starts, ends), starts, ends, np.searchsorted(starts, bounds))
+    return Words(hash_runs(BYTE_VALUES.take(data), starts, ends), starts, ends, np.searchsorted(starts, bounds))
 
 
 def count_words(data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray) -> np.ndarray:
@@ -133,7 +150,7 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def slices(bounds: np.ndarray, size: int = 1 << 20, texts: int = 4000) -> Iterator[tuple[int, int]]:
+def slices(bounds: np.ndarray, size: int = SLICE, texts: int = 4000) -> Iterator[tuple[int, int]]:
     """Row ranges of at most ``texts`` texts and about ``size`` bytes, at least one text each."""
     at, last = 0, len(bounds) - 1
     while at < last:
