@@ -18,12 +18,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from relata.llm.membership import cannot_occur, may_occur
-from relata.llm.text import BYTE_VALUES, SPACED, Words, hash_runs, measure_texts, split_words, utf8, windows
+from relata.llm.text import BYTE_VALUES, SPACED, Words, hash_runs, measure_texts, slices, split_words, utf8, windows
 from relata.sources.workdir import cut
 
 #: Consecutive lines compared at a time.
@@ -173,28 +174,41 @@ def _list_pieces(lines: int, names: tuple[str, ...]):
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut the covered words out of each text; columns: row, text, first words and sizes of repeated runs."""
     for batch in batches:
-        texts, removed = batch.column(1).to_pylist(), []
-        for k, text in enumerate(texts):
-            if not batch.column(2)[k].is_valid:
-                removed.append(0)
-                continue
-            runs = batch.column(2)[k].values.to_numpy()
-            data, bounds = utf8(pa.array([text]))
-            words = split_text(data, bounds)
-            change = np.zeros(len(words.starts) + 1, np.int64)
-            np.add.at(change, runs >> 32, 1)
-            np.add.at(change, (runs >> 32) + (runs & 0xFFFFFFFF), -1)
-            covered = np.cumsum(change)[:-1] > 0
-            turns = np.flatnonzero(np.diff(covered, prepend=True, append=True))
-            edges = np.append(words.starts, len(data))
-            kept = [data[: edges[0]].tobytes()]
-            kept += [data[edges[a] : edges[b]].tobytes() for a, b in turns.reshape(-1, 2)]
-            texts[k] = b"".join(kept).decode()
-            removed.append(int(np.logical_or.reduceat(covered, first_words(data, words)).sum()))
-        found = pa.StructArray.from_arrays(
-            [pa.array(removed, pa.int64()), pa.array(texts, pa.string())], ["removed_lines", "text"]
-        )
-        yield pa.RecordBatch.from_arrays([batch.column(0), found], ["row", "found"])
+        data, bounds = utf8(batch.column(1))
+        for a, b in slices(bounds):
+            rows = batch.slice(a, b - a)
+            removed, kept = _cut_out(data[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a], rows.column(2))
+            kept = pc.if_else(rows.column(1).is_valid(), kept, None)
+            found = pa.StructArray.from_arrays([pa.array(removed, pa.int64()), kept], ["removed_lines", "text"])
+            yield pa.RecordBatch.from_arrays([rows.column(0), found], ["row", "found"])
+
+
+def _cut_out(data: np.ndarray, bounds: np.ndarray, repeated: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
+    """For each text the lines that lose words, and what is left when the runs in ``repeated`` are gone."""
+    words = split_text(data, bounds)
+    runs = repeated.flatten().to_numpy()
+    begin = np.repeat(words.first[:-1], pc.list_value_length(repeated).fill_null(0).to_numpy()) + (runs >> 32)
+    change = np.zeros(len(words.starts) + 1, np.int64)
+    np.add.at(change, begin, 1)
+    np.add.at(change, begin + (runs & 0xFFFFFFFF), -1)
+    covered = np.cumsum(change)[:-1] > 0
+
+    # A word goes with what follows it, up to the next word or the end of its text.
+    ends = np.append(words.starts, len(data))[1:]
+    filled = np.diff(words.first) > 0
+    ends[words.first[1:][filled] - 1] = bounds[1:][filled]
+    edges = np.zeros(len(data) + 1, np.int8)
+    edges[words.starts[covered]] += 1
+    edges[ends[covered]] -= 1
+    stays = np.cumsum(edges[:-1], dtype=np.int8) == 0
+    offsets = np.concatenate([[0], np.cumsum(stays)])[bounds]
+    kept = pa.Array.from_buffers(
+        pa.large_string(), len(bounds) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[stays])]
+    )
+
+    lines = first_words(data, words)
+    hit = np.concatenate([[0], np.cumsum(np.logical_or.reduceat(covered, lines))]) if len(lines) else np.zeros(1, np.int64)
+    return np.diff(hit[np.searchsorted(lines, words.first)]), kept.cast(pa.string())
 
 
 def remove_repeated_passages(
