@@ -8,7 +8,7 @@ from relata.plans.staff_feed import EMPLOYEE_COLUMNS, summary_of, summary_view
 from relata.sources.tables import SCHEMAS
 from relata.streaming import dept_summary
 from relata.streaming.change_stream import feed_stream, run_staff_stream, stream_apply_changes
-from test_change_feed import FEED, SNAPSHOT
+from test_change_feed import FEED, SNAPSHOT, chg, emp, ts
 from test_history import summary
 
 
@@ -90,3 +90,23 @@ def test_summary_stream_equals_the_applied_staff_table(spark, odd_dir):
     got = dept_summary.stream_dept_summary(spark, odd_dir).collect()
     want = summary_view(summary_of(stream_apply_changes(spark, odd_dir))).collect()
     assert as_bag(got) == as_bag(want)
+
+
+def test_summary_stream_keeps_state_by_block_not_by_employee(spark, tmp_base, monkeypatch):
+    monkeypatch.setattr(dept_summary, "BLOCKS", 4)
+    landing, root = os.path.join(tmp_base, "landing"), os.path.join(tmp_base, "summary")
+    snapshot = [emp(i, "100.00", dept_id=i % 3) for i in range(60)]
+    first = [chg(i, 1, "UPDATE", i, ts(1), "150.00", dept_id=7) for i in range(0, 60, 2)]
+    leavers = [chg(100 + i, 2, "DELETE", i, ts(2)) for i in range(0, 60, 3)]
+    _land(spark, landing, first, "part1")
+    snap = spark.createDataFrame(snapshot, SCHEMAS["employees"])
+    dept_summary.run_summary_stream(spark, snap, feed_stream(spark, landing + "/*", 1), root)
+    _land(spark, landing, leavers, "part2")
+    tables = dept_summary.run_summary_stream(spark, snap, feed_stream(spark, landing + "/*", 1), root)
+    state = replay(snapshot, first + leavers, order=("batch_id", "changed_at", "change_id"))[0]
+    want = {d: (n, total, active) for d, (n, total, active) in summary(state.values()).items()}
+    assert {r.dept_id: (r.headcount, r.total_sal, r.active_cnt) for r in dept_summary.stored_summary(tables).collect()} == want
+    # Every key of the store costs time, however little it holds.
+    kept = spark.read.format("statestore").option("stateVarName", "block").load(f"{root}/_checkpoint")
+    assert kept.count() == 4
+    assert kept.selectExpr("sum(size(value.images))").first()[0] == len(state)
